@@ -10,8 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from registrar.functions import grading as G
+from registrar.plans import admin as A
+from registrar.plans import browse as B
+from registrar.plans import changes as C
+from registrar.plans import gpa as P
+from registrar.plans import history as H
+from registrar.plans import imports as I
+from registrar.plans import quality as Q
 from registrar.plans import reports as R
-from registrar.sources.tables import AcademicTables
+from registrar.schema import TABLES
+from registrar.sources import versioned as V
+from registrar.sources.tables import AcademicTables, new_output_folder, write_and_reload, write_table
 
 
 def _db(spark: SparkSession, folder: str) -> AcademicTables:
@@ -116,3 +125,307 @@ def failure_rates_all_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 def academic_warning_all_departments(spark: SparkSession, folder: str) -> DataFrame:
     return R.academic_warning_all_departments(_db(spark, folder))
+
+
+# GPA and statistics ------------------------------------------------------------
+
+def term_gpa(spark: SparkSession, folder: str) -> DataFrame:
+    return P.term_gpa(_db(spark, folder))
+
+
+def cumulative_gpa_by_term(spark: SparkSession, folder: str) -> DataFrame:
+    return P.cumulative_gpa_by_term(_db(spark, folder))
+
+
+def class_rank_by_gpa(spark: SparkSession, folder: str) -> DataFrame:
+    return P.class_rank_by_gpa(_db(spark, folder))
+
+
+def student_gpa(spark: SparkSession, folder: str) -> DataFrame:
+    return P.student_gpa(_db(spark, folder))
+
+
+def top_n_students(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    return P.top_n_students(_db(spark, folder), n)
+
+
+def student_transcript(spark: SparkSession, folder: str) -> DataFrame:
+    return P.student_transcript(_db(spark, folder))
+
+
+def credit_progress(spark: SparkSession, folder: str) -> DataFrame:
+    return P.credit_progress(_db(spark, folder))
+
+
+def department_term_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return P.department_term_summary(_db(spark, folder))
+
+
+def pass_rate_by_subject_term(spark: SparkSession, folder: str) -> DataFrame:
+    return P.pass_rate_by_subject_term(_db(spark, folder))
+
+
+def subject_grade_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return P.subject_grade_histogram(_db(spark, folder))
+
+
+# Browsing -----------------------------------------------------------------------
+
+def lookup_student_grades(spark: SparkSession, folder: str, student_id: str | None = None) -> DataFrame:
+    return B.lookup_student_grades(_db(spark, folder), student_id)
+
+
+def lookup_student(spark: SparkSession, folder: str, student_id: str | None = None) -> DataFrame:
+    return B.lookup_student(_db(spark, folder), student_id)
+
+
+def search_students(spark: SparkSession, folder: str, text: str = "Hà") -> DataFrame:
+    return B.search_table(_db(spark, folder), "students", text)
+
+
+def search_grades(spark: SparkSession, folder: str, text: str = "3.9") -> DataFrame:
+    return B.search_table(_db(spark, folder), "grades", text)
+
+
+def search_subjects(spark: SparkSession, folder: str, text: str = "thống kê") -> DataFrame:
+    return B.search_table(_db(spark, folder), "subjects", text)
+
+
+def search_classes(spark: SparkSession, folder: str, text: str = "KTH21") -> DataFrame:
+    return B.search_table(_db(spark, folder), "classes", text)
+
+
+def preview_students(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
+    return B.preview_students(_db(spark, folder), n)
+
+
+def report_parameter_values(spark: SparkSession, folder: str) -> DataFrame:
+    return B.report_parameter_values(_db(spark, folder))
+
+
+def subject_roster(spark: SparkSession, folder: str,
+                   subject: str | None = G.DEFAULT_SUBJECT) -> DataFrame:
+    return B.subject_roster(_db(spark, folder), subject)
+
+
+def largest_enrolment_subject(spark: SparkSession, folder: str) -> DataFrame:
+    return B.largest_enrolment_subject(_db(spark, folder))
+
+
+def largest_enrolment_class(spark: SparkSession, folder: str) -> DataFrame:
+    return B.largest_enrolment_class(_db(spark, folder))
+
+
+def headcount_by_department(spark: SparkSession, folder: str) -> DataFrame:
+    return B.headcount_by_department(_db(spark, folder))
+
+
+def headcount_by_class(spark: SparkSession, folder: str) -> DataFrame:
+    return B.headcount_by_class(_db(spark, folder))
+
+
+# Data quality -------------------------------------------------------------------
+
+def referential_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.referential_integrity_report(_db(spark, folder))
+
+
+def duplicate_name_report(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.duplicate_name_report(_db(spark, folder))
+
+
+def grade_value_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.grade_value_anomalies(_db(spark, folder))
+
+
+def legacy_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    db = _db(spark, folder)
+    return Q.legacy_name_conflicts(db, db.legacy_grades())
+
+
+# Uploads and imports --------------------------------------------------------------
+
+def _import(spark: SparkSession, folder: str, table: str, out: str | None = None) -> DataFrame:
+    """Merge uploads into ``table``, write it and its quarantine, return it read back."""
+    db = _db(spark, folder)
+    merged, rejected = I.import_files(db, db.uploads(), table)
+    out = out or new_output_folder(spark, f"import_{table}")
+    write_table(rejected, f"{out}/quarantine")
+    return write_and_reload(merged, f"{out}/{table}")
+
+
+def import_grade_files(spark: SparkSession, folder: str) -> DataFrame:
+    return _import(spark, folder, "grades")
+
+
+def import_student_files(spark: SparkSession, folder: str) -> DataFrame:
+    return _import(spark, folder, "students")
+
+
+def import_class_files(spark: SparkSession, folder: str) -> DataFrame:
+    return _import(spark, folder, "classes")
+
+
+def import_subject_files(spark: SparkSession, folder: str) -> DataFrame:
+    return _import(spark, folder, "subjects")
+
+
+def import_department_files(spark: SparkSession, folder: str) -> DataFrame:
+    return _import(spark, folder, "departments")
+
+
+def upload_quarantine(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    report = I.upload_quarantine(_db(spark, folder).uploads())
+    out = out or new_output_folder(spark, "upload_quarantine")
+    return write_and_reload(report, f"{out}/upload_quarantine")
+
+
+def upload_file_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return I.upload_file_summary(_db(spark, folder).uploads())
+
+
+def strict_grade_validation(spark: SparkSession, folder: str) -> DataFrame:
+    return I.strict_grade_validation(_db(spark, folder).uploads())
+
+
+def parse_grade_lines_unquoted(spark: SparkSession, folder: str) -> DataFrame:
+    return I.parse_grade_lines_unquoted(_db(spark, folder).uploads())
+
+
+# Deletes and replays -----------------------------------------------------------------
+
+def _written(spark: SparkSession, df: DataFrame, job: str, table: str) -> DataFrame:
+    return write_and_reload(df, f"{new_output_folder(spark, job)}/{table}")
+
+
+def apply_grade_deletions(spark: SparkSession, folder: str) -> DataFrame:
+    db = _db(spark, folder)
+    return _written(spark, C.apply_grade_deletions(db, db.deletions()), "apply_grade_deletions", "grades")
+
+
+def apply_student_deletions(spark: SparkSession, folder: str) -> DataFrame:
+    db = _db(spark, folder)
+    return _written(spark, C.apply_student_deletions(db, db.deletions()), "apply_student_deletions", "students")
+
+
+def apply_grade_changes(spark: SparkSession, folder: str) -> DataFrame:
+    db = _db(spark, folder)
+    out = new_output_folder(spark, "apply_grade_changes")
+    uploads = db.uploads()
+    write_table(I.import_files(db, uploads, "grades")[1], f"{out}/quarantine")
+    return write_and_reload(C.apply_grade_changes(db, uploads, db.deletions()), f"{out}/grades")
+
+
+def apply_student_changes(spark: SparkSession, folder: str) -> DataFrame:
+    db = _db(spark, folder)
+    out = new_output_folder(spark, "apply_student_changes")
+    uploads = db.uploads()
+    write_table(I.import_files(db, uploads, "students")[1], f"{out}/quarantine")
+    return write_and_reload(C.apply_student_changes(db, uploads, db.deletions()), f"{out}/students")
+
+
+# History ---------------------------------------------------------------------------
+
+def superseded_grade_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return H.superseded_grade_lines(_db(spark, folder).uploads())
+
+
+def conflicting_upload_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return H.conflicting_upload_rows(_db(spark, folder).uploads())
+
+
+def grade_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
+    db = _db(spark, folder)
+    return _written(spark, H.versions(db.grades, db.uploads(), "grades"), "grade_history", "grade_history")
+
+
+def student_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
+    db = _db(spark, folder)
+    return _written(spark, H.versions(db.students, db.uploads(), "students"), "student_history", "student_history")
+
+
+def retake_history(spark: SparkSession, folder: str) -> DataFrame:
+    db = _db(spark, folder)
+    return H.retake_history(db.grades, db.uploads())
+
+
+# Catalog and maintenance ---------------------------------------------------------------
+
+def create_academic_schema(spark: SparkSession, folder: str,
+                           namespace: str = A.DEFAULT_NAMESPACE) -> DataFrame:
+    """Create the namespace and five empty keyed tables; return their columns."""
+    _db(spark, folder)  # the snapshot folder must hold readable tables
+    A.create_namespace(spark, namespace, new_output_folder(spark, "catalog"))
+    return A.catalog_columns(spark, namespace)
+
+
+def rebuild_database(spark: SparkSession, folder: str,
+                     namespace: str = A.DEFAULT_NAMESPACE) -> DataFrame:
+    """Drop and recreate the namespace, then load every table as its import does."""
+    db = _db(spark, folder)
+    uploads = db.uploads()
+    out = new_output_folder(spark, "rebuild_database")
+    A.drop_namespace(spark, namespace)
+    A.create_namespace(spark, namespace, f"{out}/catalog")
+    for table in TABLES:
+        merged, rejected = I.import_files(db, uploads, table)
+        write_table(rejected, f"{out}/quarantine/{table}")
+        A.load_table(spark, namespace, table, merged)
+    return A.row_counts(spark, namespace)
+
+
+def drop_phone_column(spark: SparkSession, folder: str, table: str = "students",
+                      column: str = "phonenumber") -> DataFrame:
+    changed = A.drop_column(_db(spark, folder), table, column)
+    return _written(spark, changed, f"drop_column_{column}", table)
+
+
+def add_email_column(spark: SparkSession, folder: str, table: str = "students",
+                     column: str = "email", data_type: str = "string", default=None) -> DataFrame:
+    changed = A.add_column(_db(spark, folder), table, column, data_type, default)
+    return _written(spark, changed, f"add_column_{column}", table)
+
+
+def denormalize_classes(spark: SparkSession, folder: str) -> DataFrame:
+    return _written(spark, A.denormalize_classes(_db(spark, folder)), "wide_layout", "classes")
+
+
+def denormalize_students(spark: SparkSession, folder: str) -> DataFrame:
+    return _written(spark, A.denormalize_students(_db(spark, folder)), "wide_layout", "students")
+
+
+def denormalize_grades(spark: SparkSession, folder: str) -> DataFrame:
+    return _written(spark, A.denormalize_grades(_db(spark, folder)), "wide_layout", "grades")
+
+
+def migrate_legacy_grades(spark: SparkSession, folder: str) -> DataFrame:
+    db = _db(spark, folder)
+    legacy = db.legacy_grades()
+    out = new_output_folder(spark, "migrate_legacy_grades")
+    write_table(Q.legacy_name_conflicts(db, legacy), f"{out}/legacy_name_conflicts")
+    return write_and_reload(A.migrate_legacy_grades(db, legacy), f"{out}/grades")
+
+
+def materialize_failed_students(spark: SparkSession, folder: str,
+                                department: str = G.DEFAULT_DEPARTMENT,
+                                class_name: str | None = None,
+                                table_path: str | None = None) -> DataFrame:
+    """Save the failing-students report as a new version of a stored report and read it back."""
+    report = R.failed_students(_db(spark, folder), department, class_name)
+    path = table_path or new_output_folder(spark, "failed_students")
+    version = V.latest_version(spark, path, report.schema) + 1
+    V.commit_version(report, path, version)
+    return V.read_version(spark, path, report.schema, version)
+
+
+def save_student_gpa(spark: SparkSession, folder: str, class_name: str = G.DEFAULT_CLASS,
+                     table_path: str | None = None) -> DataFrame:
+    """Upsert the class GPA report into the student_gpa table (keyed by idstudent)."""
+    from registrar.operators.keyed import upsert
+
+    report = R.class_gpa(_db(spark, folder), class_name)
+    path = table_path or new_output_folder(spark, "student_gpa")
+    current = V.latest_version(spark, path, report.schema)
+    stored = V.read_version(spark, path, report.schema, current)
+    V.commit_version(upsert(stored, report, ["idstudent"]), path, current + 1)
+    return V.read_version(spark, path, report.schema, current + 1)

@@ -1,0 +1,55 @@
+"""A table kept as numbered versions in one Parquet dataset.
+
+Each commit writes a whole new version as partition ``_version=<n>``; readers
+take the highest committed version, which Spark prunes to at scan time.  A
+commit of a given number overwrites only that partition (dynamic partition
+overwrite), so replaying a commit after a failure is harmless.  This gives
+keyed upserts on plain Parquet without rewriting the files a reader is using.
+Old versions stay until an operator's retention job removes them.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+VERSION = "_version"
+
+
+def _with_version(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField(VERSION, T.LongType(), True)])
+
+
+def latest_version(spark: SparkSession, path: str, schema: T.StructType) -> int:
+    """Highest committed version number at ``path``; 0 when nothing is committed."""
+    try:
+        df = spark.read.schema(_with_version(schema)).parquet(path)
+        row = df.select(F.max(VERSION)).first()
+    except AnalysisException:
+        return 0
+    return int(row[0]) if row and row[0] is not None else 0
+
+
+def read_version(spark: SparkSession, path: str, schema: T.StructType, version: int) -> DataFrame:
+    """Version ``version`` (an empty table for version 0)."""
+    if version <= 0:
+        return spark.createDataFrame([], schema)
+    df = spark.read.schema(_with_version(schema)).parquet(path)
+    return df.filter(F.col(VERSION) == F.lit(version)).drop(VERSION)
+
+
+def read_current(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    return read_version(spark, path, schema, latest_version(spark, path, schema))
+
+
+def commit_version(df: DataFrame, path: str, version: int) -> None:
+    """Write ``df`` as version ``version``, replacing only that version."""
+    (
+        df.withColumn(VERSION, F.lit(version).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(VERSION)
+        .parquet(path)
+    )
