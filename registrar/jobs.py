@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from registrar.functions import grading as G
 from registrar.plans import admin as A
+from registrar.plans import analytics, calibration, charts, models
 from registrar.plans import browse as B
 from registrar.plans import changes as C
 from registrar.plans import gpa as P
@@ -18,6 +19,7 @@ from registrar.plans import history as H
 from registrar.plans import imports as I
 from registrar.plans import quality as Q
 from registrar.plans import reports as R
+from registrar.operators.keyed import upsert
 from registrar.schema import TABLES
 from registrar.sources import versioned as V
 from registrar.sources.tables import AcademicTables, new_output_folder, write_and_reload, write_table
@@ -421,11 +423,56 @@ def materialize_failed_students(spark: SparkSession, folder: str,
 def save_student_gpa(spark: SparkSession, folder: str, class_name: str = G.DEFAULT_CLASS,
                      table_path: str | None = None) -> DataFrame:
     """Upsert the class GPA report into the student_gpa table (keyed by idstudent)."""
-    from registrar.operators.keyed import upsert
-
     report = R.class_gpa(_db(spark, folder), class_name)
     path = table_path or new_output_folder(spark, "student_gpa")
     current = V.latest_version(spark, path, report.schema)
     stored = V.read_version(spark, path, report.schema, current)
     V.commit_version(upsert(stored, report, ["idstudent"]), path, current + 1)
     return V.read_version(spark, path, report.schema, current + 1)
+
+
+# Charts and display ---------------------------------------------------------------------
+
+def failure_rate_chart_series(spark: SparkSession, folder: str) -> DataFrame:
+    return charts.failure_rate_chart_series(_db(spark, folder))
+
+
+def credit_impact_chart_series(spark: SparkSession, folder: str) -> DataFrame:
+    return charts.credit_impact_chart_series(_db(spark, folder))
+
+
+def credit_impact_rounded(spark: SparkSession, folder: str) -> DataFrame:
+    return charts.credit_impact_rounded(_db(spark, folder))
+
+
+# Sketches, sampling and models ------------------------------------------------------------
+
+def approx_distinct_students_per_subject(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.approx_distinct_students_per_subject(_db(spark, folder).uploads())
+
+
+def approx_grade_quantiles_by_subject(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.approx_grade_quantiles_by_subject(_db(spark, folder))
+
+
+def stratified_grade_sample(spark: SparkSession, folder: str, fraction: float = 0.01,
+                            seed: int = 42) -> DataFrame:
+    return analytics.stratified_grade_sample(_db(spark, folder), fraction, seed)
+
+
+def subject_difficulty_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    effects = calibration.fit_grade_effects(_db(spark, folder).grades)
+    return calibration.subject_difficulty(effects)
+
+
+def student_clusters(spark: SparkSession, folder: str, k: int = 6) -> DataFrame:
+    return models.student_clusters(_db(spark, folder), k)
+
+
+def predict_academic_warning(spark: SparkSession, folder: str) -> DataFrame:
+    return models.predict_academic_warning(_db(spark, folder))
+
+
+def predict_subject_grades(spark: SparkSession, folder: str) -> DataFrame:
+    db = _db(spark, folder)
+    return models.predict_subject_grades(db, db.uploads())
