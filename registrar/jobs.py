@@ -22,6 +22,7 @@ from registrar.plans import reports as R
 from registrar.operators.keyed import upsert
 from registrar.schema import TABLES
 from registrar.sources import versioned as V
+from registrar.streaming import uploads as S
 from registrar.sources.tables import AcademicTables, new_output_folder, write_and_reload, write_table
 
 
@@ -476,3 +477,21 @@ def predict_academic_warning(spark: SparkSession, folder: str) -> DataFrame:
 def predict_subject_grades(spark: SparkSession, folder: str) -> DataFrame:
     db = _db(spark, folder)
     return models.predict_subject_grades(db, db.uploads())
+
+
+# Streams ------------------------------------------------------------------------------------
+
+def stream_grade_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    return S.stream_keyed_uploads(spark, folder, "grades")
+
+
+def stream_student_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    return S.stream_keyed_uploads(spark, folder, "students")
+
+
+def stream_failure_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return S.stream_failure_counts(spark, folder)
+
+
+def stream_upload_volume_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    return S.stream_upload_volume_hourly(spark, folder)

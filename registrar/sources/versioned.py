@@ -32,6 +32,16 @@ def latest_version(spark: SparkSession, path: str, schema: T.StructType) -> int:
     return int(row[0]) if row and row[0] is not None else 0
 
 
+def latest_version_below(spark: SparkSession, path: str, schema: T.StructType, bound: int) -> int:
+    """Highest committed version smaller than ``bound``; 0 when there is none."""
+    try:
+        df = spark.read.schema(_with_version(schema)).parquet(path)
+        row = df.filter(F.col(VERSION) < F.lit(bound)).select(F.max(VERSION)).first()
+    except AnalysisException:
+        return 0
+    return int(row[0]) if row and row[0] is not None else 0
+
+
 def read_version(spark: SparkSession, path: str, schema: T.StructType, version: int) -> DataFrame:
     """Version ``version`` (an empty table for version 0)."""
     if version <= 0:
