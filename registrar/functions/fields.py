@@ -13,9 +13,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma followed by an even number of quotes up to the end of the line lies
-# outside any quoted field.
-_OUTSIDE_QUOTES_COMMA = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One field after its leading comma: runs of plain text and quoted sections
+# (a quote left open runs to the end of the line).  Matching ',' + line yields
+# every field in order, in one linear pass; possessive quantifiers keep the
+# matcher from backtracking on long quoted addresses.
+_FIELD_AFTER_COMMA = ',((?:[^,"]++|"[^"]*+"|"[^"]*+$)*+)'
 INTEGER_PATTERN = r"^\s*[+-]?[0-9]+\s*$"
 DECIMAL_PATTERN = r"^\s*[+-]?[0-9]+(\.[0-9]+)?\s*$"
 _BLANK_PATTERN = r"^\s*$"
@@ -23,7 +25,21 @@ _BLANK_PATTERN = r"^\s*$"
 
 def split_quoted(line: Column) -> Column:
     """Array of raw fields, quotes still on, split at commas outside quotes."""
-    return F.split(line, _OUTSIDE_QUOTES_COMMA, -1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA), 1)
+
+
+def quoted_fields(line: Column) -> Column:
+    """Array of field values: split outside quotes, unquoted, empty ones NULL.
+
+    Each field is cleaned once inside a single ``transform``, so later
+    references to single fields are cheap array lookups.
+    """
+    return F.transform(split_quoted(line), lambda f: F.nullif(unquote(f), F.lit("")))
+
+
+def plain_fields(line: Column) -> Column:
+    """Array of field values split at every comma, empty ones NULL."""
+    return F.transform(split_plain(line), lambda f: F.nullif(f, F.lit("")))
 
 
 def split_plain(line: Column) -> Column:
@@ -38,11 +54,15 @@ def unquote(field: Column) -> Column:
     return F.when(quoted, F.regexp_replace(body, '""', '"')).otherwise(field)
 
 
-def field_at(fields: Column, position: int, quoted: bool = True) -> Column:
-    """Field ``position`` (0-based) as text; missing or empty gives NULL."""
-    raw = F.try_element_at(fields, F.lit(position + 1))
-    value = unquote(raw) if quoted else raw
-    return F.nullif(value, F.lit(""))
+def field_at(fields: Column, position: int) -> Column:
+    """Field ``position`` (0-based) of a cleaned field array; NULL when missing."""
+    return F.try_element_at(fields, F.lit(position + 1))
+
+
+def fields_present(fields: Column, count: int) -> Column:
+    """True when the first ``count`` fields exist and are not empty."""
+    head = F.slice(fields, 1, count)
+    return (F.size(head) == F.lit(count)) & F.forall(head, lambda f: f.isNotNull())
 
 
 def is_blank(line: Column) -> Column:

@@ -6,15 +6,22 @@ vectorized pandas UDFs (Arrow batches) on the name columns only.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 
+# Ship these helpers to executors by value, so Python workers need no copy of
+# this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def _collapse(text: str) -> str:
     return " ".join(text.split())
 

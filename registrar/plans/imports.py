@@ -43,7 +43,7 @@ def upload_quarantine(uploads: DataFrame) -> DataFrame:
     """Every problem found in the data lines, one row per (file_name, line_no, problem)."""
     lines = U.distinct_lines(uploads).filter(U.is_data_line(F.col("line_no"), F.col("line")))
     target = U.target_of(F.col("file_name"))
-    fields = FX.split_quoted(F.col("line"))
+    fields = FX.quoted_fields(F.col("line"))
     lines = lines.select("file_name", "line_no", target.alias("_target"), fields.alias("_fields"))
     n = F.size("_fields")
     branches = []
@@ -78,7 +78,7 @@ def upload_file_summary(uploads: DataFrame) -> DataFrame:
     )
     target = U.target_of(F.col("file_name"))
     data = U.is_data_line(F.col("line_no"), F.col("line"))
-    fields = FX.split_quoted(F.col("line"))
+    fields = FX.quoted_fields(F.col("line"))
     missing_key = F.lit(False)
     for table, spec in TABLES.items():
         absent = reduce(
@@ -123,10 +123,10 @@ def parse_grade_lines_unquoted(uploads: DataFrame) -> DataFrame:
     lines = U.distinct_lines(uploads).filter(
         F.col("file_name").startswith("grades_") & (F.col("line_no") != F.lit(1))
     )
-    fields = FX.split_plain(F.col("line"))
+    fields = FX.plain_fields(F.col("line"))
 
     def at(i: int):
-        return FX.field_at(fields, i, quoted=False)
+        return FX.field_at(fields, i)
 
     return lines.select(
         "file_name", "line_no",

@@ -46,6 +46,22 @@ def numeric_problem(raw: Column, data_type: str) -> Column:
     return F.lit(False)
 
 
+def table_lines(uploads: DataFrame, table: str) -> DataFrame:
+    """Data lines of the files that feed ``table``."""
+    return uploads.filter(
+        F.col("file_name").startswith(f"{table}_") & is_data_line(F.col("line_no"), F.col("line"))
+    )
+
+
+def key_present(fields: Column, table: str) -> Column:
+    """True when every key field of ``table`` is present and non-empty."""
+    spec = TABLES[table]
+    positions = [spec.columns.index(k) for k in spec.key]
+    if positions != list(range(len(positions))):
+        raise ValueError(f"key columns of {table} must lead the column order")
+    return FX.fields_present(fields, len(positions))
+
+
 def parse_table_lines(uploads: DataFrame, table: str, keep_raw: bool = False) -> DataFrame:
     """Data lines of ``table`` files, split and typed by the table's schema.
 
@@ -55,34 +71,31 @@ def parse_table_lines(uploads: DataFrame, table: str, keep_raw: bool = False) ->
     numeric fields is kept as ``raw_<column>``.
     """
     spec = TABLES[table]
-    lines = uploads.filter(
-        F.col("file_name").startswith(f"{table}_") & is_data_line(F.col("line_no"), F.col("line"))
-    ).select(*LINE_ORDER, FX.split_quoted(F.col("line")).alias("_fields"))
+    lines = table_lines(uploads, table).select(
+        *LINE_ORDER, FX.quoted_fields(F.col("line")).alias("_fields")
+    )
+    fields = F.col("_fields")
     cols: list[Column] = [F.col(c) for c in LINE_ORDER]
-    cols.append(F.size("_fields").alias("n_fields"))
-    key_ok = F.lit(True)
+    cols.append(F.size(fields).alias("n_fields"))
     for i, field in enumerate(spec.schema.fields):
-        raw = FX.field_at(F.col("_fields"), i)
+        raw = FX.field_at(fields, i)
         type_name = field.dataType.simpleString()
         cols.append(typed_field(raw, type_name).alias(field.name))
         if keep_raw and type_name != "string":
             cols.append(raw.alias(f"raw_{field.name}"))
-        if field.name in spec.key:
-            key_ok = key_ok & raw.isNotNull()
-    cols.append(key_ok.alias("key_ok"))
+    cols.append(key_present(fields, table).alias("key_ok"))
     return lines.select(*cols)
 
 
 def valid_table_lines(uploads: DataFrame, table: str) -> DataFrame:
     """Lines an import accepts: every key field present."""
-    parsed = parse_table_lines(uploads, table)
-    return parsed.filter("key_ok").drop("key_ok", "n_fields")
+    return parse_table_lines(uploads, table).filter("key_ok").drop("key_ok", "n_fields")
 
 
 def rejected_table_lines(uploads: DataFrame, table: str) -> DataFrame:
-    """Lines an import rejects because a key field is missing or empty."""
-    bad = parse_table_lines(uploads, table).filter(~F.col("key_ok")).select("file_name", "line_no")
-    return uploads.join(bad, ["file_name", "line_no"], "left_semi")
+    """Landing rows an import rejects because a key field is missing or empty."""
+    lines = table_lines(uploads, table)
+    return lines.filter(~key_present(FX.quoted_fields(F.col("line")), table))
 
 
 def distinct_lines(uploads: DataFrame) -> DataFrame:
