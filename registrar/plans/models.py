@@ -148,3 +148,20 @@ def predict_subject_grades(db: AcademicTables, uploads: DataFrame) -> DataFrame:
     return predict_grades(effects, new_pairs).select(
         "idstudent", "idsubject", "predicted_grade", "uploaded_grade"
     )
+
+
+def holdout_grade_error(db: AcademicTables, fraction: float = 0.2, seed: int = 5) -> DataFrame:
+    """RMSE of the effects model and of the plain mean on a held-out share of stored grades.
+
+    Rows are held out by a hash of their key, the model is fit on the rest,
+    and both predictors are scored on the held-out rows (one output row).
+    """
+    g = db.grades.filter(F.col("grade").between(0.0, 10.0))
+    held = uniform_draw(seed, "idstudent", "idsubject") < F.lit(float(fraction))
+    effects = fit_grade_effects(g.filter(~held))
+    scored = predict_grades(effects, g.filter(held))
+    return scored.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sqrt(F.avg(F.pow(F.col("predicted_grade") - F.col("grade"), 2))).alias("model_rmse"),
+        F.sqrt(F.avg(F.pow(F.lit(effects.mean) - F.col("grade"), 2))).alias("mean_rmse"),
+    )
