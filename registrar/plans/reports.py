@@ -293,26 +293,30 @@ def term_gpa_rows(grades: DataFrame, subjects: DataFrame) -> DataFrame:
     )
 
 
-def _warning_flags(term_gpas: DataFrame, terms: str) -> DataFrame:
-    """Students whose three chosen terms' GPAs fall twice, ending below 2.5."""
+def _flag_falls(term_gpas: DataFrame, terms: str) -> DataFrame:
+    """Term rows of students whose three chosen terms' GPAs fall twice, ending below 2.5.
+
+    One pass over the per-term rows: windows by student (a student has at
+    most a handful of terms) pick the three terms and spread g1..g3 to every
+    row, so no second aggregation or self-join is needed.
+    """
     if terms not in ("first", "latest"):
         raise ValueError("terms must be 'first' or 'latest'")
     order = F.col("term").asc() if terms == "first" else F.col("term").desc()
-    w = Window.partitionBy("idstudent").orderBy(order)
-    kept = term_gpas.withColumn("_pick", F.row_number().over(w)).filter(F.col("_pick") <= 3)
-    # Position 1..3 in ascending term order; with fewer than three kept terms
-    # g1 (or g3) stays NULL and the student cannot be flagged.
+    picked = term_gpas.withColumn("_pick", F.row_number().over(Window.partitionBy("idstudent").orderBy(order)))
+    # Position 1..3 in ascending term order; with fewer than three terms g1
+    # (or g3) stays NULL and the student cannot be flagged.
     pos = F.col("_pick") if terms == "first" else F.lit(4) - F.col("_pick")
-    per_student = kept.groupBy("idstudent").agg(
-        F.count(F.lit(1)).alias("_n"),
-        *[F.max(F.when(pos == F.lit(i), F.col("gpa"))).alias(f"g{i}") for i in (1, 2, 3)],
-    )
-    falls = (F.col("g1") > F.col("g2")).cast("long") + (F.col("g2") > F.col("g3")).cast("long")
-    flagged = F.coalesce(
-        (F.col("g1") > F.col("g2")) & (F.col("g2") > F.col("g3")) & (F.col("g3") < F.lit(G.WARNING_GPA)),
-        F.lit(False),
-    )
-    return per_student.filter(flagged).select("idstudent", falls.alias("decreasing_terms"))
+    whole = Window.partitionBy("idstudent")
+    g = {
+        i: F.max(F.when((F.col("_pick") <= 3) & (pos == F.lit(i)), F.col("gpa"))).over(whole)
+        for i in (1, 2, 3)
+    }
+    spread = picked.select("*", *[g[i].alias(f"_g{i}") for i in (1, 2, 3)])
+    g1, g2, g3 = F.col("_g1"), F.col("_g2"), F.col("_g3")
+    flagged = F.coalesce((g1 > g2) & (g2 > g3) & (g3 < F.lit(G.WARNING_GPA)), F.lit(False))
+    falls = (g1 > g2).cast("long") + (g2 > g3).cast("long")
+    return spread.filter(flagged).select("idstudent", "term", "gpa", falls.alias("decreasing_terms"))
 
 
 def _academic_warning(db: AcademicTables, department: str | None, terms: str) -> DataFrame:
@@ -322,11 +326,8 @@ def _academic_warning(db: AcademicTables, department: str | None, terms: str) ->
     grades = db.grades.filter(F.col("term").isNotNull())
     if department is not None:
         grades = grades.join(people.select("idstudent"), "idstudent", "left_semi")
-    per_term = term_gpa_rows(grades, db.subjects).select(
-        "idstudent", "term", F.col("gpa").alias("gpa")
-    )
-    flags = _warning_flags(per_term, terms)
-    history = per_term.join(flags, "idstudent").join(people, "idstudent")
+    per_term = term_gpa_rows(grades, db.subjects).select("idstudent", "term", "gpa")
+    history = _flag_falls(per_term, terms).join(people, "idstudent")
     return history.select(
         "idstudent", "namestudent", "nameclass", "namedepartment", "term",
         F.col("gpa").alias("gpa_per_term"), "decreasing_terms",
