@@ -1,13 +1,9 @@
-"""Models trained with Spark MLlib: student profiles and early academic warnings."""
+"""Models over the grades: student profiles (MLlib k-means), early academic warnings, grade predictions."""
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +12,7 @@ from registrar.plans.analytics import uniform_draw
 from registrar.plans.calibration import fit_grade_effects, predict_grades
 from registrar.plans.reports import term_gpa_rows
 from registrar.sources import uploads as U
-from registrar.sources.tables import AcademicTables
+from registrar.sources.tables import AcademicTables, workspace
 
 
 def subject_area(idsubject):
@@ -49,7 +45,8 @@ def student_clusters(db: AcademicTables, k: int = 6, seed: int = 7) -> DataFrame
         *[F.coalesce(F.col(f"`{a}`"), F.col("mean_grade")).alias(f"area_{a}") for a in areas],
     )
     features = [f"area_{a}" for a in areas] + ["mean_grade"]
-    assembled = VectorAssembler(inputCols=features, outputCol="raw").transform(filled)
+    workspace(db.grades.sparkSession)
+    assembled = VectorAssembler(inputCols=features, outputCol="raw").transform(filled).checkpoint()
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(assembled).transform(assembled)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(scaled)
     labelled = model.transform(scaled)
@@ -111,25 +108,55 @@ def warning_examples(db: AcademicTables) -> DataFrame:
     )
 
 
-def predict_academic_warning(db: AcademicTables, folds: int = 3, seed: int = 11) -> DataFrame:
+def predict_academic_warning(db: AcademicTables, folds: int = 5, seed: int = 11,
+                             smoothing: float = 5.0) -> DataFrame:
     """Probability that a student meets the warning rule at the third term.
 
-    Logistic regression on features of the first two terms only, cross-fitted:
-    each student's probability comes from a model trained on the other folds.
+    Learned only from the first two terms: students are grouped by a profile
+    (term-1 and term-2 GPA in quarter-point bins) and the probability is the
+    share of flagged students with that profile, smoothed toward the share
+    among students with the same term-2 bin and direction of change, and that
+    toward the overall share.  It is cross-fitted: a student's probability
+    counts only students of the other folds.  Learning is a handful of
+    aggregations, so it grows linearly with the students.
     """
     examples = warning_examples(db)
-    features = [c for c in examples.columns if c.startswith("x_")]
-    assembled = VectorAssembler(inputCols=features, outputCol="features").transform(examples)
+
+    def quarter(col):
+        return F.coalesce(F.floor(F.col(col) * F.lit(4.0)).cast("int"), F.lit(-1))
+
     fold = F.floor(uniform_draw(seed, "idstudent") * F.lit(folds)).cast("int")
-    assembled = assembled.withColumn("_fold", fold)
-    parts = []
-    for k in range(folds):
-        train = assembled.filter(F.col("_fold") != k)
-        model = LogisticRegression(maxIter=100, regParam=0.001, featuresCol="features",
-                                   labelCol="label").fit(train)
-        scored = model.transform(assembled.filter(F.col("_fold") == k))
-        parts.append(scored.select("idstudent", vector_to_array("probability")[1].alias("probability")))
-    return reduce(DataFrame.unionByName, parts)
+    profiled = examples.select(
+        "idstudent", "label", fold.alias("_fold"), F.lit(0).alias("_all"),
+        F.when(F.col("x_g1_missing") == 1.0, F.lit(-1)).otherwise(quarter("x_g1")).alias("_b1"),
+        F.when(F.col("x_g2_missing") == 1.0, F.lit(-1)).otherwise(quarter("x_g2")).alias("_b2"),
+        F.col("x_fell").cast("int").alias("_fell"),
+    )
+    # One row per student, read by every aggregation below: computed once.
+    workspace(db.grades.sparkSession)
+    profiled = profiled.checkpoint()
+
+    def other_folds(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
+        """Attach positives and counts of the row's key among the other folds."""
+        per_fold = profiled.groupBy("_fold", *keys).agg(
+            F.sum("label").alias("_pos"), F.count(F.lit(1)).alias("_n")
+        )
+        totals = per_fold.groupBy(*keys).agg(F.sum("_pos").alias("_tp"), F.sum("_n").alias("_tn"))
+        joined = rows.join(totals, keys, "left").join(per_fold, ["_fold", *keys], "left")
+        return joined.select(
+            *rows.columns,
+            (F.col("_tp") - F.coalesce(F.col("_pos"), F.lit(0.0))).alias(f"{name}_pos"),
+            (F.col("_tn") - F.coalesce(F.col("_n"), F.lit(0))).alias(f"{name}_n"),
+        )
+
+    scored = other_folds(profiled, ["_all"], "all")
+    scored = other_folds(scored, ["_fell", "_b2"], "par")
+    scored = other_folds(scored, ["_b1", "_b2"], "cell")
+    m = F.lit(float(smoothing))
+    p_all = F.try_divide(F.col("all_pos") + F.lit(0.5), F.col("all_n") + F.lit(1.0))
+    p_par = (F.coalesce(F.col("par_pos"), F.lit(0.0)) + m * p_all) / (F.coalesce(F.col("par_n"), F.lit(0)) + m)
+    p_cell = (F.coalesce(F.col("cell_pos"), F.lit(0.0)) + m * p_par) / (F.coalesce(F.col("cell_n"), F.lit(0)) + m)
+    return scored.select("idstudent", p_cell.alias("probability"))
 
 
 def predict_subject_grades(db: AcademicTables, uploads: DataFrame) -> DataFrame:
