@@ -495,3 +495,13 @@ def stream_failure_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_upload_volume_hourly(spark: SparkSession, folder: str) -> DataFrame:
     return S.stream_upload_volume_hourly(spark, folder)
+
+
+# Further reports -------------------------------------------------------------------------------
+
+def cohort_term_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return P.cohort_term_summary(_db(spark, folder))
+
+
+def probation_list(spark: SparkSession, folder: str, threshold: float = 2.0) -> DataFrame:
+    return P.probation_list(_db(spark, folder), threshold)

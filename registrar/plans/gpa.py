@@ -175,3 +175,46 @@ def subject_grade_histogram(db: AcademicTables) -> DataFrame:
         .groupBy("idsubject", bin_.alias("bin"))
         .agg(F.count(F.lit(1)).alias("grade_count"))
     )
+
+
+def cohort_term_summary(db: AcademicTables) -> DataFrame:
+    """Per cohort (first two digits of idstudent) and term: students, grade rows,
+    failure rate and credit-weighted GPA, over grades of known students.
+
+    Two-level aggregation as in :func:`department_term_summary`.
+    """
+    cohort = F.substring("idstudent", 1, 2)
+    rows = _with_credit(db).join(db.students.select("idstudent"), "idstudent", "left_semi")
+    per_student = rows.groupBy(cohort.alias("cohort"), "term", "idstudent").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_if(G.failed("grade")).alias("_failed"),
+        F.sum(G.weighted_points("grade", "credit")).alias("_points"),
+        F.sum("credit").alias("_credits"),
+    )
+    return per_student.groupBy("cohort", "term").agg(
+        F.count(F.lit(1)).alias("students"),
+        F.sum("_rows").alias("grade_rows"),
+        G.rate_percent(F.sum("_failed"), F.sum("_rows")).alias("failure_rate"),
+        G.weighted_gpa(F.sum("_points"), F.sum("_credits")).alias("weighted_gpa"),
+    )
+
+
+def probation_list(db: AcademicTables, threshold: float = 2.0) -> DataFrame:
+    """Known students whose cumulative weighted GPA after their latest term is below ``threshold``.
+
+    Output: idstudent, namestudent, idclass, last_term, cumulative_credits, cumulative_gpa.
+    """
+    running = cumulative_gpa_by_term(db)
+    latest = running.groupBy("idstudent").agg(
+        F.max_by(F.struct("term", "cumulative_credits", "cumulative_gpa"), "term").alias("_last")
+    )
+    return (
+        latest.filter(F.col("_last.cumulative_gpa") < F.lit(float(threshold)))
+        .join(db.students.select("idstudent", "namestudent", "idclass"), "idstudent")
+        .select(
+            "idstudent", "namestudent", "idclass",
+            F.col("_last.term").alias("last_term"),
+            F.col("_last.cumulative_credits").alias("cumulative_credits"),
+            F.col("_last.cumulative_gpa").alias("cumulative_gpa"),
+        )
+    )
