@@ -48,10 +48,20 @@ def split_plain(line: Column) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    """Strip one pair of surrounding quotes and undouble inner quotes."""
+    """Strip one pair of surrounding quotes and undouble inner quotes.
+
+    A field whose opening quote is never closed (it runs to the end of the
+    line) loses just that opening quote.
+    """
     quoted = field.rlike('(?s)^".*"$') & (F.length(field) >= 2)
     body = F.substring(field, F.lit(2), F.length(field) - F.lit(2))
-    return F.when(quoted, F.regexp_replace(body, '""', '"')).otherwise(field)
+    unclosed = field.startswith('"') & (F.length(F.regexp_replace(field, '[^"]', "")) % 2 == 1)
+    rest = F.substring(field, F.lit(2), F.length(field))
+    return (
+        F.when(quoted & ~unclosed, F.regexp_replace(body, '""', '"'))
+        .when(unclosed, F.regexp_replace(rest, '""', '"'))
+        .otherwise(field)
+    )
 
 
 def field_at(fields: Column, position: int) -> Column:

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from registrar.sources.tables import workspace
+
 
 def top_k_per_group(
     df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int, rank_col: str | None = None
@@ -47,3 +49,43 @@ def group_mean(df: DataFrame, group: Sequence[str], value: str, alias: str) -> D
     """
     means = df.groupBy(*group).agg(F.avg(value).alias(alias))
     return df.join(means, list(group), "inner")
+
+
+def rank_within_groups(
+    df: DataFrame, group: str, value: str, rank_col: str = "rank", size_col: str = "group_size",
+    partitions: int | None = None,
+) -> DataFrame:
+    """``rank()`` of ``value`` descending within ``group``, plus the group's size.
+
+    Safe when one group holds a large share of the rows.  Rows are
+    range-partitioned by (group, value descending), so a big group is spread
+    over many partitions while equal (group, value) keys always share one.
+    Within a partition, a row's rank counts the strictly higher values there;
+    adding the group's row counts from earlier partitions (a small table of
+    one row per partition and group) gives the exact rank.  Assumes ``value``
+    is not NULL.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Range bounds come from a sample, so the spread rows are checkpointed once:
+    # both branches below must see the same partition ids.
+    workspace(spark)
+    spread = (
+        df.repartitionByRange(n, F.col(group).asc(), F.col(value).desc())
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint()
+    )
+    local = Window.partitionBy("_part", group).orderBy(F.col(value).desc())
+    ranked = spread.withColumn("_local", F.rank().over(local))
+    counts = spread.groupBy("_part", group).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        "_part", group,
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+        F.sum("_n").over(Window.partitionBy(group)).alias(size_col),
+    )
+    return ranked.join(offsets, ["_part", group]).select(
+        *df.columns,
+        (F.col("_local") + F.col("_offset")).cast("int").alias(rank_col),
+        F.col(size_col).cast("long").alias(size_col),
+    )

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from registrar.functions import grading as G
+from registrar.operators.ranking import rank_within_groups
 from registrar.plans.reports import term_gpa_rows
 from registrar.sources.tables import AcademicTables
 
@@ -65,14 +66,14 @@ def student_gpa(db: AcademicTables) -> DataFrame:
 
 
 def class_rank_by_gpa(db: AcademicTables) -> DataFrame:
-    """Rank within the student's idclass by overall GPA; ties share a rank."""
+    """Rank within the student's idclass by overall GPA; ties share a rank.
+
+    The rank is computed skew-safely, so a class id shared by a very large
+    number of students (an orphan value, say) does not land in one task.
+    """
     ranked = student_gpa_rows(db).filter(F.col("idclass").isNotNull() & F.col("gpa").isNotNull())
-    by_class = Window.partitionBy("idclass")
-    return ranked.select(
-        "idclass", "idstudent", "gpa",
-        F.rank().over(by_class.orderBy(F.col("gpa").desc())).alias("class_rank"),
-        F.count(F.lit(1)).over(by_class).alias("class_size"),
-    )
+    rows = ranked.select("idclass", "idstudent", "gpa")
+    return rank_within_groups(rows, "idclass", "gpa", "class_rank", "class_size")
 
 
 def top_n_students(db: AcademicTables, n: int = 10) -> DataFrame:

@@ -39,13 +39,17 @@ def _same(cols: list[str], prefix: str) -> Column:
 
 
 def superseded_grade_lines(uploads: DataFrame) -> DataFrame:
-    """Valid grade lines that lost to a newer line of the same key, with the winner."""
+    """Valid grade lines that lost to a newer line of the same key, with the winner.
+
+    The winner of each key is a partial aggregation joined back on the key, so
+    a key repeated very many times is combined map-side, not sorted in one task.
+    """
     lines = U.valid_table_lines(U.distinct_lines(uploads), "grades")
     key = list(TABLES["grades"].key)
-    winner = F.max(F.struct(*[F.col(c) for c in U.LINE_ORDER], "term", "grade")).over(
-        Window.partitionBy(*key)
+    winners = lines.groupBy(*key).agg(
+        F.max(F.struct(*[F.col(c) for c in U.LINE_ORDER], "term", "grade")).alias("_w")
     )
-    marked = lines.withColumn("_w", winner)
+    marked = lines.join(winners, key)
     losers = marked.filter(
         ~((F.col("file_name") == F.col("_w.file_name")) & (F.col("line_no") == F.col("_w.line_no")))
     )
