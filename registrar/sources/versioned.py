@@ -63,3 +63,88 @@ def commit_version(df: DataFrame, path: str, version: int) -> None:
         .partitionBy(VERSION)
         .parquet(path)
     )
+
+
+BUCKET = "_bucket"
+
+
+def bucket_of(key_cols: list[str], buckets: int):
+    """The bucket of a key: a stable hash of its columns modulo ``buckets``."""
+    return F.pmod(F.xxhash64(*[F.col(c) for c in key_cols]), F.lit(buckets)).cast("int")
+
+
+class BucketedVersions:
+    """A keyed table whose buckets are versioned independently.
+
+    Files live under ``_version=<v>/_bucket=<b>``.  A commit writes only the
+    buckets it changes; the table is, for each bucket, its highest version.
+    So a small change to a large table rewrites a small part of it, and
+    replaying a commit overwrites the same partitions with the same rows.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
+                 key: list[str], buckets: int = 64):
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+        self.key = key
+        self.buckets = buckets
+        self.stored_schema = T.StructType([
+            *schema.fields,
+            T.StructField(VERSION, T.LongType(), True),
+            T.StructField(BUCKET, T.IntegerType(), True),
+        ])
+
+    def _all(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(self.stored_schema).parquet(self.path)
+        except AnalysisException:
+            return None
+
+    def _latest(self, df: DataFrame, below: int | None, buckets: DataFrame | None) -> DataFrame:
+        """Rows of each bucket's newest version (under ``below``, within ``buckets``)."""
+        if below is not None:
+            df = df.filter(F.col(VERSION) < F.lit(below))
+        if buckets is not None:
+            df = df.join(F.broadcast(buckets), BUCKET, "left_semi")
+        newest = df.groupBy(BUCKET).agg(F.max(VERSION).alias(VERSION))
+        return df.join(F.broadcast(newest), [BUCKET, VERSION], "left_semi")
+
+    def read(self, below: int | None = None, buckets: DataFrame | None = None) -> DataFrame | None:
+        """The table as of versions under ``below`` (all when None), or None if empty."""
+        df = self._all()
+        if df is None:
+            return None
+        return self._latest(df, below, buckets).drop(VERSION, BUCKET)
+
+    def committed_buckets(self, below: int | None = None) -> DataFrame | None:
+        """Buckets with at least one commit (under ``below``), or None before any commit."""
+        df = self._all()
+        if df is None:
+            return None
+        if below is not None:
+            df = df.filter(F.col(VERSION) < F.lit(below))
+        return df.select(BUCKET).distinct()
+
+    def read_version(self, version: int, buckets: DataFrame) -> DataFrame:
+        """Rows written by commit ``version`` in ``buckets``."""
+        df = self.spark.read.schema(self.stored_schema).parquet(self.path)
+        return (
+            df.filter(F.col(VERSION) == F.lit(version))
+            .join(F.broadcast(buckets), BUCKET, "left_semi")
+            .drop(VERSION, BUCKET)
+        )
+
+    def with_bucket(self, df: DataFrame) -> DataFrame:
+        return df.withColumn(BUCKET, bucket_of(self.key, self.buckets))
+
+    def commit(self, rows: DataFrame, version: int) -> None:
+        """Write ``rows`` (with a ``_bucket`` column) as version ``version`` of their buckets."""
+        (
+            rows.withColumn(VERSION, F.lit(version).cast("long"))
+            .repartition(BUCKET)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(VERSION, BUCKET)
+            .parquet(self.path)
+        )

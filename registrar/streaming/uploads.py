@@ -74,40 +74,71 @@ def merge_batch(previous: DataFrame, batch_lines: DataFrame, table: str) -> Data
 
 
 class KeyedUploadSink:
-    """``foreachBatch`` target that upserts a batch of landing rows into a keyed table."""
+    """``foreachBatch`` target that upserts a batch of landing rows into a keyed table.
+
+    The table is kept as independently versioned key-hash buckets: batch
+    ``batch_id`` becomes version ``batch_id + 1`` of just the buckets its keys
+    fall in, built from those buckets' newest earlier versions (or from the
+    stored snapshot before the first commit).
+    """
 
     def __init__(self, table: str, stored: DataFrame, table_path: str, quarantine_path: str,
-                 on_commit: Callable[[DataFrame, DataFrame, DataFrame, int], None] | None = None):
+                 on_commit: Callable[[DataFrame, DataFrame, DataFrame, int], None] | None = None,
+                 buckets: int = 64):
         self.table = table
         self.stored = stored
         self.table_path = table_path
         self.quarantine_path = quarantine_path
         self.on_commit = on_commit
-        self.schema = _tracked_schema(table)
-
-    def previous(self, spark: SparkSession, version: int) -> DataFrame:
-        committed = V.latest_version_below(spark, self.table_path, self.schema, version)
-        if committed == 0:
-            return _tracked_stored(self.stored, self.table)
-        return V.read_version(spark, self.table_path, self.schema, committed)
+        self.buckets = buckets
+
+    def versions(self, spark: SparkSession) -> V.BucketedVersions:
+        return V.BucketedVersions(spark, self.table_path, _tracked_schema(self.table),
+                                  list(TABLES[self.table].key), self.buckets)
+
+    def _snapshot_rows(self, store: V.BucketedVersions, buckets: DataFrame) -> DataFrame:
+        """Stored-snapshot rows (tracked form) that fall in ``buckets``."""
+        rows = store.with_bucket(_tracked_stored(self.stored, self.table))
+        return rows.join(F.broadcast(buckets), V.BUCKET, "left_semi").drop(V.BUCKET)
+
+    def _earlier(self, store: V.BucketedVersions, touched: DataFrame, version: int) -> DataFrame:
+        """Rows of the touched buckets before ``version``.
+
+        Buckets already committed come from their newest earlier version;
+        buckets never committed come from the stored snapshot.
+        """
+        committed = store.committed_buckets(below=version)
+        if committed is None:
+            return self._snapshot_rows(store, touched)
+        fresh = touched.join(committed, V.BUCKET, "left_anti")
+        earlier = store.read(below=version, buckets=touched)
+        return earlier.unionByName(self._snapshot_rows(store, fresh))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         version = batch_id + 1
+        store = self.versions(spark)
         rejected = U.rejected_table_lines(batch, self.table)
         rejected.write.mode("overwrite").parquet(f"{self.quarantine_path}/batch={batch_id}")
-        previous = self.previous(spark, version)
-        merged = merge_batch(previous, U.valid_table_lines(batch, self.table), self.table)
-        V.commit_version(merged, self.table_path, version)
+        lines = store.with_bucket(U.valid_table_lines(batch, self.table)).checkpoint()
+        touched = lines.select(V.BUCKET).distinct().checkpoint()
+        earlier = self._earlier(store, touched, version)
+        merged = merge_batch(earlier, lines.drop(V.BUCKET), self.table)
+        store.commit(store.with_bucket(merged), version)
         if self.on_commit is not None:
-            current = V.read_version(spark, self.table_path, self.schema, version)
-            self.on_commit(previous, current, batch, batch_id)
+            current = store.read_version(version, touched)
+            self.on_commit(earlier, current, batch, batch_id)
 
     def current(self, spark: SparkSession) -> DataFrame:
-        version = V.latest_version(spark, self.table_path, self.schema)
-        if version == 0:
-            return self.stored.select(*TABLES[self.table].columns)
-        return V.read_version(spark, self.table_path, self.schema, version).select(*TABLES[self.table].columns)
+        """The table after every committed batch."""
+        cols = TABLES[self.table].columns
+        store = self.versions(spark)
+        committed = store.committed_buckets()
+        if committed is None:
+            return self.stored.select(*cols)
+        rest = store.with_bucket(self.stored.select(*cols)).join(
+            F.broadcast(committed), V.BUCKET, "left_anti").drop(V.BUCKET)
+        return store.read().select(*cols).unionByName(rest)
 
 
 def run_to_end(stream: DataFrame, sink, checkpoint: str, name: str) -> None:
