@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 _FIELD_AFTER_COMMA = ',((?:[^,"]++|"[^"]*+"|"[^"]*+$)*+)'
 INTEGER_PATTERN = r"^\s*[+-]?[0-9]+\s*$"
 DECIMAL_PATTERN = r"^\s*[+-]?[0-9]+(\.[0-9]+)?\s*$"
-_BLANK_PATTERN = r"^\s*$"
+_BLANK_PATTERN = r"^ *$"
 
 
 def split_quoted(line: Column) -> Column:
@@ -76,7 +76,7 @@ def fields_present(fields: Column, count: int) -> Column:
 
 
 def is_blank(line: Column) -> Column:
-    """True for an empty line or one made only of white space."""
+    """True for an empty line or one made only of spaces."""
     return line.rlike(_BLANK_PATTERN)
 
 

@@ -102,7 +102,7 @@ def test_strict_and_unquoted_parsing(spark, odd_dir):
         vals = [(fields[i] if i < len(fields) and fields[i] != "" else None) for i in range(4)]
         plain.append((r["file_name"], r["line_no"], vals[0], vals[1],
                       ref.typed("term", vals[2]), ref.typed("grade", vals[3])))
-        if r["line"].strip() == "":
+        if r["line"].strip(" ") == "":
             continue
         p = ref.parse(r, "grades")
         ok = (p["n_fields"] >= 4 and p["idstudent"] is not None and p["idsubject"] is not None

@@ -73,7 +73,7 @@ def distinct_lines(rows: list[dict]) -> list[dict]:
 
 
 def data_line(r: dict) -> bool:
-    return r["line_no"] != 1 and r["line"].strip() != ""
+    return r["line_no"] != 1 and r["line"].strip(" ") != ""
 
 
 def parse(r: dict, table: str) -> dict:
