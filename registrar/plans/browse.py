@@ -16,12 +16,6 @@ def _first_student_id(db: AcademicTables) -> DataFrame:
     return db.students.agg(F.min("idstudent").alias("idstudent"))
 
 
-def _chosen(db: AcademicTables, student_id: str | None) -> DataFrame:
-    if student_id is None:
-        return _first_student_id(db)
-    return db.students.sparkSession.range(1).select(F.lit(student_id).alias("idstudent"))
-
-
 def lookup_student_grades(db: AcademicTables, student_id: str | None = None) -> DataFrame:
     """All stored grades of one student, by exact match on idstudent.
 

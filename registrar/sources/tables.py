@@ -48,8 +48,13 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     splits and pass through untouched, so this adds no shuffle or copy at scale.
     """
     spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) keep the scan as it is.
+        return df
+    if splits >= cores:
         return df
     workspace(spark)
     return df.repartition(cores).checkpoint(eager=True)
@@ -121,14 +126,18 @@ def workspace(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
+    try:
+        context = spark.sparkContext
+    except Exception:
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster") from None
+    current = context.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
+    if context.master.startswith("local"):
         import tempfile
 
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="registrar-"))
-        return spark.sparkContext.getCheckpointDir().rstrip("/")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="registrar-"))
+        return context.getCheckpointDir().rstrip("/")
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
 
 
