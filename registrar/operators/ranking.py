@@ -89,3 +89,74 @@ def rank_within_groups(
         (F.col("_local") + F.col("_offset")).cast("int").alias(rank_col),
         F.col(size_col).cast("long").alias(size_col),
     )
+
+
+def collapse_repeats(
+    df: DataFrame, key: Sequence[str], order: Sequence[str], values: Sequence[str],
+    time_col: str, partitions: int | None = None,
+) -> DataFrame:
+    """Versions of each key: rows whose ``values`` differ from the previous row's.
+
+    Rows of a key are taken in ``order``; a row equal to its predecessor in
+    every value (NULL equal to NULL) is merged into it.  Output: the input
+    columns plus ``version`` (1-based), ``valid_to`` (``time_col`` of the next
+    version) and ``is_current``.
+
+    Safe when one key holds a large share of the rows: rows are
+    range-partitioned by (key, order), so a big key spans many partitions;
+    comparisons across a partition boundary and version offsets come from
+    small per-(partition, key) summaries.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    key, order, values = list(key), list(order), list(values)
+    workspace(spark)
+    spread = (
+        df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in key + order])
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint()
+    )
+    ordered = [F.col(c).asc_nulls_first() for c in order]
+    local = Window.partitionBy("_part", *key).orderBy(*ordered)
+    packed = F.struct(*[F.col(c) for c in values])
+    with_prev = spread.withColumn("_prev", F.lag(packed).over(local)).withColumn(
+        "_pos", F.row_number().over(local)
+    )
+    # The last row of each key in each partition, and for each (partition, key)
+    # the last row of the same key in the nearest earlier partition.
+    tails = spread.groupBy("_part", *key).agg(
+        F.max_by(packed, F.struct(*[F.col(c) for c in order])).alias("_tail")
+    )
+    by_part = Window.partitionBy(*key).orderBy("_part")
+    carried = tails.select("_part", *key, F.lag("_tail").over(by_part).alias("_carried"))
+    joined = with_prev.join(carried, ["_part", *key], "left")
+    prev = F.when(F.col("_pos") == 1, F.col("_carried")).otherwise(F.col("_prev"))
+    equal = F.lit(True)
+    for c in values:
+        equal = equal & F.col(c).eqNullSafe(prev[c])
+    changed = joined.filter(prev.isNull() | ~equal).drop("_prev", "_carried", "_pos")
+    # Version numbers and the next version's time, across partitions.
+    local_changed = Window.partitionBy("_part", *key).orderBy(*ordered)
+    numbered = changed.withColumn("_local", F.row_number().over(local_changed)).withColumn(
+        "_next", F.lead(time_col).over(local_changed)
+    ).withColumn("_has_next", F.lead(F.lit(1)).over(local_changed).isNotNull())
+    heads = changed.groupBy("_part", *key).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min_by(F.col(time_col), F.struct(*[F.col(c) for c in order])).alias("_first_time"),
+    )
+    before = by_part.rowsBetween(Window.unboundedPreceding, -1)
+    after = by_part.rowsBetween(1, Window.unboundedFollowing)
+    offsets = heads.select(
+        "_part", *key,
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+        F.first("_first_time", ignorenulls=False).over(after).alias("_later_time"),
+        F.count(F.lit(1)).over(after).alias("_later_parts"),
+    )
+    out = numbered.join(offsets, ["_part", *key])
+    last_here = ~F.col("_has_next")
+    return out.select(
+        *df.columns,
+        (F.col("_local") + F.col("_offset")).cast("int").alias("version"),
+        F.when(last_here, F.col("_later_time")).otherwise(F.col("_next")).alias("valid_to"),
+        (last_here & (F.col("_later_parts") == 0)).alias("is_current"),
+    )

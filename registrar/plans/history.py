@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from registrar.operators.ranking import collapse_repeats
 from registrar.schema import TABLES
 from registrar.sources import uploads as U
 
@@ -80,23 +81,17 @@ def conflicting_upload_rows(uploads: DataFrame) -> DataFrame:
 
 
 def versions(stored: DataFrame, uploads: DataFrame, table: str) -> DataFrame:
-    """SCD type-2 history: one row per change of a key's non-key values."""
+    """SCD type-2 history: one row per change of a key's non-key values.
+
+    Consecutive entries with equal values (NULL equal to NULL) merge into the
+    earlier one.  The ordering work is range-partitioned, so a key with a
+    very long history is spread over many tasks.
+    """
     spec = TABLES[table]
     key, values = list(spec.key), spec.value_columns
     entries = key_entries(stored, uploads, table)
-    ordered = Window.partitionBy(*key).orderBy(*[F.col(c).asc_nulls_first() for c in _ORDER])
-    prev = entries.select(
-        "*", *[F.lag(c).over(ordered).alias(f"_prev_{c}") for c in values],
-        F.lag("_source").over(ordered).alias("_prev_source"),
-    )
-    changed = prev.filter(F.col("_prev_source").isNull() | ~_same(values, "_prev_"))
-    numbered = changed.select(
-        *key, *values, *_ORDER,
-        F.row_number().over(ordered).cast("int").alias("version"),
-        F.lead("received_at").over(ordered).alias("valid_to"),
-        F.lead("_source").over(ordered).isNull().alias("is_current"),
-    )
-    return numbered.select(
+    history = collapse_repeats(entries, key, _ORDER, values, "received_at")
+    return history.select(
         *key, "version", *values,
         F.col("received_at").alias("valid_from"), "valid_to", "is_current",
     )

@@ -82,3 +82,26 @@ def test_field_splitting_matches_the_csv_module(spark):
     for line, fields in zip(lines, got):
         expected = next(csv.reader([line])) if line else [""]
         assert fields == [f if f != "" else None for f in expected], line
+
+
+def test_collapse_repeats_on_a_hot_key_matches_a_window(spark):
+    from registrar.operators.ranking import collapse_repeats
+
+    rng = random.Random(9)
+    # One key with a long history of repeated values, plus a few short keys.
+    rows = [("HOT", i, float(i), rng.choice([1, 1, 2, None])) for i in range(2000)]
+    rows += [(f"k{j}", i, float(i), rng.choice([1, 2])) for j in range(30) for i in range(4)]
+    df = spark.createDataFrame(rows, "k string, o int, t double, v int")
+    got = collapse_repeats(df, ["k"], ["o"], ["v"], "t", partitions=8)
+
+    w = Window.partitionBy("k").orderBy("o")
+    prev = F.lag("v").over(w)
+    first = F.row_number().over(w) == 1
+    kept = df.withColumn("_keep", first | ~F.col("v").eqNullSafe(prev)).filter("_keep").drop("_keep")
+    expected = kept.select(
+        "k", "o", "t", "v",
+        F.row_number().over(w).cast("int").alias("version"),
+        F.lead("t").over(w).alias("valid_to"),
+        F.lead("t").over(w).isNull().alias("is_current"),
+    )
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
