@@ -99,12 +99,13 @@ def fit_grade_effects(grades: DataFrame, tol: float = 1e-6, max_iter: int = 500)
         "idsubject", "diag_n", "d", F.lit(0.0).alias("x"), F.col("c").alias("r"),
         (F.col("c") / F.col("d")).alias("p"),
     ).checkpoint()
-    rz = state.agg(F.sum(F.col("r") * F.col("r") / F.col("d"))).first()[0] or 0.0
+    sums = state.agg(
+        F.sum(F.col("r") * F.col("r") / F.col("d")).alias("rz"),
+        F.sqrt(F.sum(F.col("r") * F.col("r"))).alias("rnorm"),
+    ).first()
+    rz, rnorm = sums["rz"] or 0.0, sums["rnorm"] or 0.0
     iterations = 0
-    while iterations < max_iter:
-        rnorm = state.agg(F.sqrt(F.sum(F.col("r") * F.col("r")))).first()[0] or 0.0
-        if rnorm < tol:
-            break
+    while iterations < max_iter and rnorm >= tol:
         iterations += 1
         sp = matvec(state.select("idsubject", "p"))
         with_sp = state.join(sp, "idsubject", "left").withColumn(
@@ -118,8 +119,12 @@ def fit_grade_effects(grades: DataFrame, tol: float = 1e-6, max_iter: int = 500)
             "idsubject", "diag_n", "d", "p",
             (F.col("x") + F.lit(alpha) * F.col("p")).alias("x"),
             (F.col("r") - F.lit(alpha) * F.col("sp")).alias("r"),
-        ).checkpoint()
-        rz_new = moved.agg(F.sum(F.col("r") * F.col("r") / F.col("d"))).first()[0] or 0.0
+        )
+        sums = moved.agg(
+            F.sum(F.col("r") * F.col("r") / F.col("d")).alias("rz"),
+            F.sqrt(F.sum(F.col("r") * F.col("r"))).alias("rnorm"),
+        ).first()
+        rz_new, rnorm = sums["rz"] or 0.0, sums["rnorm"] or 0.0
         beta = rz_new / rz if rz else 0.0
         state = moved.select(
             "idsubject", "diag_n", "d", "x", "r",
