@@ -105,3 +105,21 @@ def test_collapse_repeats_on_a_hot_key_matches_a_window(spark):
         F.lead("t").over(w).isNull().alias("is_current"),
     )
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_csv_sources_round_trip(spark, tmp_path):
+    from registrar.sources.csv_files import read_csv, read_delimited_text, read_wide_csv
+
+    # A made-up grade file with a bad number, a short row and a row without a key.
+    path = tmp_path / "grades.csv"
+    path.write_text("IDStudent,IDSubject,Term,Grade\nS1,M1,1,8.5\nS2,M1,x,7\nS3,M1\n,M1,1,5\nS1,M1,2,9\n")
+    got = sorted(map(tuple, read_csv(spark, str(path), "grades").collect()), key=str)
+    assert got == sorted([("S1", "M1", 1, 8.5), ("S2", "M1", None, 7.0), ("S3", "M1", None, None),
+                          ("S1", "M1", 2, 9.0)], key=str)
+    assert read_csv(spark, str(path), "grades", reject_null_keys=False).count() == 5
+    quoted = tmp_path / "q.csv"
+    quoted.write_text('IDStudent,IDSubject,Term,Grade\n"S1","M1",1,"8.5"\n')
+    assert read_delimited_text(spark, str(quoted), "grades").first()["idstudent"] == '"S1"'
+    wide = tmp_path / "wide.csv"
+    wide.write_text("idclass,nameclass,iddepartment,namedepartment\nC1,A1,D1,Computing\n")
+    assert tuple(read_wide_csv(spark, str(wide), "classes").first()) == ("C1", "A1", "D1", "Computing")
