@@ -77,3 +77,22 @@ def test_stream_students_and_volume(spark, odd_dir):
         groups[key] = (n + 1, files)
     expected = [(t, h, n, len(f)) for (t, h), (n, f) in groups.items()]
     assert_same_rows(spark_rows(volume), expected, "volume")
+
+
+def test_stream_volume_survives_restart_and_replay(spark, odd_dir, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    paths = _landing(odd_dir, str(landing), 3)
+    out = str(tmp_path / "volume")
+    source = (str(landing / "*.parquet"), str(landing))
+    _publish(paths[:1])
+    S.stream_upload_volume_hourly(spark, odd_dir, out, source, max_files_per_trigger=1)
+    _publish(paths[1:])
+    commit_dir = os.path.join(out, "checkpoint", "commits")
+    last = max(int(n) for n in os.listdir(commit_dir) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commit_dir, name)):
+            os.remove(os.path.join(commit_dir, name))
+    final = S.stream_upload_volume_hourly(spark, odd_dir, out, source, max_files_per_trigger=1)
+    batch = jobs.stream_upload_volume_hourly(spark, odd_dir)
+    assert_same_rows(spark_rows(final), spark_rows(batch), "volume after restart")
