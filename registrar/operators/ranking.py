@@ -41,13 +41,25 @@ def extreme_rows(df: DataFrame, group: Sequence[str], value: str, side: str = "m
     return df.join(best, [*group, value], "left_semi")
 
 
-def group_mean(df: DataFrame, group: Sequence[str], value: str, alias: str) -> DataFrame:
+# Small sides are broadcast only below this many rows, checked before the hint.
+BROADCAST_ROWS = 1_000_000
+
+
+def group_mean(df: DataFrame, group: Sequence[str], value: str, alias: str,
+               groups_bound: DataFrame | None = None) -> DataFrame:
     """Attach each group's mean of non-NULL ``value`` to its rows.
 
     Aggregate then join back instead of a window over the group, so a hot
-    group is combined map-side rather than sorted in one task.
+    group is combined map-side rather than sorted in one task.  When
+    ``groups_bound`` is a table with at least one row per possible group
+    (such as the subject catalogue for rows inner-joined to it) and it has at
+    most ``BROADCAST_ROWS`` rows, the means are broadcast, so the rows are
+    never shuffled by a hot group; otherwise Spark's size checks and
+    adaptive skew handling choose the join.
     """
     means = df.groupBy(*group).agg(F.avg(value).alias(alias))
+    if groups_bound is not None and groups_bound.count() <= BROADCAST_ROWS:
+        means = F.broadcast(means)
     return df.join(means, list(group), "inner")
 
 

@@ -82,8 +82,9 @@ def _subject_rows(db: AcademicTables, subject: str | None) -> DataFrame:
     )
 
 
-def _classified(rows: DataFrame) -> DataFrame:
-    labelled = group_mean(rows, ["idsubject"], "grade", "average_grade")
+def _classified(rows: DataFrame, subjects: DataFrame) -> DataFrame:
+    # The rows are inner-joined to subjects, so there is at most one mean per subject row.
+    labelled = group_mean(rows, ["idsubject"], "grade", "average_grade", groups_bound=subjects)
     label = F.when(F.col("grade") >= F.col("average_grade"), F.lit(G.GOOD_LABEL)).otherwise(
         F.lit(G.POOR_LABEL)
     )
@@ -99,12 +100,12 @@ def classify_students(db: AcademicTables, subject: str = G.DEFAULT_SUBJECT) -> D
     The mean is over joined rows of the same subject id, all terms; a NULL
     grade is labelled poor.
     """
-    return _classified(_subject_rows(db, subject))
+    return _classified(_subject_rows(db, subject), db.subjects)
 
 
 def classify_students_all_subjects(db: AcademicTables) -> DataFrame:
     """The good/poor label of every joined grade, for all subjects at once."""
-    return _classified(_subject_rows(db, None))
+    return _classified(_subject_rows(db, None), db.subjects)
 
 
 def _best_first():

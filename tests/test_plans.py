@@ -51,3 +51,13 @@ def test_no_cartesian_or_python_in_sql_queries(spark, small_dir, name):
     assert "BroadcastNestedLoopJoin" not in text
     if name not in ("duplicate_name_report", "legacy_name_conflicts"):
         assert "EvalPython" not in text
+
+
+def test_subject_means_join_never_shuffles_rows_by_subject(spark, sf_dir):
+    previous = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        text = plan(jobs.classify_students_all_subjects(spark, sf_dir))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", previous)
+    assert "SortMergeJoin" not in text
