@@ -12,8 +12,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from registrar.llm.jaccard_join import join_similar
+from registrar.llm.line_dedup import drop_repeated_lines
+from registrar.llm.mixing import mix_sources
+from registrar.llm.packing import pack
+from registrar.llm.quality_rules import apply_quality_rules
 from registrar.llm.token_counts import count_tokens
 from registrar.llm.token_files import read_token_files, write_token_files
+from registrar.llm.toxicity import held_out, learn_lexicon, score_toxicity, training_rows
 from registrar.sources.tables import new_output_folder
 
 
@@ -37,3 +43,36 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
     write_token_files(table(spark, folder, "documents"), tokenizer("byte_bpe_50k.json"), out, end_id=2)
     return read_token_files(spark, out).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Place all documents in as few training sequences of 2,048 tokens as the search finds."""
+    return pack(table(spark, folder, "documents"), tokenizer("byte_bpe_50k.json"), end_id=0)
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix of half again the corpus takes from each document, with sources weighed 3, 1, 2."""
+    mixed = mix_sources(table(spark, folder, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge every document by rules that adapt to its language and source."""
+    return apply_quality_rules(table(spark, folder, "documents"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with a lexicon learned from the labels that aren't held out."""
+    docs = table(spark, folder, "documents")
+    lexicon = learn_lexicon(training_rows(docs, table(spark, folder, "labels")))
+    return score_toxicity(docs.select("doc_id", "text"), lexicon).select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of every document among those that share at least 80% of their five-word sequences."""
+    return join_similar(table(spark, folder, "documents")).select("doc_id", "class_id", "n_links", "class_size")
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that it or others have had before, exactly or nearly."""
+    return drop_repeated_lines(table(spark, folder, "documents")).select("doc_id", "text", "n_lines", "n_removed")
