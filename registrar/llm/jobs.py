@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from registrar.llm.fingerprints import fingerprint_edits
 from registrar.llm.jaccard_join import join_similar
 from registrar.llm.line_dedup import drop_repeated_lines
 from registrar.llm.mixing import mix_sources
@@ -20,6 +21,7 @@ from registrar.llm.quality_rules import apply_quality_rules
 from registrar.llm.token_counts import count_tokens
 from registrar.llm.token_files import read_token_files, write_token_files
 from registrar.llm.toxicity import held_out, learn_lexicon, score_toxicity, training_rows
+from registrar.llm.warc import read_warc, write_warc
 from registrar.sources.tables import new_output_folder
 
 
@@ -76,3 +78,18 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that it or others have had before, exactly or nearly."""
     return drop_repeated_lines(table(spark, folder, "documents")).select("doc_id", "text", "n_lines", "n_removed")
+
+
+def page_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages as WARC files, and state what the archives hold for each."""
+    out = new_output_folder(spark, "warc")
+    write_warc(table(spark, folder, "pages"), out)
+    number = lambda column: F.regexp_extract(column, r"^urn:page:(-?\d+)$", 1).try_cast("long")
+    return read_warc(spark, out).select(
+        number("record_id").alias("page_id"), "payload_bytes", F.coalesce(F.sha1("payload"), "payload_digest").alias("payload_digest"),
+        "record_type", number("refers_to").alias("refers_to"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint all documents, and compare each with an edited version and with the next document."""
+    return fingerprint_edits(table(spark, folder, "documents"))

@@ -137,3 +137,16 @@ def mix_sources(docs: DataFrame, total: float = 1.5, weights: tuple[float, ...]
     for more in settled[1:]:
         out = out.unionByName(more)
     return out.select("doc_id", "source", "seed", "size", "source_size", "target", (F.col("sure") + F.col("chance")).cast("long").alias("copies"))
+
+
+def take_mix(docs: DataFrame, **options) -> DataFrame:
+    """The rows of ``docs`` as often as ``mix_sources`` takes them; those taken twice come twice."""
+    spark = docs.sparkSession
+    drawn = mix_sources(docs, **options)
+    copies = write_and_reload(drawn.groupBy(F.col("seed").alias("_key")).agg(
+        F.sum("copies").alias("_copies"), F.count(F.lit(1)).alias("_rows")), new_output_folder(spark, "mix_copies"))
+    keyed = docs.withColumn("_key", F.xxhash64(F.col(options.get("id_col", "doc_id")), text_of(options.get("text_col", "text"))))
+    if not copies.filter("_rows > 1").isEmpty():
+        keyed = keyed.dropDuplicates(["_key"])  # their copies are summed
+    taken = keyed.join(copies.filter("_copies > 0").drop("_rows"), "_key")
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)

@@ -118,7 +118,7 @@ class TokenFileWriter(DataSourceArrowWriter):
         system, path = locate(f"{self.folder}/{name}")
         system.create_dir(path.rpartition("/")[0], recursive=True)
         ids, sizes, nulls, written = [], [], 0, 0
-        with system.open_output_stream(path) as out:
+        with system.open_output_stream(path, compression=None) as out:
             for batch in iterator:
                 doc_ids, tokens = batch.column(0), batch.column(1).cast(pa.large_binary())
                 nulls += doc_ids.null_count
