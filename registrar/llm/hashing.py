@@ -12,7 +12,7 @@ import pyarrow as pa
 
 _FACTOR = 0x9E3779B97F4A7C15
 #: Bytes hashed in one pass, which bounds the memory for running sums.
-BLOCK = 1 << 22
+BLOCK = 1 << 19
 _tables: list[np.ndarray] = []
 
 
