@@ -34,7 +34,7 @@ class WordMemo:
     """Token ids of texts through a bounded memory of word encodings."""
 
     #: Words remembered at most, about 40 bytes each.
-    most_words = 1_500_000
+    most_words = 1_000_000
 
     def __init__(self) -> None:
         self._forget()
