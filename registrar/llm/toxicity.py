@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -94,21 +95,10 @@ class Scorer:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, a + b * x + c * y))))
 
 
-def _stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The word beginnings of each text, once for each different word before them."""
-    for batch in batches:
-        stems, rows = [], []
-        for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist(), strict=True):
-            words = WORD.findall(fold(text))
-            seen, own = set(zip([""] + words[:-1], words)), hash_of(text)
-            for before, word in seen:
-                for size in STEMS:
-                    if size <= len(word):
-                        stems.append(word[:size])
-                        rows.append((toxic, hash_of(before), own))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(stems, pa.string()), pa.array([r[0] for r in rows], pa.int32()), *(pa.array([r[i] for r in rows], pa.int64()) for i in (1, 2))],
-            ["stem", "toxic", "before", "text"])
+def _beginnings(text: str) -> set[tuple[str, str]]:
+    """The different word beginnings of a text, each with the different words before it."""
+    words = WORD.findall(fold(text))
+    return {(word[:size], before) for before, word in set(zip([""] + words[:-1], words)) for size in STEMS if size <= len(word)}
 
 
 def hash_of(word: str) -> int:
@@ -116,8 +106,13 @@ def hash_of(word: str) -> int:
     return zlib.crc32(word.encode("utf-8", "surrogatepass"))
 
 
-def learn_lexicon(labelled: DataFrame, most_rows: int = 6_000, least_evidence: float = 20.0) -> Lexicon:
-    """Learn a lexicon from ``text, toxic`` (1 or 0), with at most ``most_rows`` rows of either label.
+def _columns(rows: list[tuple[str, int, int]], *names: str) -> pa.RecordBatch:
+    kinds = (pa.string(), pa.int64(), pa.int64())
+    return pa.RecordBatch.from_arrays([pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds)], names)
+
+
+def learn_lexicon(labelled: DataFrame, least_evidence: float = 20.0) -> Lexicon:
+    """Learn a lexicon from ``text, toxic`` (1 or 0), a sample of bounded size as ``training_rows`` gives.
 
     An entry must stand out: the log-likelihood ratio of its share in toxic and
     other texts has to reach ``least_evidence``.  Evidence counts texts, but no
@@ -126,23 +121,39 @@ def learn_lexicon(labelled: DataFrame, most_rows: int = 6_000, least_evidence: f
     """
     spark = labelled.sparkSession
     rows = labelled.select(text_of("text").alias("text"), F.col("toxic").cast("int").alias("toxic")).filter(F.col("toxic").isin(0, 1))
-    rows = rows.dropDuplicates(["text"]).withColumn("draw", F.xxhash64("text"))
-    some = [rows.filter(F.col("toxic") == label).orderBy("draw", "text").limit(most_rows) for label in (0, 1)]
-    sample = write_and_reload(some[0].unionByName(some[1]).drop("draw").repartition(16), new_output_folder(spark, "toxic_sample"))
+    sample = write_and_reload(rows.dropDuplicates(["text"]).repartition(16), new_output_folder(spark, "toxic_sample"))
     sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     clean, toxic = sizes.get(0, 0), sizes.get(1, 0)
     if not clean or not toxic:
         return Lexicon({}, frozenset(), (-5.0, 0.0, 0.0))
-    stems = sample.mapInArrow(_stems, "stem string, toxic int, before long, text long")
-    of = lambda label, column: F.count_distinct(F.when(F.col("toxic") == label, F.col(column)))
-    each = stems.groupBy("stem").agg(*(F.least(of(label, "before"), of(label, "text")).alias(name) for name, label in (("bad", 1), ("good", 0))))
-    share = toxic / (toxic + clean)
-    expected = (F.col("bad") + F.col("good")) * share
+
+    def by_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter[tuple[str, int]] = Counter()
+        for batch in batches:
+            for text, label in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist(), strict=True):
+                counts.update((stem, label) for stem in {stem for stem, _ in _beginnings(text)})
+        yield _columns([(stem, label, n) for (stem, label), n in counts.items()], "stem", "toxic", "n")
+
+    of = lambda label: F.sum(F.when(F.col("toxic") == label, F.col("n")).otherwise(0))
+    expected = (F.col("bad") + F.col("good")) * (toxic / (toxic + clean))
     evidence = 2 * (F.col("bad") * F.log(F.col("bad") / expected) + F.when(
         F.col("good") > 0, F.col("good") * F.log(F.col("good") / (F.col("bad") + F.col("good") - expected))).otherwise(0.0))
     weight = F.log((F.col("bad") + 0.5) / (F.col("good") + 0.5) * (clean / toxic))
-    found = each.filter((F.col("bad") >= 4) & (weight > 3)).filter(evidence >= least_evidence).select(
-        "stem", "bad", weight.alias("weight")).orderBy(F.desc("bad"), "stem").limit(20_000).collect()
+    stands_out = (F.col("bad") >= 4) & (weight > 3) & (evidence >= least_evidence)
+    texts = sample.mapInArrow(by_text, "stem string, toxic long, n long").groupBy("stem").agg(of(1).alias("bad"), of(0).alias("good"))
+    texts = {r["stem"]: (r["bad"], r["good"]) for r in texts.filter(stands_out).collect()}
+
+    def by_word_before(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = {(stem, label, hash_of(before)) for text, label in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist(), strict=True)
+                     for stem, before in _beginnings(text) if stem in texts}
+            yield _columns(list(found), "stem", "toxic", "before")
+
+    before = sample.mapInArrow(by_word_before, "stem string, toxic long, before long").distinct().withColumn("n", F.lit(1))
+    most = spark.createDataFrame([(stem, *n) for stem, n in texts.items()], "stem string, most_bad long, most_good long")
+    each = before.groupBy("stem").agg(of(1).alias("bad"), of(0).alias("good")).join(most, "stem").select(
+        "stem", F.least("bad", "most_bad").alias("bad"), F.least("good", "most_good").alias("good"))
+    found = each.filter(stands_out).select("stem", "bad", weight.alias("weight")).collect()
     counts = {r["stem"]: r["bad"] for r in found}
     weights = {r["stem"]: r["weight"] for r in found}
     # Of beginnings of one word, the longest that still covers nearly all its uses says the most.
@@ -208,7 +219,14 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon, threshold: float = 0.7, te
     return docs.withColumn("score", scored(text_of(text_col))).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def training_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The labelled documents to learn from: ``text, toxic``."""
-    known = labels.filter(~held_out()).select("doc_id", "toxic").dropDuplicates(["doc_id"])
-    return docs.select("doc_id", "text").join(known, "doc_id").select("text", "toxic")
+def training_rows(docs: DataFrame, labels: DataFrame, most_rows: int = 6_000) -> DataFrame:
+    """Labelled documents to learn from, about ``most_rows`` of either label: ``text, toxic``.
+
+    They are drawn by a hash of the document id before any text is read.
+    """
+    known = labels.filter(~held_out() & F.col("toxic").isin(0, 1)).select("doc_id", "toxic").dropDuplicates(["doc_id"])
+    rate = F.lit(0.0)
+    for r in known.groupBy("toxic").count().collect():
+        rate = F.when(F.col("toxic") == r["toxic"], most_rows / r["count"]).otherwise(rate)
+    drawn = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < rate * 1_000_000)
+    return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "toxic")
