@@ -11,12 +11,10 @@ grow until all come out.  All of it runs as DataFrame expressions.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from registrar.llm.common import text_of
+from registrar.llm.common import let, text_of
 from registrar.sources.tables import new_output_folder, write_and_reload
 
 #: Each digest goes to one cell in each of three rows of this many cells.
@@ -30,11 +28,6 @@ VERY_SHORT = 250
 CELLS = "array<struct<n:int,key:bigint,check:bigint>>"
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is computed once."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
-
-
 def paragraph_digests(text: Column) -> Column:
     """A 64-bit digest of each different paragraph of a text."""
     parts = F.split(text, F.when(F.length(text) < VERY_SHORT, r"\s+").when(F.length(text) < SHORT, r"[.!?\n]+").otherwise(r"\n+"))

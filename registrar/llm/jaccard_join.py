@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from registrar.llm.common import broadcast_if_small, text_of
 from registrar.llm.encoding import blocks
 from registrar.llm.hashing import buffer_of, hash_spans, mix
-from registrar.llm.similarity import band_hashes, bands_for, distinct_sets, signatures, similar_items
+from registrar.llm.similarity import band_hashes, bands_for, signatures, similar_items
 from registrar.sources.tables import new_output_folder, write_and_reload
 
 _SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
@@ -87,23 +88,16 @@ def join_similar(docs: DataFrame, similarity: float = 0.8, n: int = 5, recall: f
     signed = write_and_reload(texts.mapInArrow(sign, "doc_id long, key long, item long, bands array<long>"), new_output_folder(spark, "signatures"))
     bands = signed.select("item", F.explode("bands").alias("band"))
 
-    def sets_of(items: DataFrame) -> DataFrame:
-        # One document stands for all with the same words.
-        chosen = signed.join(broadcast_if_small(items), "item", "left_semi").groupBy("item").agg(F.min("key").alias("key"))
-        chosen = write_and_reload(chosen, new_output_folder(spark, "pairs"))
-        found = texts.select("key", "text").join(broadcast_if_small(chosen), "key").select("item", "text")
-
-        def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                start = 0
-                for block in blocks(batch["text"]):
-                    sets = distinct_sets(*word_ngrams(block, n))
-                    yield pa.RecordBatch.from_arrays([batch["item"].slice(start, len(block)), pa.array(sets, pa.binary())], ["item", "shingles"])
-                    start += len(block)
+    repeated = not signed.groupBy("key").count().filter("count > 1").isEmpty()
 
-        return found.mapInArrow(grams, "item long, shingles binary").dropDuplicates(["item"])
+    def texts_of(rows: DataFrame) -> DataFrame:
+        # One document stands for all with the same words.
+        chosen = signed.join(broadcast_if_small(rows.select("item").distinct()), "item", "left_semi").groupBy("item").agg(F.min("key").alias("key"))
+        placed = write_and_reload(rows.join(chosen, "item"), new_output_folder(spark, "chosen"))
+        found = texts.select("key", "text").join(broadcast_if_small(placed), "key").drop("key")
+        return found.dropDuplicates(rows.columns) if repeated else found
 
-    links, found = similar_items(bands, sets_of, similarity)
+    links, found = similar_items(bands, texts_of, partial(word_ngrams, n=n), similarity)
     degree = links.select(F.explode(F.array("a", "b")).alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("links"))
     same = signed.groupBy("item").agg(F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("least"))
     items = same.join(found, "item", "left").join(degree, "item", "left").select(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,10 +11,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from registrar.llm.common import WORDS, broadcast_if_small, text_of
+from registrar.llm.common import WORDS, broadcast_if_small, let, text_of
 from registrar.llm.encoding import blocks
 from registrar.llm.hashing import mix
-from registrar.llm.similarity import band_hashes, bands_for, distinct_sets, signatures, similar_items
+from registrar.llm.similarity import band_hashes, bands_for, signatures, similar_items
 from registrar.sources.tables import new_output_folder, write_and_reload
 
 #: Values in a band.  Unrelated lines share few shingles, so that four keep them apart.
@@ -84,17 +85,17 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, n: int = 6, re
     signed = lines_of(F.col(id_col).cast("long").alias("doc_id"), key.alias("key")).select("doc_id", "key", "line_no", "item", "line")
     signed = write_and_reload(signed.mapInArrow(sign, "doc_id long, key long, line_no int, item long, bands array<long>"), new_output_folder(spark, "lines"))
 
-    def sets_of(items: DataFrame) -> DataFrame:
-        found = lines_of().join(broadcast_if_small(items), "item").select("item", "line").dropDuplicates(["item"])
-
-        def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                sets = distinct_sets(*character_shingles(batch["line"], n))
-                yield pa.RecordBatch.from_arrays([batch["item"], pa.array(sets, pa.binary())], ["item", "shingles"])
-
-        return found.mapInArrow(shingles, "item long, shingles binary")
-
-    _, found = similar_items(signed.select("item", F.explode("bands").alias("band")), sets_of, similarity)
+    def texts_of(rows: DataFrame) -> DataFrame:
+        # One place stands for all with the same line.
+        some = signed.join(broadcast_if_small(rows.select("item").distinct()), "item", "left_semi")
+        chosen = some.groupBy("item").agg(F.min(F.struct("key", "line_no")).alias("at")).select("item", "at.key", "at.line_no")
+        placed = write_and_reload(rows.join(chosen, "item"), new_output_folder(spark, "chosen"))
+        found = lines_of(key.alias("key")).select("key", "line_no", F.col("line").alias("text")).join(broadcast_if_small(placed), ["key", "line_no"])
+        found = found.drop("key", "line_no")
+        return found.dropDuplicates(rows.columns) if repeated else found
+
+    repeated = not docs.select(key.alias("key")).groupBy("key").count().filter("count > 1").isEmpty()
+    _, found = similar_items(signed.select("item", F.explode("bands").alias("band")), texts_of, partial(character_shingles, n=n), similarity)
     found = write_and_reload(found, new_output_folder(spark, "line_groups"))
     rooted = signed.join(broadcast_if_small(found), "item", "left").select(
         F.coalesce("root", "item").alias("root"), F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key", "line_no").alias("at"))
@@ -103,9 +104,10 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, n: int = 6, re
     removed = extra.groupBy("key").agg(F.collect_set("line_no").alias("removed"))
 
     lines = F.split(F.col(text_col), "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_removed"))
+    places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_removed"))
+    kept = let(lines, lambda own: F.array_join(F.transform(places, lambda i: F.get(own, i)), "\n"))
     marked = docs.withColumn("_key", key).join(removed.select(F.col("key").alias("_key"), F.col("removed").alias("_removed")), "_key", "left")
     return marked.withColumns({
         "n_lines": F.when(F.col(text_col).isNull(), 0).otherwise(F.size(lines)), "n_removed": F.coalesce(F.size("_removed"), F.lit(0)),
-        text_col: F.when(F.col("_removed").isNull(), F.col(text_col)).otherwise(F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")),
+        text_col: F.when(F.col("_removed").isNull(), F.col(text_col)).otherwise(kept),
     }).drop("_key", "_removed")

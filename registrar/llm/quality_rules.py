@@ -13,7 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from registrar.llm.common import SPACES, WORDS, broadcast_if_small, text_of
+from registrar.llm.common import SPACES, WORDS, broadcast_if_small, let, text_of
 from registrar.sources.tables import new_output_folder, write_and_reload
 
 SYMBOLS = r"[#*$%&|<>]"
@@ -50,22 +50,17 @@ def repeated_words(text: Column) -> Column:
 
     def covered(hashes: Column) -> Column:
         ordered = F.array_sort(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-        return _let(ordered, lambda rows: _length(F.array_sort(F.transform(F.filter(
+        return let(ordered, lambda rows: _length(F.array_sort(F.transform(F.filter(
             rows, lambda row, k: (F.get(rows, k - 1)["h"] == row["h"]).eqNullSafe(True)
             | (F.get(rows, k + 1)["h"] == row["h"]).eqNullSafe(True)), lambda row: row["i"]))))
 
-    return _let(words, lambda w: _let(windows(w), lambda h: F.when(
+    return let(words, lambda w: let(windows(w), lambda h: F.when(
         F.size(F.array_distinct(h)) == F.size(h), F.lit(0)).otherwise(covered(h)))).cast("long")
 
 
-def _let(value: Column, body) -> Column:
-    """``body`` of a value that is computed once."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
-
-
 def _length(starts: Column) -> Column:
     """Words covered by windows at these sorted positions."""
-    return _let(starts, lambda s: F.aggregate(
+    return let(starts, lambda s: F.aggregate(
         F.transform(s, lambda a, k: F.least(F.lit(WINDOW), F.coalesce(F.get(s, k + 1) - a, F.lit(WINDOW)))),
         F.lit(0), lambda total, n: total + n))
 
@@ -77,7 +72,7 @@ def measured(docs: DataFrame, text_col: str = "text", keep: tuple[str, ...] = ("
     return rows.select(
         *keep, F.regexp_count("text", F.lit(WORDS)).cast("long").alias("n_words"),
         (F.length("text") - F.regexp_count("text", F.lit(SPACES))).cast("long").alias("word_chars"),
-        F.regexp_count("text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"), _let(lines, lambda x: F.struct(
+        F.regexp_count("text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"), let(lines, lambda x: F.struct(
             F.size(x).cast("long").alias("n"), (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("dup"))).alias("lines"),
         repeated_words(F.col("text")).alias("n_repeat_words"),
     ).select(*keep, "n_words", "word_chars", "n_symbols", F.col("lines.dup").alias("n_dup_lines"), "n_repeat_words", F.col("lines.n").alias("n_lines"))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from registrar.llm.common import broadcast_if_small
+from registrar.llm.encoding import blocks
 from registrar.llm.hashing import mix
 from registrar.sources.tables import new_output_folder, write_and_reload
 
@@ -89,13 +90,14 @@ def components(links: DataFrame) -> DataFrame:
         now.select(F.col("b").alias("item"), F.col("b").alias("root")).distinct())
 
 
-def similar_items(bands: DataFrame, sets_of: Callable[[DataFrame], DataFrame], similarity: float) -> tuple[DataFrame, DataFrame]:
+def similar_items(bands: DataFrame, texts_of: Callable[[DataFrame], DataFrame],
+                  shingles: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], similarity: float) -> tuple[DataFrame, DataFrame]:
     """Links between items at least this similar, and the components they form.
 
     ``bands`` has ``item, band``, one row per band of each item; repeats do no
-    harm.  Items are hashes, so that the least one is no particular item.  ``sets_of``
-    gives ``item, shingles`` for the items of a table, with sorted different
-    64-bit shingles as bytes.
+    harm.  Items are hashes, so that the least one is no particular item.  ``texts_of``
+    adds the ``text`` of each ``item`` to the rows of a table, and ``shingles``
+    gives the hashed shingles of texts, one after the other, and their number.
 
     A group of n near copies has about n * n links, too many to list.  First
     each item is compared with the one that leads most of its bands, which
@@ -109,48 +111,49 @@ def similar_items(bands: DataFrame, sets_of: Callable[[DataFrame], DataFrame], s
     shared = write_and_reload(bands.join(broadcast_if_small(leaders), "band").distinct(), new_output_folder(spark, "bands"))
     first = shared.filter("item <> leader").groupBy("item", "leader").agg(F.count(F.lit(1)).alias("n")).groupBy("item").agg(
         F.max_by("leader", F.struct("n", "leader")).alias("b")).withColumnRenamed("item", "a")
-    links = compared(first, sets_of, similarity)
+    links = compared(first, texts_of, shingles, similarity)
     found = components(links)
 
-    rooted = shared.join(found, "item", "left").select("band", "item", F.coalesce("root", "item").alias("root"))
+    rooted = shared.join(broadcast_if_small(found), "item", "left").select("band", "item", F.coalesce("root", "item").alias("root"))
     mixed = rooted.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high").select("band")
     rooted = write_and_reload(rooted.join(broadcast_if_small(mixed), "band", "left_semi"), new_output_folder(spark, "bands"))
     other = rooted.select("band", F.col("item").alias("b"), F.col("root").alias("other"))
     rest = rooted.withColumnRenamed("item", "a").join(other, "band").filter("a < b and root <> other").select("a", "b").distinct()
-    more = compared(rest, sets_of, similarity)
+    more = compared(rest, texts_of, shingles, similarity)
     if more.isEmpty():
         return links, found
     links = links.unionByName(more)
     return links, components(links)
 
 
-def compared(pairs: DataFrame, sets_of: Callable[[DataFrame], DataFrame], similarity: float) -> DataFrame:
-    """Those of ``a, b`` whose sets of shingles have at least this Jaccard similarity."""
+def compared(pairs: DataFrame, texts_of: Callable[[DataFrame], DataFrame],
+             shingles: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], similarity: float) -> DataFrame:
+    """Those of ``a, b`` whose sets of shingles have at least this Jaccard similarity.
+
+    The text of ``a`` goes straight to that of ``b``: texts are smaller than their sets.
+    """
     spark = pairs.sparkSession
     pairs = write_and_reload(pairs.select("a", "b"), new_output_folder(spark, "pairs"))
-    needed = pairs.select(F.col("a").alias("item")).unionByName(pairs.select(F.col("b").alias("item"))).distinct()
-    sets = write_and_reload(sets_of(write_and_reload(needed, new_output_folder(spark, "pairs"))), new_output_folder(spark, "shingles"))
+
+    def sets_of(texts: pa.Array) -> Iterator[np.ndarray]:
+        for block in blocks(texts):
+            hashes, counts = shingles(block)
+            ends = np.cumsum(counts)
+            yield from (np.unique(hashes[a:b]) for a, b in zip((ends - counts).tolist(), ends.tolist(), strict=True))
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for x, y in zip(batch["x"], batch["y"], strict=True):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                if min(len(x), len(y)) < similarity * max(len(x), len(y)):
-                    keep.append(False)
-                    continue
-                both = np.sort(np.concatenate([x, y]), kind="stable")
-                common = int(np.count_nonzero(both[1:] == both[:-1]))
-                keep.append(common >= similarity * (len(x) + len(y) - common) - 1e-9)
+            keep: list[bool] = []
+            for block in blocks(batch["x"]):
+                rows = batch.slice(len(keep), len(block))
+                _, some, which = np.unique(rows["b"].to_numpy(), return_index=True, return_inverse=True)
+                others = list(sets_of(rows["y"].take(pa.array(some))))
+                for x, y in zip(sets_of(block), (others[i] for i in which), strict=True):
+                    both = np.sort(np.concatenate([x, y]), kind="stable")
+                    common = int(np.count_nonzero(both[1:] == both[:-1]))
+                    keep.append(common >= similarity * (len(x) + len(y) - common) - 1e-9)
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    x = sets.select(F.col("item").alias("a"), F.col("shingles").alias("x"))
-    y = sets.select(F.col("item").alias("b"), F.col("shingles").alias("y"))
-    checked = pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(check, "a long, b long")
-    return write_and_reload(checked, new_output_folder(spark, "links"))
-
-
-def distinct_sets(shingles: np.ndarray, counts: np.ndarray) -> list[bytes]:
-    """Each set sorted, without repeats, as bytes."""
-    ends = np.cumsum(counts)
-    return [np.unique(shingles[a:b]).tobytes() for a, b in zip((ends - counts).tolist(), ends.tolist(), strict=True)]
+    x = texts_of(pairs.withColumnRenamed("a", "item")).select(F.col("item").alias("a"), "b", F.col("text").alias("x"))
+    y = texts_of(pairs.select(F.col("b").alias("item")).distinct()).select(F.col("item").alias("b"), F.col("text").alias("y"))
+    return write_and_reload(x.join(y, "b").select("a", "b", "x", "y").mapInArrow(check, "a long, b long"), new_output_folder(spark, "links"))
