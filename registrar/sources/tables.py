@@ -37,29 +37,6 @@ def scan_table(
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields])
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer partitions than the cluster has cores.
-
-    A table stored as one small file (one row group) is read by one task, so
-    CPU-heavy per-row work after it, such as parsing raw CSV lines, would run
-    single-threaded.  The spread copy is checkpointed to the shared checkpoint
-    folder so that the optimizer cannot push that work back below the
-    exchange into the single scan task.  Large inputs already arrive in many
-    splits and pass through untouched, so this adds no shuffle or copy at scale.
-    """
-    spark = df.sparkSession
-    try:
-        cores = spark.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a local SparkContext (Spark Connect) keep the scan as it is.
-        return df
-    if splits >= cores:
-        return df
-    workspace(spark)
-    return df.repartition(cores).checkpoint(eager=True)
-
-
 @dataclass(frozen=True)
 class AcademicTables:
     """The five stored tables plus the landing tables, as lazy DataFrames."""
@@ -95,9 +72,8 @@ class AcademicTables:
         return AcademicTables(folder=self.folder, spark=self.spark, **fields)
 
     def uploads(self, fmt: str = "parquet") -> DataFrame:
-        """The landing table of uploaded lines, spread over the cores for parsing."""
-        raw = scan_table(self._session(), self._folder(), "upload_lines", S.UPLOAD_LINES, fmt)
-        return spread_small_scan(raw)
+        """The landing table of uploaded lines."""
+        return scan_table(self._session(), self._folder(), "upload_lines", S.UPLOAD_LINES, fmt)
 
     def deletions(self, fmt: str = "parquet") -> DataFrame:
         return scan_table(self._session(), self._folder(), "deletions", S.DELETIONS, fmt)
