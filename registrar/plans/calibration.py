@@ -49,7 +49,7 @@ def _rows(grades: DataFrame) -> DataFrame:
     )
 
 
-def fit_grade_effects(grades: DataFrame, tol: float = 1e-6, max_iter: int = 500) -> GradeEffects:
+def fit_grade_effects(grades: DataFrame, tol: float = 1e-9, max_iter: int = 500) -> GradeEffects:
     spark = grades.sparkSession
     workspace(spark)  # checkpoints need the shared folder
     rows = _rows(grades)
@@ -104,8 +104,10 @@ def fit_grade_effects(grades: DataFrame, tol: float = 1e-6, max_iter: int = 500)
         F.sqrt(F.sum(F.col("r") * F.col("r"))).alias("rnorm"),
     ).first()
     rz, rnorm = sums["rz"] or 0.0, sums["rnorm"] or 0.0
-    iterations = 0
-    while iterations < max_iter and rnorm >= tol:
+    iterations, limit = 0, tol * rnorm
+    while rnorm > limit:
+        if iterations == max_iter:
+            raise ArithmeticError(f"no solution within {max_iter} steps")
         iterations += 1
         sp = matvec(state.select("idsubject", "p"))
         with_sp = state.join(sp, "idsubject", "left").withColumn(

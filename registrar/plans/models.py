@@ -25,14 +25,15 @@ def student_clusters(db: AcademicTables, k: int = 6, seed: int = 7) -> DataFrame
 
     Areas come from the subject catalogue (a fixed-size table).  A student's
     missing area takes the student's overall mean, so the profile describes
-    relative strengths.  Output: idstudent, cluster, graded, mean_grade,
+    relative strengths.  Grades outside 0 to 10 are typing errors and don't
+    count, or a few such students would take whole clusters.  Output: idstudent, cluster, graded, mean_grade,
     strongest_area, weakest_area.
     """
     areas = [
         r[0] for r in db.subjects.select(subject_area(F.col("idsubject")).alias("a"))
         .filter(F.col("a") != "").distinct().orderBy("a").collect()
     ]
-    graded = db.grades.filter(F.col("grade").isNotNull()).withColumn(
+    graded = db.grades.filter(F.col("grade").between(0, 10)).withColumn(
         "area", subject_area(F.col("idsubject"))
     )
     per_area = graded.groupBy("idstudent").pivot("area", areas).agg(F.avg("grade"))

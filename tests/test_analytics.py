@@ -5,8 +5,10 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pytest
 
 from registrar import jobs
+from registrar.plans.calibration import fit_grade_effects
 from registrar.plans.models import holdout_grade_error, warning_examples
 from registrar.sources.tables import AcademicTables
 from tests import upload_reference as ref
@@ -118,6 +120,16 @@ def test_grade_prediction_beats_the_mean(spark, sf_dir):
 
 def test_clusters_cover_graded_students(spark, small_dir):
     rows = jobs.student_clusters(spark, small_dir, 4).collect()
-    graded = {r["idstudent"] for r in ref.read_table(small_dir, "grades") if r["grade"] is not None}
+    graded = {r["idstudent"] for r in ref.read_table(small_dir, "grades") if r["grade"] is not None and 0 <= r["grade"] <= 10}
     assert {r.idstudent for r in rows} == graded
     assert {r.cluster for r in rows} <= set(range(4))
+
+
+def test_clusters_are_not_made_of_outliers(spark, sf_dir):
+    sizes = jobs.student_clusters(spark, sf_dir).groupBy("cluster").count().collect()
+    assert len(sizes) == 6 and min(r["count"] for r in sizes) >= 20
+
+
+def test_unfinished_calibration_is_an_error(spark, small_dir):
+    with pytest.raises(ArithmeticError):
+        fit_grade_effects(AcademicTables.load(spark, small_dir).grades, max_iter=1)
