@@ -194,6 +194,10 @@ def search_subjects(spark: SparkSession, folder: str, text: str = "thống kê")
     return B.search_table(_db(spark, folder), "subjects", text)
 
 
+def search_departments(spark: SparkSession, folder: str, text: str = "Kinh") -> DataFrame:
+    return B.search_table(_db(spark, folder), "departments", text)
+
+
 def search_classes(spark: SparkSession, folder: str, text: str = "KTH21") -> DataFrame:
     return B.search_table(_db(spark, folder), "classes", text)
 
