@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,11 @@ from registrar.llm.encoding import blocks
 from registrar.llm.hashing import mix
 from registrar.sources.tables import new_output_folder, write_and_reload
 
+#: Items and bytes of text in a part of a band, about; two parts are compared at a time.
+PART_ITEMS = 256
+PART_BYTES = 1 << 21
+#: Shingles in one step of counting what sets share.
+COLUMNS = 1 << 14
 
 def bands_for(similarity: float, rows: int, recall: float) -> int:
     """Bands of ``rows`` values with which pairs this similar share one with probability ``recall``."""
@@ -102,8 +108,10 @@ def similar_items(bands: DataFrame, texts_of: Callable[[DataFrame], DataFrame],
     A group of n near copies has about n * n links, too many to list.  First
     each item is compared with the one that leads most of its bands, which
     joins large groups with one comparison per item.  Then items that share a
-    band but no component yet are compared with each other.  So every two
-    items with a band in common end up in one component, or were compared.
+    band but no component yet are compared with each other, in tiles of
+    bounded size.  So every two items with a band in common end up in one
+    component, or were compared.  Of the links between two components one is
+    kept, which is every link where both are single items.
     """
     spark = bands.sparkSession
     leaders = bands.groupBy("band").agg(F.min("item").alias("leader"), F.max("item").alias("last"))
@@ -115,15 +123,93 @@ def similar_items(bands: DataFrame, texts_of: Callable[[DataFrame], DataFrame],
     found = components(links)
 
     rooted = shared.join(broadcast_if_small(found), "item", "left").select("band", "item", F.coalesce("root", "item").alias("root"))
-    mixed = rooted.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high").select("band")
-    rooted = write_and_reload(rooted.join(broadcast_if_small(mixed), "band", "left_semi"), new_output_folder(spark, "bands"))
-    other = rooted.select("band", F.col("item").alias("b"), F.col("root").alias("other"))
-    rest = rooted.withColumnRenamed("item", "a").join(other, "band").filter("a < b and root <> other").select("a", "b").distinct()
-    more = compared(rest, texts_of, shingles, similarity)
+    mixed = rooted.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("n"),
+                                       F.bit_xor(F.xxhash64("item")).alias("members")).filter("low <> high")
+    once = mixed.groupBy("n", "members").agg(F.min("band").alias("band")).select("band")  # of bands with the same items
+    rooted = write_and_reload(rooted.join(broadcast_if_small(once), "band", "left_semi"), new_output_folder(spark, "bands"))
+    more = compared_in_tiles(rooted, texts_of, shingles, similarity)
     if more.isEmpty():
         return links, found
-    links = links.unionByName(more)
-    return links, components(links)
+    joined = components(more.select(F.col("x").alias("a"), F.col("y").alias("b")))
+    items = found.unionByName(joined.select("item", F.col("item").alias("root"))).distinct()
+    joined = joined.select(F.col("item").alias("root"), F.col("root").alias("least"))
+    found = items.join(broadcast_if_small(joined), "root", "left").select("item", F.coalesce("least", "root").alias("root"))
+    return links.unionByName(more.select("a", "b")), write_and_reload(found, new_output_folder(spark, "components"))
+
+
+def distinct_shingles(texts: pa.Array, shingles: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]) -> Iterator[np.ndarray]:
+    """The sorted set of shingles of each text."""
+    for block in blocks(texts):
+        hashes, counts = shingles(block)
+        ends = np.cumsum(counts)
+        yield from (np.unique(hashes[a:b]) for a, b in zip((ends - counts).tolist(), ends.tolist(), strict=True))
+
+
+def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """How many members every two sets have in common, as a square matrix."""
+    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    members = np.concatenate(sets)
+    order = np.argsort(members, kind="stable")
+    owner, members = owner[order], members[order]
+    new = np.concatenate([[True], members[1:] != members[:-1]])
+    often = ~(new & np.append(new[1:], True))  # members of one set alone are in no pair
+    owner, column = owner[often], np.cumsum(new[often]) - 1
+    counts = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        a, b = np.searchsorted(column, [start, start + COLUMNS])
+        has = np.zeros((len(sets), int(column[b - 1]) - start + 1), np.float32)
+        has[owner[a:b], column[a:b] - start] = 1
+        counts += has @ has.T
+    return counts
+
+
+def compared_in_tiles(rooted: DataFrame, texts_of: Callable[[DataFrame], DataFrame],
+                      shingles: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], similarity: float) -> DataFrame:
+    """One link ``a, b`` for every two roots ``x, y`` with similar items in a band, from ``band, item, root``.
+
+    The items of a band are dealt to parts of bounded number and size, and
+    every two parts meet in a tile.  A tile is one task's work at a time; a
+    crowded band has many, which spread over the cluster.
+    """
+    spark = rooted.sparkSession
+    texts = texts_of(rooted.select("item").distinct()).select("item", "text", F.octet_length("text").alias("size"))
+    texts = write_and_reload(texts, new_output_folder(spark, "texts"))
+    parts = rooted.join(texts.select("item", "size"), "item").groupBy("band").agg(
+        F.ceil(F.greatest(F.count(F.lit(1)) / PART_ITEMS, F.sum("size") / PART_BYTES)).alias("parts"))
+    parts = write_and_reload(parts, new_output_folder(spark, "parts"))
+    own = F.pmod("item", "parts")
+    tiles = F.transform(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1),
+                        lambda other: F.xxhash64("band", F.least(own, other), F.greatest(own, other)))
+    placed = rooted.join(broadcast_if_small(parts), "band").select("item", "root", F.explode(tiles).alias("tile"))
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in runs_of(batches, "tile"):
+            sets = list(distinct_shingles(rows["text"], shingles))
+            sizes, root, item = np.array([len(x) for x in sets]), rows["root"].to_numpy(), rows["item"].to_numpy()
+            common = shared_counts(sets)
+            like = common >= similarity * (sizes[:, None] + sizes - common) - 1e-9
+            a, b = np.nonzero(like & (root[:, None] != root) & (item[:, None] < item))
+            if len(a):
+                x, y = np.minimum(root[a], root[b]), np.maximum(root[a], root[b])
+                _, one = np.unique(np.stack([x, y]), axis=1, return_index=True)
+                yield pa.RecordBatch.from_arrays([pa.array(v[one]) for v in (item[a], item[b], x, y)], ["a", "b", "x", "y"])
+
+    dealt = placed.join(texts.select("item", "text"), "item").repartition("tile").sortWithinPartitions("tile")
+    links = dealt.mapInArrow(check, "a long, b long, x long, y long").groupBy("x", "y").agg(F.min(F.struct("a", "b")).alias("link"))
+    return write_and_reload(links.select("link.*", "x", "y"), new_output_folder(spark, "links"))
+
+
+def runs_of(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """Rows with the same value of ``column``, from batches in its order."""
+    rest = None
+    for batch in batches:
+        rows = pa.concat_batches([rest, batch]) if rest is not None else batch
+        values = rows[column].to_numpy()
+        cuts = [0, *(np.flatnonzero(values[1:] != values[:-1]) + 1).tolist()]
+        yield from (rows.slice(a, b - a) for a, b in pairwise(cuts))
+        rest = rows.slice(cuts[-1])
+    if rest is not None and len(rest):
+        yield rest
 
 
 def compared(pairs: DataFrame, texts_of: Callable[[DataFrame], DataFrame],
@@ -135,20 +221,14 @@ def compared(pairs: DataFrame, texts_of: Callable[[DataFrame], DataFrame],
     spark = pairs.sparkSession
     pairs = write_and_reload(pairs.select("a", "b"), new_output_folder(spark, "pairs"))
 
-    def sets_of(texts: pa.Array) -> Iterator[np.ndarray]:
-        for block in blocks(texts):
-            hashes, counts = shingles(block)
-            ends = np.cumsum(counts)
-            yield from (np.unique(hashes[a:b]) for a, b in zip((ends - counts).tolist(), ends.tolist(), strict=True))
-
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep: list[bool] = []
             for block in blocks(batch["x"]):
                 rows = batch.slice(len(keep), len(block))
                 _, some, which = np.unique(rows["b"].to_numpy(), return_index=True, return_inverse=True)
-                others = list(sets_of(rows["y"].take(pa.array(some))))
-                for x, y in zip(sets_of(block), (others[i] for i in which), strict=True):
+                others = list(distinct_shingles(rows["y"].take(pa.array(some)), shingles))
+                for x, y in zip(distinct_shingles(block, shingles), (others[i] for i in which), strict=True):
                     both = np.sort(np.concatenate([x, y]), kind="stable")
                     common = int(np.count_nonzero(both[1:] == both[:-1]))
                     keep.append(common >= similarity * (len(x) + len(y) - common) - 1e-9)

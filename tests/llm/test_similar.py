@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter, defaultdict
+from functools import partial
 from itertools import combinations
 
+import numpy as np
 import pytest
 
+from registrar.llm import similarity
 from registrar.llm.jaccard_join import join_similar, keep_one_of_each
-from registrar.llm.line_dedup import drop_repeated_lines
+from registrar.llm.line_dedup import character_shingles, drop_repeated_lines
 from registrar.llm.similarity import components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -109,3 +113,29 @@ def test_lines_match_all_pairs(docs, rows):
     few = docs.filter("doc_id is not null and coalesce(length(text), 0) < 3000")
     got = drop_repeated_lines(few, recall=0.99999).collect()
     assert {r.doc_id: {x for x in (r.text or "").split("\n") if WORD.search(x)} for r in got} == {r.doc_id: kept[r.doc_id] for r in got}
+
+
+def test_members_that_sets_share(monkeypatch):
+    monkeypatch.setattr(similarity, "COLUMNS", 2)
+    sets = [{1, 2, 3}, {2, 3, 4}, {9}, {1, 2, 3, 4, 9}, {7}]
+    got = similarity.shared_counts([np.array(sorted(x), np.uint64) for x in sets])
+    assert all(got[i, j] == len(sets[i] & sets[j]) for i, j in combinations(range(len(sets)), 2))
+
+
+def test_tiles_of_a_crowded_band_find_all_links(spark, monkeypatch):
+    # Made-up lines around one, each with other changes, so that only some are similar.
+    draw = random.Random(3)
+    base = [f"w{i}" for i in range(40)]
+    texts = [" ".join(draw.choice("abcdef") * 3 if draw.random() < 0.06 else w for w in base) for _ in range(120)]
+    monkeypatch.setattr(similarity, "PART_ITEMS", 16)
+    rows = spark.createDataFrame([(1, i, i) for i in range(120)], "band long, item long, root long")
+    stored = spark.createDataFrame(list(enumerate(texts)), "item long, text string")
+    got = similarity.compared_in_tiles(rows, lambda some: some.join(stored, "item"), partial(character_shingles, n=6), 0.8)
+    sets = [grams(t, 6) for t in texts]
+    expected = {(a, b) for a, b in combinations(range(120), 2) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    assert 0 < len(expected) < 120 * 119 / 2
+    assert sorted((r.a, r.b) for r in got.collect()) == sorted(expected)
+    halves = similarity.compared_in_tiles(rows.withColumn("root", rows["item"] % 2), lambda some: some.join(stored, "item"),
+                                          partial(character_shingles, n=6), 0.8).collect()
+    assert [(r.x, r.y) for r in halves] == [(0, 1)]
+    assert (halves[0].a, halves[0].b) in expected
