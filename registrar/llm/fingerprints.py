@@ -1,12 +1,12 @@
 """Document fingerprints that tell how much two versions of a text differ.
 
-A fingerprint is an invertible Bloom lookup table of a text's paragraphs.  Each
-paragraph's digest is added to three cells, which hold a count and the XOR of
-digests and of their checksums.  Subtracting the tables of two texts cancels
-what they share.  A cell with one digest left gives it away; taking it out of
-its other cells frees more, until all differing paragraphs are known.  If that
-gets stuck, the difference is split into parts with tables of their own, which
-grow until all come out.  All of it runs as DataFrame expressions.
+A fingerprint is an invertible Bloom lookup table of a text's stretches of a
+few words.  Each stretch's digest is added to three cells, which hold a count
+and the XOR of digests and of their checksums.  Subtracting the tables of two
+texts cancels what they share.  A cell with one digest left gives it away;
+taking it out of its other cells frees more, until all differing stretches are
+known.  Where texts differ in more than the tables hold, their digests are
+compared themselves.  All of it runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -19,44 +19,56 @@ from registrar.sources.tables import new_output_folder, write_and_reload
 
 #: Each digest goes to one cell in each of three rows of this many cells.
 WIDTH = 8
-#: Paragraphs of both texts that a part of a larger difference holds on average.
-PART = 10
-#: Texts shorter than this, in characters, have few lines: they are also cut at the ends of sentences.
-SHORT = 2000
-#: Still shorter ones are cut into words.
-VERY_SHORT = 250
+#: Where words end: at white space, and after each character of scripts that put none between words.
+WORD_ENDS = r"[\x20\x09-\x0D]+|(?<=[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u2E80-\uA4CF\uF900-\uFAFF\uFF00-\uFFEF])"
 CELLS = "array<struct<n:int,key:bigint,check:bigint>>"
 
 
-def paragraph_digests(text: Column) -> Column:
-    """A 64-bit digest of each different paragraph of a text."""
-    parts = F.split(text, F.when(F.length(text) < VERY_SHORT, r"\s+").when(F.length(text) < SHORT, r"[.!?\n]+").otherwise(r"\n+"))
-    return F.array_distinct(F.transform(F.filter(parts, lambda p: F.trim(p) != ""), lambda p: F.xxhash64(F.trim(p))))
+def stretch_digests(text: Column) -> Column:
+    """A 64-bit digest of each different stretch of a text.
+
+    A stretch ends after a word whose hash is the least among its neighbours,
+    two on either side, which is every fifth on average.  So an edit changes
+    only the stretches around it, however long the text or its lines are.  The
+    first, second, fourth and eighth word end one too: texts of a few words
+    then have several.
+    """
+    def marked(words: Column) -> Column:
+        def ends(hashes: Column, i: Column) -> Column:
+            around = F.least(*[F.get(hashes, i + j) for j in (-2, -1, 1, 2)])
+            return i.isin(0, 1, 3, 7) | (F.get(hashes, i) <= around)
+
+        return let(F.transform(words, lambda w: F.xxhash64(w)), lambda hashes: F.transform(
+            words, lambda w, i: F.when(ends(hashes, i), F.concat(w, F.lit("\n"))).otherwise(w)))
+
+    words = F.filter(F.split(text, WORD_ENDS), lambda w: w != "")
+    stretches = F.transform(F.split(F.array_join(let(words, marked), " "), "\n"), lambda p: F.trim(p))
+    return F.array_distinct(F.transform(F.filter(stretches, lambda p: p != ""), lambda p: F.xxhash64(p)))
 
 
 def _check(key: Column) -> Column:
     return F.xxhash64(key, F.lit(1))
 
 
-def _cell(key: Column, row: Column | int, width: int, seed: int) -> Column:
-    """The cell, of all rows, that holds a digest in a row."""
-    return (F.pmod(F.xxhash64(key, F.lit(seed), F.lit(row) if isinstance(row, int) else row), F.lit(width)) + F.lit(width) * row).cast("int")
+def _cell(key: Column, row: int) -> Column:
+    """The cell that holds a digest in a row."""
+    return F.pmod(F.xxhash64(key, F.lit(2), F.lit(row)), F.lit(WIDTH)).cast("int")
 
 
-def table_of(digests: Column, width: int = WIDTH, seed: int = 2) -> Column:
+def table_of(digests: Column) -> Column:
     """The lookup table of an array of digests."""
-    placed = F.transform(digests, lambda d: F.struct(d.alias("key"), _check(d).alias("check"), F.array(*[_cell(d, r, width, seed) for r in range(3)]).alias("at")))
+    placed = F.transform(digests, lambda d: F.struct(d.alias("key"), _check(d).alias("check"), *[_cell(d, r).alias(f"at{r}") for r in range(3)]))
     empty = F.struct(F.lit(0).alias("n"), F.lit(0).cast("bigint").alias("key"), F.lit(0).cast("bigint").alias("check"))
 
-    def fill(placed: Column) -> Column:
-        return F.transform(F.sequence(F.lit(0), F.lit(3 * width - 1)), lambda i: F.aggregate(
-            F.filter(placed, lambda p: F.get(p["at"], (i / width).cast("int")) == i), empty,
+    def fill(placed: Column, row: int) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.lit(WIDTH - 1)), lambda i: F.aggregate(
+            F.filter(placed, lambda p: p[f"at{row}"] == i), empty,
             lambda cell, p: F.struct((cell["n"] + 1).alias("n"), cell["key"].bitwiseXOR(p["key"]).alias("key"), cell["check"].bitwiseXOR(p["check"]).alias("check"))))
 
-    return let(placed, fill).cast(CELLS)
+    return let(placed, lambda p: F.concat(*[fill(p, r) for r in range(3)])).cast(CELLS)
 
 
-def difference(a: Column, b: Column, width: int = WIDTH, seed: int = 2, rounds: int = 8) -> Column:
+def difference(a: Column, b: Column, rounds: int = 8) -> Column:
     """How many digests two tables don't share, or null if peeling gets stuck."""
     cells = F.zip_with(a, b, lambda x, y: F.struct(
         (x["n"] - y["n"]).alias("n"), x["key"].bitwiseXOR(y["key"]).alias("key"), x["check"].bitwiseXOR(y["check"]).alias("check"))).cast(CELLS)
@@ -64,11 +76,11 @@ def difference(a: Column, b: Column, width: int = WIDTH, seed: int = 2, rounds:
     def peel(state: Column, _: Column) -> Column:
         single = F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (c["check"] == _check(c["key"])))
         found = F.array_distinct(F.transform(single, lambda c: F.struct(
-            c["key"].alias("key"), c["n"].alias("n"), c["check"].alias("check"), F.array(*[_cell(c["key"], r, width, seed) for r in range(3)]).alias("at"))))
+            c["key"].alias("key"), c["n"].alias("n"), c["check"].alias("check"), F.array(*[_cell(c["key"], r) + WIDTH * r for r in range(3)]).alias("at"))))
 
         def without(found: Column) -> Column:
             left = F.transform(state["cells"], lambda cell, i: F.aggregate(
-                F.filter(found, lambda p: F.get(p["at"], (i / width).cast("int")) == i), cell,
+                F.filter(found, lambda p: F.get(p["at"], (i / WIDTH).cast("int")) == i), cell,
                 lambda c, p: F.struct((c["n"] - p["n"]).alias("n"), c["key"].bitwiseXOR(p["key"]).alias("key"), c["check"].bitwiseXOR(p["check"]).alias("check"))))
             return F.struct(left.cast(CELLS).alias("cells"), (state["n"] + F.size(found)).alias("n"))
 
@@ -84,30 +96,6 @@ def as_string(table: Column) -> Column:
     return F.array_join(F.transform(table, lambda c: F.concat_ws(":", F.hex(c["n"]), F.hex(c["key"]), F.hex(c["check"]))), " ")
 
 
-def differences(pairs: DataFrame) -> DataFrame:
-    """How many digests each pair's arrays ``a`` and ``b`` don't share: ``pair, n``.
-
-    Digests are dealt to parts of about ten by hash.  Parts whose peeling gets
-    stuck are tried again with twice the cells and other hashes.
-    """
-    spark = pairs.sparkSession
-    parts = F.greatest(F.lit(1), F.ceil((F.size("a") + F.size("b")) / PART))
-    told = lambda side, own: F.transform(side, lambda d: F.struct(d.alias("digest"), F.lit(own).alias("own")))
-    each = pairs.select("pair", parts.alias("parts"), F.inline(F.concat(told("a", True), told("b", False))))
-    of = lambda own: F.collect_list(F.when(F.col("own") == own, F.col("digest")))
-    open_parts = each.groupBy("pair", F.pmod(F.xxhash64("digest", F.lit(0)), "parts").alias("part")).agg(of(True).alias("a"), of(False).alias("b"))
-    done, width, seed = None, WIDTH, 3
-    while True:
-        tried = open_parts.withColumn("n", difference(table_of(F.col("a"), width, seed), table_of(F.col("b"), width, seed), width, seed, 12))
-        tried = write_and_reload(tried, new_output_folder(spark, "differences"))
-        solved = tried.filter("n is not null").select("pair", "n")
-        done = solved if done is None else done.unionByName(solved)
-        open_parts = tried.filter("n is null").drop("n")
-        if open_parts.isEmpty():
-            return done.groupBy("pair").agg(F.sum("n").alias("n"))
-        width, seed = width * 2, seed + 1
-
-
 def next_in_order(rows: DataFrame) -> DataFrame:
     """The next row of each in descending order of ``doc_id``: ``key, next_key``; after the last comes the first.
 
@@ -127,8 +115,7 @@ def next_in_order(rows: DataFrame) -> DataFrame:
 
 def likeness(a: Column, b: Column, different: Column) -> Column:
     """Jaccard similarity of two sets from their sizes and the size of their difference; 1 if both are empty."""
-    either = (a + b + different) / 2
-    return F.when(either == 0, 1.0).otherwise((a + b - different) / 2 / either)
+    return let(different, lambda n: F.when(a + b + n == 0, 1.0).otherwise((a + b - n) / (a + b + n)))
 
 
 def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -149,26 +136,21 @@ def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     following = next_in_order(sizes.select("doc_id", "key").distinct()).join(sizes.select("key", cut.alias("cut")).distinct(), "key")
     given = texts.select("key", "text").join(following.select(F.col("key").alias("taker"), F.col("next_key").alias("key"), "cut"), "key")
     given = given.dropDuplicates(["taker"]) if _repeats(sizes) else given
-    given = given.select(F.col("taker").alias("key"), "cut", F.expr("left(text, cut)").alias("beginning"), paragraph_digests(F.col("text")).alias("c"))
+    given = given.select(F.col("taker").alias("key"), "cut", F.expr("left(text, cut)").alias("beginning"), stretch_digests(F.col("text")).alias("c"))
     joined = texts.select("key", "text").join(given, "key")
     edited = F.concat(F.expr("left(text, length(text) - cut)"), F.col("beginning"))
-    rows = joined.select("key", "c", F.length("text").cast("long").alias("n_chars"), paragraph_digests(F.col("text")).alias("a"), edited.alias("edited"))
-    rows = rows.select("key", "n_chars", "a", "c", paragraph_digests(F.col("edited")).alias("b"), F.sha2("edited", 256).alias("edited_sha256"))
-    rows = write_and_reload(rows, new_output_folder(spark, "digests"))
+    rows = joined.select("key", "c", F.length("text").cast("long").alias("n_chars"), stretch_digests(F.col("text")).alias("a"), edited.alias("edited"))
+    rows = rows.select("key", "n_chars", "a", "c", stretch_digests(F.col("edited")).alias("b"), F.sha2("edited", 256).alias("edited_sha256"))
     tables = rows.select("*", table_of(F.col("a")).alias("ta"), table_of(F.col("b")).alias("tb"), table_of(F.col("c")).alias("tc"))
-    first = tables.select(
-        "key", "n_chars", "edited_sha256", "a", "b", "c", as_string(F.col("ta")).alias("fingerprint"), as_string(F.col("tb")).alias("edited_fingerprint"),
-        difference(F.col("ta"), F.col("tb")).alias("edited_n"), difference(F.col("ta"), F.col("tc")).alias("next_n"))
-    first = write_and_reload(first, new_output_folder(spark, "fingerprints"))
-    stuck = [first.filter(F.col(n).isNull()).select(F.struct("key", F.lit(n).alias("which")).alias("pair"), "a", F.col(b).alias("b"))
-             for n, b in (("edited_n", "b"), ("next_n", "c"))]
-    solved = differences(stuck[0].unionByName(stuck[1]).distinct()).groupBy(F.col("pair.key").alias("key")).agg(*[
-        F.max(F.when(F.col("pair.which") == n, F.col("n"))).alias(f"more_{n}") for n in ("edited_n", "next_n")])
-    size = lambda name: F.size(name)
-    result = first.join(solved, "key", "left").select(
-        "key", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
-        likeness(size("a"), size("b"), F.coalesce("edited_n", "more_edited_n")).alias("near_edited"),
-        likeness(size("a"), size("c"), F.coalesce("next_n", "more_next_n")).alias("near_next"))
+
+    def like(other: str) -> Column:
+        a, b = F.col("a"), F.col(other)
+        different = F.coalesce(difference(F.col("ta"), F.col(f"t{other}")), F.size(F.array_except(a, b)) + F.size(F.array_except(b, a)))
+        return likeness(F.size(a), F.size(b), different)
+
+    result = write_and_reload(tables.select(
+        "key", "n_chars", "edited_sha256", as_string(F.col("ta")).alias("fingerprint"), as_string(F.col("tb")).alias("edited_fingerprint"),
+        like("b").alias("near_edited"), like("c").alias("near_next")), new_output_folder(spark, "fingerprints"))
     named = sizes.select("doc_id", "key")
     return named.join(result.dropDuplicates(["key"]) if _repeats(sizes) else result, "key").drop("key")
 

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import random
 import re
+from itertools import chain, pairwise
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import EqualTo, GreaterThan
+from tests.llm.conftest import prose
 
 from registrar.llm.fingerprints import fingerprint_edits
 from registrar.llm.warc import WarcReader, read_warc, write_warc
@@ -62,34 +65,51 @@ def test_empty_tables_of_pages_and_fingerprints(spark, pages, no_docs, folder):
     assert fingerprint_edits(no_docs).isEmpty()
 
 
-def parts(text: str) -> set[str]:
-    """The stretches that a fingerprint holds: words, sentences or lines, by length of the text."""
-    cut = r"\s+" if len(text) < 250 else r"[.!?\n]+" if len(text) < 2000 else r"\n+"
-    return {p.strip(" ") for p in re.split(cut, text, flags=re.ASCII)} - {""}
+def stretches(spark, texts: list[str]) -> dict[str, set[str]]:
+    """The stretches of words that a fingerprint holds of each text."""
+    words = {text: [w for w in re.split(r"[ \t-\r]+", text) if w] for text in texts}
+    rows = spark.createDataFrame([(w,) for w in sorted(set(chain(*words.values())))], "word string")
+    number = dict(rows.select("word", F.xxhash64("word")).collect())
+    found = {}
+    for text, own in words.items():
+        ends = [i + 1 for i, w in enumerate(own) if i in (0, 1, 3, 7) or number[w] <= min(number[x] for x in own[max(0, i - 2) : i + 3])]
+        found[text] = {" ".join(own[i:j]) for i, j in pairwise([0, *ends, len(own)])} - {""}
+    return found
 
 
-def near(a: str, b: str) -> float:
-    a, b = parts(a), parts(b)
+def near(a: set[str], b: set[str]) -> float:
     return len(a & b) / len(a | b) if a | b else 1.0
 
 
-def test_fingerprints_tell_how_much_texts_share(docs, rows):
+def test_fingerprints_tell_how_much_texts_share(spark, docs, rows):
     named = dict(sorted({(r[0], r[1] or "") for r in rows if r[0] is not None}, reverse=True))
     order = list(named)
     following = dict(zip(order, order[1:] + order[:1]))
     got = fingerprint_edits(docs.filter("doc_id is not null")).collect()
     assert len(got) == len([r for r in rows if r[0] is not None])
+    changed = {i: text[: len(text) - len(text) // 3] + named[following[i]][: len(text) // 3] for i, text in named.items()}
+    parts = stretches(spark, [*named.values(), *changed.values()])
     by_text = {}
     for r in got:
-        text, other = named[r.doc_id], named[following[r.doc_id]]
-        edited = text[: len(text) - len(text) // 3] + other[: len(text) // 3]
+        text, other, edited = named[r.doc_id], named[following[r.doc_id]], changed[r.doc_id]
         assert r.n_chars == len(text)
         assert r.edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
-        assert r.near_edited == pytest.approx(near(text, edited))
-        assert r.near_next == pytest.approx(near(text, other))
+        assert r.near_edited == pytest.approx(near(parts[text], parts[edited]))
+        assert r.near_next == pytest.approx(near(parts[text], parts[other]))
         assert by_text.setdefault(text, r.fingerprint) == r.fingerprint
-        assert (r.fingerprint == r.edited_fingerprint) == (parts(text) == parts(edited))
+        assert (r.fingerprint == r.edited_fingerprint) == (parts[text] == parts[edited])
 
 
 def test_fingerprints_of_rows_without_ids(docs, rows):
     assert fingerprint_edits(docs).count() == len(rows)
+
+
+def test_edited_texts_of_any_length_stay_alike(spark):
+    # Made-up texts, each followed by a short one, so that the edit also shortens them; the last has no spaces.
+    draw = random.Random(5)
+    texts = [prose(draw, 1000)[:size].replace("\n", " ") for size in (60, 260, 400, 2100, 2630, 6000)]
+    texts.append("".join(draw.choices("天地玄黄宇宙洪荒日月盈昃辰宿列张", k=300)))
+    rows = [(2 * i + own, text if own else "End") for i, text in enumerate(texts) for own in (0, 1)]
+    got = fingerprint_edits(spark.createDataFrame(rows, "doc_id long, text string")).filter("doc_id % 2 = 1").collect()
+    assert len(got) == len(texts)
+    assert all(r.near_edited > 0.4 for r in got)
