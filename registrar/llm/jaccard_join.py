@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from registrar.llm.common import broadcast_if_small, text_of
 from registrar.llm.encoding import blocks
 from registrar.llm.hashing import buffer_of, hash_spans, mix
-from registrar.llm.similarity import band_hashes, bands_for, signatures, similar_items
+from registrar.llm.similarity import band_hashes, bands_for, link_counts, signatures, similar_items
 from registrar.sources.tables import new_output_folder, write_and_reload
 
 _SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
@@ -49,7 +49,7 @@ def word_ngrams(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def join_similar(docs: DataFrame, similarity: float = 0.8, n: int = 5, recall: float = 0.9995,
-                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                 id_col: str = "doc_id", text_col: str = "text", count_links: bool = True) -> DataFrame:
     """The class of every document among those that share n-grams: ``doc_id, key, root,
     class_id, n_links, class_size``.
 
@@ -57,9 +57,9 @@ def join_similar(docs: DataFrame, similarity: float = 0.8, n: int = 5, recall: f
     at least ``similarity``; a class is what links connect, and its id is the
     least document id in it.  The number of bands follows from the ``recall``
     for pairs just that similar; every candidate is checked on its full sets.
-    ``n_links`` counts the other documents with the same words and the checked
-    links to other texts.  In large groups of near copies these connect the
-    group without listing all its pairs.
+    ``n_links`` counts all other documents that a document is linked to, those
+    with the same words included.  It takes comparing every two texts of a
+    class; without ``count_links`` the column is left out.
 
     Texts are the same if their words are.  Texts without words, null ones
     included, form one class.  Documents that repeat an id are told apart by
@@ -97,15 +97,19 @@ def join_similar(docs: DataFrame, similarity: float = 0.8, n: int = 5, recall: f
         found = texts.select("key", "text").join(broadcast_if_small(placed), "key").drop("key")
         return found.dropDuplicates(rows.columns) if repeated else found
 
-    links, found = similar_items(bands, texts_of, partial(word_ngrams, n=n), similarity)
-    degree = links.select(F.explode(F.array("a", "b")).alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("links"))
+    grams_of = partial(word_ngrams, n=n)
+    found = similar_items(bands, texts_of, grams_of, similarity)
     same = signed.groupBy("item").agg(F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("least"))
-    items = same.join(found, "item", "left").join(degree, "item", "left").select(
-        "item", "copies", "least", F.coalesce("root", "item").alias("root"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
+    items = same.join(found, "item", "left").select("item", "copies", "least", F.coalesce("root", "item").alias("root"))
     items = write_and_reload(items, new_output_folder(spark, "classes"))
     classes = items.groupBy("root").agg(F.min("least").alias("class_id"), F.sum("copies").alias("class_size"))
+    counts = []
+    if count_links:
+        links = write_and_reload(link_counts(items, texts_of, grams_of, similarity), new_output_folder(spark, "link_counts"))
+        items = items.join(broadcast_if_small(links), "item", "left").withColumn("n_links", F.col("copies") - 1 + F.coalesce("links", F.lit(0)))
+        counts = ["n_links"]
     return signed.select("doc_id", "key", "item").join(items.join(classes, "root"), "item").select(
-        "doc_id", "key", "root", "class_id", "n_links", "class_size")
+        "doc_id", "key", "root", "class_id", *counts, "class_size")
 
 
 def items_of(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -118,7 +122,7 @@ def items_of(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 def keep_one_of_each(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with one document of every class, that with the least id."""
-    named = join_similar(docs, **options).select("root", "key", "doc_id")
+    named = join_similar(docs, count_links=False, **options).select("root", "key", "doc_id")
     named = write_and_reload(named, new_output_folder(docs.sparkSession, "classes"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key"))["key"]
     keys = write_and_reload(named.groupBy("root").agg(first.alias("_key")).select("_key"), new_output_folder(docs.sparkSession, "kept"))

@@ -95,7 +95,7 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, n: int = 6, re
         return found.dropDuplicates(rows.columns) if repeated else found
 
     repeated = not docs.select(key.alias("key")).groupBy("key").count().filter("count > 1").isEmpty()
-    _, found = similar_items(signed.select("item", F.explode("bands").alias("band")), texts_of, partial(character_shingles, n=n), similarity)
+    found = similar_items(signed.select("item", F.explode("bands").alias("band")), texts_of, partial(character_shingles, n=n), similarity)
     found = write_and_reload(found, new_output_folder(spark, "line_groups"))
     rooted = signed.join(broadcast_if_small(found), "item", "left").select(
         F.coalesce("root", "item").alias("root"), F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key", "line_no").alias("at"))

@@ -97,8 +97,8 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def similar_items(bands: DataFrame, texts_of: Callable[[DataFrame], DataFrame],
-                  shingles: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], similarity: float) -> tuple[DataFrame, DataFrame]:
-    """Links between items at least this similar, and the components they form.
+                  shingles: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], similarity: float) -> DataFrame:
+    """The components that links between items at least this similar form: ``item, root``.
 
     ``bands`` has ``item, band``, one row per band of each item; repeats do no
     harm.  Items are hashes, so that the least one is no particular item.  ``texts_of``
@@ -110,8 +110,7 @@ def similar_items(bands: DataFrame, texts_of: Callable[[DataFrame], DataFrame],
     joins large groups with one comparison per item.  Then items that share a
     band but no component yet are compared with each other, in tiles of
     bounded size.  So every two items with a band in common end up in one
-    component, or were compared.  Of the links between two components one is
-    kept, which is every link where both are single items.
+    component, or were compared.  ``link_counts`` counts all links.
     """
     spark = bands.sparkSession
     leaders = bands.groupBy("band").agg(F.min("item").alias("leader"), F.max("item").alias("last"))
@@ -119,8 +118,7 @@ def similar_items(bands: DataFrame, texts_of: Callable[[DataFrame], DataFrame],
     shared = write_and_reload(bands.join(broadcast_if_small(leaders), "band").distinct(), new_output_folder(spark, "bands"))
     first = shared.filter("item <> leader").groupBy("item", "leader").agg(F.count(F.lit(1)).alias("n")).groupBy("item").agg(
         F.max_by("leader", F.struct("n", "leader")).alias("b")).withColumnRenamed("item", "a")
-    links = compared(first, texts_of, shingles, similarity)
-    found = components(links)
+    found = components(compared(first, texts_of, shingles, similarity))
 
     rooted = shared.join(broadcast_if_small(found), "item", "left").select("band", "item", F.coalesce("root", "item").alias("root"))
     mixed = rooted.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("n"),
@@ -129,12 +127,12 @@ def similar_items(bands: DataFrame, texts_of: Callable[[DataFrame], DataFrame],
     rooted = write_and_reload(rooted.join(broadcast_if_small(once), "band", "left_semi"), new_output_folder(spark, "bands"))
     more = compared_in_tiles(rooted, texts_of, shingles, similarity)
     if more.isEmpty():
-        return links, found
+        return found
     joined = components(more.select(F.col("x").alias("a"), F.col("y").alias("b")))
     items = found.unionByName(joined.select("item", F.col("item").alias("root"))).distinct()
     joined = joined.select(F.col("item").alias("root"), F.col("root").alias("least"))
     found = items.join(broadcast_if_small(joined), "root", "left").select("item", F.coalesce("least", "root").alias("root"))
-    return links.unionByName(more.select("a", "b")), write_and_reload(found, new_output_folder(spark, "components"))
+    return write_and_reload(found, new_output_folder(spark, "components"))
 
 
 def distinct_shingles(texts: pa.Array, shingles: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]) -> Iterator[np.ndarray]:
@@ -163,40 +161,73 @@ def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
     return counts
 
 
-def compared_in_tiles(rooted: DataFrame, texts_of: Callable[[DataFrame], DataFrame],
-                      shingles: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], similarity: float) -> DataFrame:
-    """One link ``a, b`` for every two roots ``x, y`` with similar items in a band, from ``band, item, root``.
+def in_tiles(rows: DataFrame, group: str, texts_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``rows`` with the ``text`` of each ``item``, in runs of equal ``tile``.
 
-    The items of a band are dealt to parts of bounded number and size, and
+    The items of a group are dealt to parts of bounded number and size, and
     every two parts meet in a tile.  A tile is one task's work at a time; a
-    crowded band has many, which spread over the cluster.
+    crowded group has many, which spread over the cluster.  ``part`` tells an
+    item's part, and ``alone`` whether the tile is that of one part with itself.
     """
-    spark = rooted.sparkSession
-    texts = texts_of(rooted.select("item").distinct()).select("item", "text", F.octet_length("text").alias("size"))
+    spark = rows.sparkSession
+    texts = texts_of(rows.select("item").distinct()).select("item", "text", F.octet_length("text").alias("size"))
     texts = write_and_reload(texts, new_output_folder(spark, "texts"))
-    parts = rooted.join(texts.select("item", "size"), "item").groupBy("band").agg(
-        F.ceil(F.greatest(F.count(F.lit(1)) / PART_ITEMS, F.sum("size") / PART_BYTES)).alias("parts"))
+    parts = rows.join(texts.select("item", "size"), "item").groupBy(group).agg(
+        F.ceil(F.greatest(F.count(F.lit(1)) / PART_ITEMS, F.sum("size") / PART_BYTES, F.lit(1))).alias("parts"))
     parts = write_and_reload(parts, new_output_folder(spark, "parts"))
     own = F.pmod("item", "parts")
-    tiles = F.transform(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1),
-                        lambda other: F.xxhash64("band", F.least(own, other), F.greatest(own, other)))
-    placed = rooted.join(broadcast_if_small(parts), "band").select("item", "root", F.explode(tiles).alias("tile"))
+    tiles = F.transform(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda other: F.struct(
+        F.xxhash64(group, F.least(own, other), F.greatest(own, other)).alias("tile"), own.alias("part"), (own == other).alias("alone")))
+    placed = rows.join(broadcast_if_small(parts), group).select(*rows.columns, F.inline(tiles))
+    return placed.join(texts.select("item", "text"), "item").repartition("tile").sortWithinPartitions("tile")
+
+
+def alike(texts: pa.Array, shingles: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], similarity: float) -> np.ndarray:
+    """Which texts are at least this similar to which, as a square matrix."""
+    sets = list(distinct_shingles(texts, shingles))
+    sizes, common = np.array([len(x) for x in sets]), shared_counts(sets)
+    return common >= similarity * (sizes[:, None] + sizes - common) - 1e-9
 
+
+def compared_in_tiles(rooted: DataFrame, texts_of: Callable[[DataFrame], DataFrame],
+                      shingles: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], similarity: float) -> DataFrame:
+    """One link ``a, b`` for every two roots ``x, y`` with similar items in a band, from ``band, item, root``."""
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in runs_of(batches, "tile"):
-            sets = list(distinct_shingles(rows["text"], shingles))
-            sizes, root, item = np.array([len(x) for x in sets]), rows["root"].to_numpy(), rows["item"].to_numpy()
-            common = shared_counts(sets)
-            like = common >= similarity * (sizes[:, None] + sizes - common) - 1e-9
-            a, b = np.nonzero(like & (root[:, None] != root) & (item[:, None] < item))
+            root, item = rows["root"].to_numpy(), rows["item"].to_numpy()
+            a, b = np.nonzero(alike(rows["text"], shingles, similarity) & (root[:, None] != root) & (item[:, None] < item))
             if len(a):
                 x, y = np.minimum(root[a], root[b]), np.maximum(root[a], root[b])
                 _, one = np.unique(np.stack([x, y]), axis=1, return_index=True)
                 yield pa.RecordBatch.from_arrays([pa.array(v[one]) for v in (item[a], item[b], x, y)], ["a", "b", "x", "y"])
 
-    dealt = placed.join(texts.select("item", "text"), "item").repartition("tile").sortWithinPartitions("tile")
-    links = dealt.mapInArrow(check, "a long, b long, x long, y long").groupBy("x", "y").agg(F.min(F.struct("a", "b")).alias("link"))
-    return write_and_reload(links.select("link.*", "x", "y"), new_output_folder(spark, "links"))
+    links = in_tiles(rooted, "band", texts_of).mapInArrow(check, "a long, b long, x long, y long").groupBy("x", "y").agg(
+        F.min(F.struct("a", "b")).alias("link"))
+    return write_and_reload(links.select("link.*", "x", "y"), new_output_folder(rooted.sparkSession, "links"))
+
+
+def link_counts(items: DataFrame, texts_of: Callable[[DataFrame], DataFrame],
+                shingles: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], similarity: float) -> DataFrame:
+    """How many copies of other items each is similar to, ``item, links``, from ``item, root, copies``.
+
+    Similar items are in one component, so every two items of a component are
+    compared, once, and only their number leaves a tile.  Two items that are a
+    component by themselves are known to be similar.  Items without links are
+    left out.
+    """
+    sizes = items.groupBy("root").agg(F.count(F.lit(1)).alias("n"), F.sum("copies").alias("all")).filter("n > 1")
+    grouped = write_and_reload(items.select("item", "root", "copies").join(broadcast_if_small(sizes), "root"), new_output_folder(items.sparkSession, "groups"))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in runs_of(batches, "tile"):
+            part, alone = rows["part"].to_numpy(), rows["alone"][0].as_py()
+            linked = alike(rows["text"], shingles, similarity) & ((part[:, None] == part) == alone)
+            np.fill_diagonal(linked, False)
+            yield pa.RecordBatch.from_arrays([rows["item"], pa.array(linked @ rows["copies"].to_numpy())], ["item", "links"])
+
+    tiles = in_tiles(grouped.filter("n > 2").select("item", "root", "copies"), "root", texts_of)
+    counted = tiles.mapInArrow(count, "item long, links long").groupBy("item").agg(F.sum("links").alias("links"))
+    return counted.unionByName(grouped.filter("n = 2").select("item", (F.col("all") - F.col("copies")).alias("links")))
 
 
 def runs_of(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:

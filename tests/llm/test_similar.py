@@ -37,13 +37,17 @@ def groups(items: list, sets: dict, similarity: float) -> tuple[dict, Counter]:
 def test_classes_match_all_pairs(docs, rows):
     named = [r for r in rows if r[0] is not None]
     words = {r[0]: tuple(WORD.findall(r[1] or "")) for r in named}
-    root, _ = groups(sorted(words), {i: grams(w, 5) for i, w in words.items()}, 0.8)
+    root, links = groups(sorted(words), {i: grams(w, 5) for i, w in words.items()}, 0.8)
     got = join_similar(docs.filter("doc_id is not null")).collect()
     assert len(got) == len(named)
     assert {r.doc_id: r.class_id for r in got} == root
     sizes = Counter(root[r[0]] for r in named)
     assert all(r.class_size == sizes[r.class_id] for r in got)
     assert all((r.n_links > 0) == (r.class_size > 1) for r in got)
+    again = Counter(r[0] for r in named)  # rows that repeat a whole document
+    twice = {i for i, n in again.items() if n > 1}
+    near_twice = {root[i] for i in twice}
+    assert all(r.n_links == links[r.doc_id] for r in got if r.class_id not in near_twice)
 
 
 def test_one_document_of_each_class_stays(docs, rows):
@@ -61,9 +65,24 @@ def test_large_group_of_near_copies_is_one_class(spark):
     rows = [(i, f"{base} end{i}") for i in range(400)] + [(1000 + i, " ".join(f"u{i}x{j}" for j in range(30))) for i in range(50)]
     got = join_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert Counter(r.class_id for r in got)[0] == 400
+    assert all(r.n_links == (399 if r.doc_id < 1000 else 0) for r in got)
     assert all(r.class_size == 1 for r in got if r.doc_id >= 1000)
 
 
+def test_links_of_a_loose_group_match_all_pairs(spark, monkeypatch):
+    # Made-up texts: versions of one with changes of their own, so that only some are similar, and a few copies.
+    monkeypatch.setattr(similarity, "PART_ITEMS", 16)
+    draw = random.Random(4)
+    base = [f"w{i}" for i in range(150)]
+    texts = [" ".join(f"x{draw.random()}" if draw.random() < 0.015 else w for w in base) for _ in range(90)]
+    texts += texts[:7]
+    sets = {i: grams(t.split(), 5) for i, t in enumerate(texts)}
+    root, links = groups(list(sets), sets, 0.8)
+    got = join_similar(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_links for r in got} == {i: links[i] for i in sets}
+    assert 0 < sum(links.values()) < len(texts) * (len(texts) - 1) / 2
+
+
 def test_empty_tables_of_similar_texts(no_docs):
     assert join_similar(no_docs).isEmpty()
     assert keep_one_of_each(no_docs).isEmpty()
