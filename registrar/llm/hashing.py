@@ -43,6 +43,25 @@ def buffer_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[at[0] : at[-1]], at - at[0]
 
 
+_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
+
+
+def word_spans(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the words of texts start and end in their bytes, and how many each text has.
+
+    White space separates words: space and the characters tab to carriage return.
+    """
+    word = np.concatenate([[False], ~_SPACE[data], [False]])
+    # A text's end also ends its last word.
+    change = word[1:] != word[:-1]
+    cut = np.zeros(len(data) + 1, bool)
+    cut[at] = True
+    inside = word[1:] & word[:-1] & cut
+    starts = np.flatnonzero((change & word[1:]) | inside)
+    ends = np.flatnonzero((change & word[:-1]) | inside)
+    return starts, ends, np.diff(np.searchsorted(starts, at))
+
+
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash of each span of ``data``; spans come in order and don't overlap."""
     value, up, down = _powers()

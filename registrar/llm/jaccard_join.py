@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 
 from registrar.llm.common import broadcast_if_small, text_of
 from registrar.llm.encoding import blocks
-from registrar.llm.hashing import buffer_of, hash_spans, mix
+from registrar.llm.hashing import buffer_of, hash_spans, mix, word_spans
 from registrar.llm.similarity import band_hashes, bands_for, link_counts, signatures, similar_items
 from registrar.sources.tables import new_output_folder, write_and_reload
 
-_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 #: Values in a band.  With six, texts that share a third of their n-grams meet once in a thousand bands.
 ROWS = 6
 
@@ -27,16 +26,8 @@ def word_ngrams(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     A text with fewer than ``n`` words has one, of all its words, even of none.
     """
     data, at = buffer_of(texts)
-    word = np.concatenate([[False], ~_SPACE[data], [False]])
-    # A text's end also ends its last word.
-    change = word[1:] != word[:-1]
-    cut = np.zeros(len(data) + 1, bool)
-    cut[at] = True
-    inside = word[1:] & word[:-1] & cut
-    starts = np.flatnonzero((change & word[1:]) | inside)
-    ends = np.flatnonzero((change & word[:-1]) | inside)
+    starts, ends, words = word_spans(data, at)
     hashes = hash_spans(data, starts, ends)
-    words = np.diff(np.searchsorted(starts, at))
     counts = np.maximum(words - n + 1, 1)
     first = np.cumsum(words) - words
     place = np.repeat(first, counts) + np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)

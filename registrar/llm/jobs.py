@@ -21,9 +21,14 @@ from registrar.llm.quality_rules import apply_quality_rules
 from registrar.llm.token_counts import count_tokens
 from registrar.llm.token_files import read_token_files, write_token_files
 from registrar.llm.toxicity import held_out, learn_lexicon, score_toxicity, training_rows
+from registrar.llm.url_filter import judge_urls
 from registrar.llm.warc import read_warc, write_warc
+from registrar.llm.whitening import whiten
 from registrar.sources.tables import new_output_folder
 
+#: Whole domains and parts of sites whose verdict is settled.
+PAGE_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -93,3 +98,13 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint all documents, and compare each with an edited version and with the next document."""
     return fingerprint_edits(table(spark, folder, "documents"))
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page by its address."""
+    return judge_urls(table(spark, folder, "pages"), PAGE_RULES).select("page_id", "host", "path", "rule", "verdict", "score")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 16 whitened components of every embedding."""
+    return whiten(table(spark, folder, "embeddings"), components=16)
