@@ -5,7 +5,7 @@ loses them, and a doubled quote inside it stands for one quote.  Fields bind to
 table columns by position; a missing or empty field is NULL and text is kept
 exactly otherwise.  Numbers are typed strictly: an integer is an optional sign
 and digits, a decimal may add a '.' fraction, both with optional surrounding
-white space; anything else is NULL.
+spaces; anything else is NULL.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 # every field in order, in one linear pass; possessive quantifiers keep the
 # matcher from backtracking on long quoted addresses.
 _FIELD_AFTER_COMMA = ',((?:[^,"]++|"[^"]*+"|"[^"]*+$)*+)'
-INTEGER_PATTERN = r"^\s*[+-]?[0-9]+\s*$"
-DECIMAL_PATTERN = r"^\s*[+-]?[0-9]+(\.[0-9]+)?\s*$"
+INTEGER_PATTERN = r"^ *[+-]?[0-9]+ *\z"
+DECIMAL_PATTERN = r"^ *[+-]?[0-9]+(\.[0-9]+)? *\z"
 _BLANK_PATTERN = r"^ *$"
 
 
@@ -89,12 +89,11 @@ def valid_decimal(text: Column) -> Column:
 
 
 def _typed(text: Column, pattern: str, type_name: str) -> Column:
-    stripped = F.regexp_replace(text, r"^\s+|\s+$", "")
-    return F.when(text.rlike(pattern), stripped.try_cast(type_name))
+    return F.when(text.rlike(pattern), F.trim(text).try_cast(type_name))
 
 
 def to_int(text: Column) -> Column:
-    """INT for sign-and-digits text with optional surrounding space, else NULL."""
+    """INT for sign-and-digits text with optional surrounding spaces, else NULL."""
     return _typed(text, INTEGER_PATTERN, "int")
 
 

@@ -6,6 +6,7 @@ vectorized pandas UDFs (Arrow batches) on the name columns only.
 
 from __future__ import annotations
 
+import re
 import sys
 import unicodedata
 
@@ -23,11 +24,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _collapse(text: str) -> str:
-    return " ".join(text.split())
+    return re.sub(" +", " ", text).strip(" ")
 
 
 def fold_case_nfc(text: str | None) -> str | None:
-    """NFC, lower case, trimmed, inner runs of white space collapsed to one space."""
+    """NFC, lower case, trimmed, inner runs of spaces collapsed to one."""
     if text is None:
         return None
     return _collapse(unicodedata.normalize("NFC", text).lower())

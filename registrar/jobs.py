@@ -7,7 +7,11 @@ under the session's shared checkpoint folder and return it read back.
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from registrar.functions import grading as G
 from registrar.plans import admin as A
@@ -21,7 +25,9 @@ from registrar.plans import quality as Q
 from registrar.plans import reports as R
 from registrar.operators.keyed import upsert
 from registrar.schema import TABLES
-from registrar.sources import versioned as V
+from registrar.plans.term_end import STANDING_REPORTS, summarize_term_end
+from registrar.sources import database as D
+from registrar.sources.uploads import rejected_lines
 from registrar.streaming import uploads as S
 from registrar.sources.tables import AcademicTables, new_output_folder, write_and_reload, write_table
 
@@ -30,6 +36,13 @@ def _db(spark: SparkSession, folder: str) -> AcademicTables:
     return AcademicTables.load(spark, folder)
 
 
+def _database(spark: SparkSession, database: str | None) -> str:
+    """The named catalog database, created if need be; without a name a new one."""
+    database = database or f"academic_{uuid.uuid4().hex}"
+    D.create_database(spark, database)
+    return database
+
+
 # Menu reports ---------------------------------------------------------------
 
 def scholarship(spark: SparkSession, folder: str, department: str = G.DEFAULT_DEPARTMENT,
@@ -281,10 +294,33 @@ def import_department_files(spark: SparkSession, folder: str) -> DataFrame:
     return _import(spark, folder, "departments")
 
 
-def upload_quarantine(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def upload_quarantine(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    """Report every problem of the uploaded lines, as a table beside the imported ones of ``database``."""
     report = I.upload_quarantine(_db(spark, folder).uploads())
-    out = out or new_output_folder(spark, "upload_quarantine")
-    return write_and_reload(report, f"{out}/upload_quarantine")
+    return D.save_table(report, _database(spark, database), "upload_quarantine")
+
+
+def end_of_term_run(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    """Import all uploads into a database, run and store the standing reports there, and sum them up.
+
+    The database gets the five tables, ``rejected_lines`` with the lines that
+    the imports refused, and a table for each report.  Where it exists, the run
+    starts from its tables instead of those in ``folder``; the same uploads then
+    change nothing.
+    """
+    uploads = _db(spark, folder).uploads()
+    again = database is not None and D.has_table(spark, database, "grades")
+    stored = AcademicTables.in_database(spark, database) if again else _db(spark, folder)
+    database = _database(spark, database)
+    rejected = []
+    for table in TABLES:
+        merged, refused = I.import_files(stored, uploads, table)
+        D.save_table(merged, database, table)
+        rejected.append(refused.select(F.lit(table).alias("target_table"), "*"))
+    D.save_table(reduce(DataFrame.unionByName, rejected), database, "rejected_lines")
+    imported = AcademicTables.in_database(spark, database)
+    reports = {name: D.save_table(report(imported), database, name) for name, report in STANDING_REPORTS.items()}
+    return summarize_term_end(reports)
 
 
 def upload_file_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -318,17 +354,17 @@ def apply_student_deletions(spark: SparkSession, folder: str) -> DataFrame:
 def apply_grade_changes(spark: SparkSession, folder: str) -> DataFrame:
     db = _db(spark, folder)
     out = new_output_folder(spark, "apply_grade_changes")
-    uploads = db.uploads()
-    write_table(I.import_files(db, uploads, "grades")[1], f"{out}/quarantine")
-    return write_and_reload(C.apply_grade_changes(db, uploads, db.deletions()), f"{out}/grades")
+    parsed = I.parsed_once(db.uploads(), "grades")
+    write_table(rejected_lines(parsed), f"{out}/quarantine")
+    return write_and_reload(C.apply_grade_changes(db, parsed, db.deletions()), f"{out}/grades")
 
 
 def apply_student_changes(spark: SparkSession, folder: str) -> DataFrame:
     db = _db(spark, folder)
     out = new_output_folder(spark, "apply_student_changes")
-    uploads = db.uploads()
-    write_table(I.import_files(db, uploads, "students")[1], f"{out}/quarantine")
-    return write_and_reload(C.apply_student_changes(db, uploads, db.deletions()), f"{out}/students")
+    parsed = I.parsed_once(db.uploads(), "students")
+    write_table(rejected_lines(parsed), f"{out}/quarantine")
+    return write_and_reload(C.apply_student_changes(db, parsed, db.deletions()), f"{out}/students")
 
 
 # History ---------------------------------------------------------------------------
@@ -416,24 +452,20 @@ def migrate_legacy_grades(spark: SparkSession, folder: str) -> DataFrame:
 def materialize_failed_students(spark: SparkSession, folder: str,
                                 department: str = G.DEFAULT_DEPARTMENT,
                                 class_name: str | None = None,
-                                table_path: str | None = None) -> DataFrame:
-    """Save the failing-students report as a new version of a stored report and read it back."""
+                                database: str | None = None) -> DataFrame:
+    """Save the failing-students report as a table of ``database``, replacing an earlier one, and read it back."""
     report = R.failed_students(_db(spark, folder), department, class_name)
-    path = table_path or new_output_folder(spark, "failed_students")
-    version = V.latest_version(spark, path, report.schema) + 1
-    V.commit_version(report, path, version)
-    return V.read_version(spark, path, report.schema, version)
+    return D.save_table(report, _database(spark, database), "failed_students")
 
 
 def save_student_gpa(spark: SparkSession, folder: str, class_name: str = G.DEFAULT_CLASS,
-                     table_path: str | None = None) -> DataFrame:
-    """Upsert the class GPA report into the student_gpa table (keyed by idstudent)."""
+                     database: str | None = None) -> DataFrame:
+    """Upsert the class GPA report into the student_gpa table of ``database``, keyed by idstudent."""
     report = R.class_gpa(_db(spark, folder), class_name)
-    path = table_path or new_output_folder(spark, "student_gpa")
-    current = V.latest_version(spark, path, report.schema)
-    stored = V.read_version(spark, path, report.schema, current)
-    V.commit_version(upsert(stored, report, ["idstudent"]), path, current + 1)
-    return V.read_version(spark, path, report.schema, current + 1)
+    database = _database(spark, database)
+    if D.has_table(spark, database, "student_gpa"):
+        report = upsert(spark.table(f"`{database}`.student_gpa"), report, ["idstudent"])
+    return D.save_table(report, database, "student_gpa")
 
 
 # Charts and display ---------------------------------------------------------------------
@@ -497,6 +529,10 @@ def stream_failure_counts(spark: SparkSession, folder: str) -> DataFrame:
     return S.stream_failure_counts(spark, folder)
 
 
+def stream_academic_warnings(spark: SparkSession, folder: str) -> DataFrame:
+    return S.stream_academic_warnings(spark, folder)
+
+
 def stream_upload_volume_hourly(spark: SparkSession, folder: str) -> DataFrame:
     return S.stream_upload_volume_hourly(spark, folder)
 

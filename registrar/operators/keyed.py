@@ -14,8 +14,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from registrar.sources.tables import new_output_folder, write_and_reload
+
 _PACKED = "_latest"
 
+#: Keys are broadcast only up to this many rows, checked before the hint.
+BROADCAST_ROWS = 1_000_000
+
 
 def latest_per_key(
     df: DataFrame, key: Sequence[str], order: Sequence[str], values: Sequence[str]
@@ -31,6 +36,16 @@ def latest_per_key(
     return agg.select(*key, *[F.col(f"{_PACKED}.{c}").alias(c) for c in carried])
 
 
+def keys_to_meet(keys: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
+    """Different keys with a hint to meet a large table without sorting it.
+
+    Few keys are broadcast, so the table isn't shuffled either; more are hashed
+    partition by partition.  ``keys`` are counted first, so they should be
+    cheap to read.
+    """
+    return F.broadcast(keys) if keys.limit(most + 1).count() <= most else keys.hint("shuffle_hash")
+
+
 def upsert(
     stored: DataFrame,
     incoming: DataFrame,
@@ -42,23 +57,18 @@ def upsert(
 
     Among incoming rows of one key the greatest ``order`` wins; any incoming
     row beats the stored one.  The result has the stored columns (plus the
-    order columns, NULL for untouched stored rows, with ``keep_order``).
-    One shuffle on the key for both inputs together.
+    order columns, NULL for untouched stored rows, with ``keep_order``).  Keys
+    of ``stored`` must be unique.  The winning rows are written first; then the
+    stored table is read once and only filtered.
     """
     values = [c for c in stored.columns if c not in key]
-    incoming_order = [incoming.schema[c].dataType for c in order]
-    old = stored.select(
-        *key,
-        F.lit(0).alias("_source"),
-        *[F.lit(None).cast(t).alias(c) for c, t in zip(order, incoming_order)],
-        *values,
-    )
-    new = incoming.select(*key, F.lit(1).alias("_source"), *order, *values)
-    merged = latest_per_key(old.unionByName(new), key, ["_source", *order], values)
+    newest = latest_per_key(incoming, key, order, values)
+    newest = write_and_reload(newest, new_output_folder(stored.sparkSession, "newest_rows"))
+    untouched = delete_keys(stored, keys_to_meet(newest.select(*key)), key)
     cols = [*key, *(order if keep_order else ()), *values]
-    return merged.select(*cols)
+    return newest.select(*cols).unionByName(untouched, allowMissingColumns=True)
 
 
 def delete_keys(df: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     """Rows of ``df`` whose ``on`` columns match no row of ``keys``."""
-    return df.join(keys.select(*on), list(on), "left_anti")
+    return df.join(keys, list(on), "left_anti")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from registrar.operators.keyed import delete_keys
-from registrar.plans.imports import merge_uploads
+from registrar.plans.imports import merge_lines
 from registrar.schema import TABLES
 from registrar.sources.tables import AcademicTables
 
@@ -55,10 +55,10 @@ def _survivors(merged: DataFrame, deletes: list[tuple[DataFrame, list[str]]]) ->
     return out.filter(alive)
 
 
-def apply_grade_changes(db: AcademicTables, uploads: DataFrame, deletions: DataFrame) -> DataFrame:
-    """Stored grades after replaying grade uploads and grade deletes in time order."""
+def apply_grade_changes(db: AcademicTables, parsed: DataFrame, deletions: DataFrame) -> DataFrame:
+    """Stored grades after replaying parsed grade lines and grade deletes in time order."""
     spec = TABLES["grades"]
-    merged = merge_uploads(db.grades, uploads, "grades", keep_order=True)
+    merged = merge_lines(db.grades, parsed, "grades", keep_order=True)
     reqs = requests_for(deletions, "grades")
     whole = (
         reqs.filter(F.col("second_key").isNull())
@@ -74,10 +74,10 @@ def apply_grade_changes(db: AcademicTables, uploads: DataFrame, deletions: DataF
     return alive.select(*spec.columns)
 
 
-def apply_student_changes(db: AcademicTables, uploads: DataFrame, deletions: DataFrame) -> DataFrame:
-    """Stored students after replaying student uploads and student deletes in time order."""
+def apply_student_changes(db: AcademicTables, parsed: DataFrame, deletions: DataFrame) -> DataFrame:
+    """Stored students after replaying parsed student lines and student deletes in time order."""
     spec = TABLES["students"]
-    merged = merge_uploads(db.students, uploads, "students", keep_order=True)
+    merged = merge_lines(db.students, parsed, "students", keep_order=True)
     times = (
         requests_for(deletions, "students")
         .groupBy(F.col("first_key").alias("idstudent"))

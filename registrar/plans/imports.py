@@ -2,8 +2,8 @@
 
 An import parses a table's data lines by position, rejects lines whose key is
 missing, keeps the newest line per key (received_at, then file_name, then
-line_no) and lets it replace the stored row.  Stored rows and uploaded lines
-meet in one shuffle on the key.  Rerunning an import on its own output changes
+line_no) and lets it replace the stored row.  Lines are split once and reduced
+to one per key before they meet the stored rows.  Rerunning an import on its own output changes
 nothing, because the same lines win again.
 """
 
@@ -18,25 +18,32 @@ from registrar.functions import fields as FX
 from registrar.operators.keyed import upsert
 from registrar.schema import TABLES
 from registrar.sources import uploads as U
-from registrar.sources.tables import AcademicTables
+from registrar.sources.tables import AcademicTables, new_output_folder, write_and_reload
 
 # The numeric columns of each table and how they are typed.
 NUMERIC_COLUMNS = {"grades": {"term": "int", "grade": "float"}, "subjects": {"credit": "int"}}
 
 
-def merge_uploads(stored: DataFrame, uploads: DataFrame, table: str,
-                  keep_order: bool = False) -> DataFrame:
-    """The stored table after every valid uploaded line of ``table`` is applied."""
+def merge_lines(stored: DataFrame, parsed: DataFrame, table: str, keep_order: bool = False) -> DataFrame:
+    """The stored table after every valid one of the parsed lines of ``table`` is applied."""
     spec = TABLES[table]
-    lines = U.valid_table_lines(uploads, table)
-    return upsert(stored.select(*spec.columns), lines, spec.key, U.LINE_ORDER, keep_order)
+    return upsert(stored.select(*spec.columns), U.valid_lines(parsed), spec.key, U.LINE_ORDER, keep_order)
+
+
+def merge_uploads(stored: DataFrame, uploads: DataFrame, table: str) -> DataFrame:
+    """The stored table after every valid uploaded line of ``table`` is applied."""
+    return merge_lines(stored, U.parse_table_lines(uploads, table), table)
+
+
+def parsed_once(uploads: DataFrame, table: str) -> DataFrame:
+    """Parsed lines of ``table``, written for jobs that use both the valid and the rejected ones."""
+    return write_and_reload(U.parse_table_lines(uploads, table), new_output_folder(uploads.sparkSession, "parsed_lines"))
 
 
 def import_files(db: AcademicTables, uploads: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
     """(merged table, rejected upload rows) for one target table."""
-    merged = merge_uploads(db.table(table), uploads, table)
-    rejected = U.rejected_table_lines(uploads, table)
-    return merged, rejected
+    parsed = parsed_once(uploads, table)
+    return merge_lines(db.table(table), parsed, table), U.rejected_lines(parsed)
 
 
 def upload_quarantine(uploads: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ WITH names AS (
   UNION ALL SELECT 'subjects', idsubject, namesubject FROM subjects
 ), folded AS (
   SELECT table_name, id, name,
-         trim(regexp_replace(lower(nfc_normalize(name)), '\s+', ' ', 'g')) AS folded_name
+         trim(regexp_replace(lower(nfc_normalize(name)), ' +', ' ', 'g')) AS folded_name
   FROM names WHERE name IS NOT NULL
 )
 SELECT table_name, folded_name, CAST(count(DISTINCT id) AS BIGINT) AS id_count,

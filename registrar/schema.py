@@ -71,3 +71,16 @@ DELETIONS = _struct(
 LEGACY_GRADES = _struct(
     ("idstudent", S), ("namestudent", S), ("idsubject", S), ("namesubject", S), ("grade", F)
 )
+PREREQUISITES = _struct(("idsubject", S), ("idprerequisite", S))
+UPLOAD_FILES = _struct(("file_name", S), ("username", S), ("source_system", S))
+DELETION_USERS = _struct(("request_id", T.LongType()), ("username", S))
+
+# Tables that lie beside the keyed ones: raw input, and who or what it refers to.
+LANDING_TABLES: dict[str, T.StructType] = {
+    "upload_lines": UPLOAD_LINES,
+    "deletions": DELETIONS,
+    "legacy_grades": LEGACY_GRADES,
+    "prerequisites": PREREQUISITES,
+    "upload_files": UPLOAD_FILES,
+    "deletion_users": DELETION_USERS,
+}

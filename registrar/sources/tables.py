@@ -2,13 +2,14 @@
 
 Tables are read by declared schema: columns bind by name and are cast to the
 declared type, so a snapshot written by another tool with wider numeric types
-still reads the same.  Any Spark data source works through ``fmt`` and
-``options``; Parquet is the default.
+still reads the same.  Tables come from the files of a folder, from a catalog
+database, or from any connector that finds them by name.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,15 @@ from pyspark.sql import types as T
 from registrar import schema as S
 
 
+#: Gives the rows of a table by its name.
+Reader = Callable[[str], DataFrame]
+
+
+def as_declared(df: DataFrame, declared: T.StructType) -> DataFrame:
+    """Exactly the declared columns, in their order and of their types, whatever the source stored."""
+    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields])
+
+
 def scan_table(
     spark: SparkSession,
     folder: str,
@@ -26,15 +36,9 @@ def scan_table(
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Read table ``name`` stored under ``folder`` as ``<folder>/<name>.<fmt>``.
-
-    With ``declared``, the result has exactly those columns, in that order and
-    of those types, whatever the source stored.
-    """
+    """Read table ``name`` stored under ``folder`` as ``<folder>/<name>.<fmt>``."""
     df = spark.read.format(fmt).options(**(options or {})).load(f"{folder}/{name}.{fmt}")
-    if declared is None:
-        return df
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields])
+    return df if declared is None else as_declared(df, declared)
 
 
 @dataclass(frozen=True)
@@ -46,50 +50,50 @@ class AcademicTables:
     students: DataFrame
     subjects: DataFrame
     grades: DataFrame
-    folder: str | None = None
-    spark: SparkSession | None = None
+    read: Reader | None = None
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str, fmt: str = "parquet") -> "AcademicTables":
-        kw = {
-            name: scan_table(spark, folder, name, spec.schema, fmt)
-            for name, spec in S.TABLES.items()
-        }
-        return cls(folder=folder, spark=spark, **kw)
+    def of(cls, read: Reader) -> AcademicTables:
+        """The tables that ``read`` gives by their names."""
+        return cls(read=read, **{name: as_declared(read(name), spec.schema) for name, spec in S.TABLES.items()})
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, fmt: str = "parquet") -> AcademicTables:
+        """Tables stored as files of one folder."""
+        return cls.of(lambda name: scan_table(spark, folder, name, fmt=fmt))
+
+    @classmethod
+    def in_database(cls, spark: SparkSession, database: str) -> AcademicTables:
+        """Tables of a catalog database."""
+        return cls.of(lambda name: spark.table(f"`{database}`.`{name}`"))
+
+    @classmethod
+    def connect(cls, spark: SparkSession, fmt: str, options: dict[str, str], table_option: str = "table") -> AcademicTables:
+        """Tables that a connector finds by name, such as those of an external database.
+
+        ``options`` are the connector's own, such as its address and keyspace;
+        ``table_option`` is the one that takes the table's name.
+        """
+        return cls.of(lambda name: spark.read.format(fmt).options(**options, **{table_option: name}).load())
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
-    def with_table(self, name: str, df: DataFrame) -> "AcademicTables":
-        fields = {
-            "departments": self.departments,
-            "classes": self.classes,
-            "students": self.students,
-            "subjects": self.subjects,
-            "grades": self.grades,
-        }
-        fields[name] = df
-        return AcademicTables(folder=self.folder, spark=self.spark, **fields)
-
-    def uploads(self, fmt: str = "parquet") -> DataFrame:
+    def uploads(self) -> DataFrame:
         """The landing table of uploaded lines."""
-        return scan_table(self._session(), self._folder(), "upload_lines", S.UPLOAD_LINES, fmt)
-
-    def deletions(self, fmt: str = "parquet") -> DataFrame:
-        return scan_table(self._session(), self._folder(), "deletions", S.DELETIONS, fmt)
+        return self.landing("upload_lines")
 
-    def legacy_grades(self, fmt: str = "parquet") -> DataFrame:
-        return scan_table(self._session(), self._folder(), "legacy_grades", S.LEGACY_GRADES, fmt)
+    def deletions(self) -> DataFrame:
+        return self.landing("deletions")
 
-    def _session(self) -> SparkSession:
-        if self.spark is None:
-            raise ValueError("these tables were not loaded from a folder")
-        return self.spark
+    def legacy_grades(self) -> DataFrame:
+        return self.landing("legacy_grades")
 
-    def _folder(self) -> str:
-        if self.folder is None:
-            raise ValueError("these tables were not loaded from a folder")
-        return self.folder
+    def landing(self, name: str) -> DataFrame:
+        """A table that lies beside the stored ones."""
+        if self.read is None:
+            raise ValueError("these tables were not loaded from a source")
+        return as_declared(self.read(name), S.LANDING_TABLES[name])
 
 
 def workspace(spark: SparkSession) -> str:

@@ -3,8 +3,8 @@
 The target table of a file is the part of its name before the first '_'.
 Line 1 of a data file is a header and blank lines carry nothing.  A file that
 lands twice keeps both copies; rows equal in (file_name, line_no) are copies.
-Parsing is pure column expressions, so it runs inside whole-stage codegen and
-works the same on a batch DataFrame and on a stream.
+Parsing is pure column expressions, so it needs no Python workers and works
+the same on a batch DataFrame and on a stream.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from registrar.functions import fields as FX
-from registrar.schema import TABLES
+from registrar.schema import TABLES, UPLOAD_LINES
 
 # Columns that order the lines of one key: the newest line wins.
 LINE_ORDER = ("received_at", "file_name", "line_no")
@@ -66,14 +66,14 @@ def parse_table_lines(uploads: DataFrame, table: str, keep_raw: bool = False) ->
     """Data lines of ``table`` files, split and typed by the table's schema.
 
     Output: file_name, line_no, received_at, n_fields, key_ok and the table's
-    columns.  ``key_ok`` is false when a key field is missing or empty; such
-    lines are rejected by imports.  With ``keep_raw`` the untyped text of
-    numeric fields is kept as ``raw_<column>``.
+    columns.  ``key_ok`` is false when a key field is missing or empty; imports
+    reject such lines, whose text is kept as ``line``.  With ``keep_raw`` the
+    untyped text of numeric fields is kept as ``raw_<column>``.
     """
     spec = TABLES[table]
-    lines = table_lines(uploads, table).select(
-        *LINE_ORDER, FX.quoted_fields(F.col("line")).alias("_fields")
-    )
+    # Spark computes what a generator yields once, however many columns and filters use it.
+    split = F.explode(F.array(FX.quoted_fields(F.col("line")))).alias("_fields")
+    lines = table_lines(uploads, table).select(*LINE_ORDER, "line", split)
     fields = F.col("_fields")
     cols: list[Column] = [F.col(c) for c in LINE_ORDER]
     cols.append(F.size(fields).alias("n_fields"))
@@ -83,19 +83,22 @@ def parse_table_lines(uploads: DataFrame, table: str, keep_raw: bool = False) ->
         cols.append(typed_field(raw, type_name).alias(field.name))
         if keep_raw and type_name != "string":
             cols.append(raw.alias(f"raw_{field.name}"))
-    cols.append(key_present(fields, table).alias("key_ok"))
-    return lines.select(*cols)
+    key_ok = key_present(fields, table)
+    return lines.select(*cols, key_ok.alias("key_ok"), F.when(~key_ok, F.col("line")).alias("line"))
 
 
-def valid_table_lines(uploads: DataFrame, table: str) -> DataFrame:
-    """Lines an import accepts: every key field present."""
-    return parse_table_lines(uploads, table).filter("key_ok").drop("key_ok", "n_fields")
+def valid_lines(parsed: DataFrame) -> DataFrame:
+    """Parsed lines that an import accepts: every key field present."""
+    return parsed.filter("key_ok").drop("key_ok", "n_fields", "line")
+
 
+def rejected_lines(parsed: DataFrame) -> DataFrame:
+    """Landing rows of parsed lines that an import rejects because a key field is missing or empty."""
+    return parsed.filter("not key_ok").select(*UPLOAD_LINES.fieldNames())
 
-def rejected_table_lines(uploads: DataFrame, table: str) -> DataFrame:
-    """Landing rows an import rejects because a key field is missing or empty."""
-    lines = table_lines(uploads, table)
-    return lines.filter(~key_present(FX.quoted_fields(F.col("line")), table))
+
+def valid_table_lines(uploads: DataFrame, table: str) -> DataFrame:
+    return valid_lines(parse_table_lines(uploads, table))
 
 
 def distinct_lines(uploads: DataFrame) -> DataFrame:

@@ -1,31 +1,34 @@
 """Structured Streaming over the upload landing table.
 
-Uploaded lines are read as a file stream.  Each micro-batch is merged into a
-versioned Parquet table (see :mod:`registrar.sources.versioned`) inside
-``foreachBatch``: version ``batch_id + 1`` is built from the newest committed
-version before it, so replaying a batch after a failure rewrites the same
-version with the same rows.  The winning line of a key is decided by
-comparing (received_at, file_name, line_no), which are kept in the table, so
-a file that lands late never overrides a newer line already applied, and the
-final table equals the batch import whatever the arrival order.
+Each micro-batch adds what it has to say to plain Parquet folders, one
+subfolder per batch, inside ``foreachBatch``: its newest line per key, or the
+rows of a report that it changes.  Readers pick the newest entry of each key.
+Nothing is rewritten, so a batch costs what it touches; a batch that is
+replayed after a failure adds copies of the same rows, which readers ignore.
+Lines are compared by (received_at, file_name, line_no), so a file that lands
+late never overrides a newer line, and the result equals the batch import
+whatever the order of arrival.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from registrar.functions.grading import failed, rate_percent
-from registrar.operators.keyed import latest_per_key
+from registrar.operators.keyed import keys_to_meet, latest_per_key, upsert
+from registrar.plans.imports import parsed_once
+from registrar.plans.reports import academic_warning_all_departments
 from registrar.schema import TABLES, UPLOAD_LINES
 from registrar.sources import uploads as U
-from registrar.sources import versioned as V
-from registrar.sources.tables import new_output_folder, scan_table
+from registrar.sources.tables import AcademicTables, new_output_folder
 
-_ORDER = ["_source", *U.LINE_ORDER]
+BATCH = "batch"
 
 
 def upload_stream(spark: SparkSession, path: str, base_path: str | None = None,
@@ -44,104 +47,56 @@ def landing_source(folder: str) -> tuple[str, str]:
     return f"{folder.rstrip('/')}/upload_lines*.parquet", folder
 
 
-def _tracked_schema(table: str):
-    spec = TABLES[table]
-    extra = [
-        T.StructField("_source", T.IntegerType()),
-        T.StructField("received_at", T.TimestampType()),
-        T.StructField("file_name", T.StringType()),
-        T.StructField("line_no", T.IntegerType()),
-    ]
-    return T.StructType([*spec.schema.fields, *extra])
-
-
-def _tracked_stored(stored: DataFrame, table: str) -> DataFrame:
-    spec = TABLES[table]
-    return stored.select(
-        *spec.columns, F.lit(0).alias("_source"),
-        F.lit(None).cast("timestamp").alias("received_at"),
-        F.lit(None).cast("string").alias("file_name"),
-        F.lit(None).cast("int").alias("line_no"),
-    )
+def add_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    rows.write.mode("append").parquet(f"{path}/{BATCH}={batch_id}")
 
 
-def merge_batch(previous: DataFrame, batch_lines: DataFrame, table: str) -> DataFrame:
-    """The tracked table after one batch of valid lines: newest entry per key wins."""
-    spec = TABLES[table]
-    lines = batch_lines.select(*spec.columns, F.lit(1).alias("_source"), *U.LINE_ORDER)
-    merged = latest_per_key(previous.unionByName(lines), spec.key, _ORDER, spec.value_columns)
-    return merged.select(*spec.columns, *_ORDER)
+def added(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Everything added at ``path``, with its ``batch``; no rows before the first batch."""
+    schema = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
-class KeyedUploadSink:
-    """``foreachBatch`` target that upserts a batch of landing rows into a keyed table.
+class LandedLines:
+    """The valid lines of ``table`` that a stream has seen, and what they make of the stored rows."""
 
-    The table is kept as independently versioned key-hash buckets: batch
-    ``batch_id`` becomes version ``batch_id + 1`` of just the buckets its keys
-    fall in, built from those buckets' newest earlier versions (or from the
-    stored snapshot before the first commit).
-    """
+    def __init__(self, stored: DataFrame, table: str, out: str):
+        spec = TABLES[table]
+        self.stored = stored.select(*spec.columns)
+        self.table, self.out, self.key, self.values = table, out, list(spec.key), spec.value_columns
+        order = [f for f in UPLOAD_LINES.fields if f.name in U.LINE_ORDER]
+        self.schema = T.StructType([*spec.schema.fields, *order])
+
+    def add(self, batch: DataFrame, batch_id: int) -> None:
+        """Keep the newest valid line per key of a batch, and the lines that it rejects."""
+        parsed = parsed_once(batch, self.table)
+        add_batch(U.rejected_lines(parsed), f"{self.out}/rejected", batch_id)
+        newest = latest_per_key(U.valid_lines(parsed), self.key, U.LINE_ORDER, self.values)
+        add_batch(newest.select(*self.schema.fieldNames()), f"{self.out}/lines", batch_id)
+
+    def lines(self) -> DataFrame:
+        return added(self.stored.sparkSession, f"{self.out}/lines", self.schema)
+
+    def touched(self, batch_id: int, columns: list[str]) -> DataFrame:
+        """The different values that the lines of a batch have in ``columns``."""
+        return keys_to_meet(self.lines().filter(F.col(BATCH) == batch_id).select(*columns).distinct())
+
+    def table_after(self, batch_id: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The table after a batch, or all of them; with ``only``, just the rows that match its columns."""
+        lines, stored = self.lines(), self.stored
+        if batch_id is not None:
+            lines = lines.filter(F.col(BATCH) <= batch_id)
+        if only is not None:
+            lines, stored = (df.join(only, only.columns, "left_semi") for df in (lines, stored))
+        return upsert(stored, lines, self.key, U.LINE_ORDER)
 
-    def __init__(self, table: str, stored: DataFrame, table_path: str, quarantine_path: str,
-                 on_commit: Callable[[DataFrame, DataFrame, DataFrame, int], None] | None = None,
-                 buckets: int = 64):
-        self.table = table
-        self.stored = stored
-        self.table_path = table_path
-        self.quarantine_path = quarantine_path
-        self.on_commit = on_commit
-        self.buckets = buckets
-
-    def versions(self, spark: SparkSession) -> V.BucketedVersions:
-        return V.BucketedVersions(spark, self.table_path, _tracked_schema(self.table),
-                                  list(TABLES[self.table].key), self.buckets)
-
-    def _snapshot_rows(self, store: V.BucketedVersions, buckets: DataFrame) -> DataFrame:
-        """Stored-snapshot rows (tracked form) that fall in ``buckets``."""
-        rows = store.with_bucket(_tracked_stored(self.stored, self.table))
-        return rows.join(F.broadcast(buckets), V.BUCKET, "left_semi").drop(V.BUCKET)
-
-    def _earlier(self, store: V.BucketedVersions, touched: DataFrame, version: int) -> DataFrame:
-        """Rows of the touched buckets before ``version``.
-
-        Buckets already committed come from their newest earlier version;
-        buckets never committed come from the stored snapshot.
-        """
-        committed = store.committed_buckets(below=version)
-        if committed is None:
-            return self._snapshot_rows(store, touched)
-        fresh = touched.join(committed, V.BUCKET, "left_anti")
-        earlier = store.read(below=version, buckets=touched)
-        return earlier.unionByName(self._snapshot_rows(store, fresh))
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        version = batch_id + 1
-        store = self.versions(spark)
-        rejected = U.rejected_table_lines(batch, self.table)
-        rejected.write.mode("overwrite").parquet(f"{self.quarantine_path}/batch={batch_id}")
-        lines = store.with_bucket(U.valid_table_lines(batch, self.table)).checkpoint()
-        touched = lines.select(V.BUCKET).distinct().checkpoint()
-        earlier = self._earlier(store, touched, version)
-        merged = merge_batch(earlier, lines.drop(V.BUCKET), self.table)
-        store.commit(store.with_bucket(merged), version)
-        if self.on_commit is not None:
-            current = store.read_version(version, touched)
-            self.on_commit(earlier, current, batch, batch_id)
-
-    def current(self, spark: SparkSession) -> DataFrame:
-        """The table after every committed batch."""
-        cols = TABLES[self.table].columns
-        store = self.versions(spark)
-        committed = store.committed_buckets()
-        if committed is None:
-            return self.stored.select(*cols)
-        rest = store.with_bucket(self.stored.select(*cols)).join(
-            F.broadcast(committed), V.BUCKET, "left_anti").drop(V.BUCKET)
-        return store.read().select(*cols).unionByName(rest)
-
-
-def run_to_end(stream: DataFrame, sink, checkpoint: str, name: str) -> None:
+
+def run_to_end(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str, name: str) -> None:
     """Process everything available now, in micro-batches, then stop."""
     query = (
         stream.writeStream.foreachBatch(sink)
@@ -157,18 +112,52 @@ def stream_keyed_uploads(
     spark: SparkSession, folder: str, table: str, out: str | None = None,
     source: tuple[str, str] | None = None, max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream landing lines of ``table`` into its stored snapshot; return the final table.
+    """Stream landing lines of ``table`` over its stored snapshot; return the final table.
 
-    ``out`` holds the checkpoint, the versioned table and the quarantine.
-    Calling again with the same ``out`` resumes from the checkpoint.
+    ``out`` holds the checkpoint, the lines and the rejected ones.  Calling
+    again with the same ``out`` resumes from the checkpoint.
     """
     out = out or new_output_folder(spark, f"stream_{table}")
-    stored = scan_table(spark, folder, table, TABLES[table].schema)
-    path, base = source or landing_source(folder)
-    stream = upload_stream(spark, path, base, max_files_per_trigger)
-    sink = KeyedUploadSink(table, stored, f"{out}/table", f"{out}/quarantine")
-    run_to_end(stream, sink, f"{out}/checkpoint", f"stream_{table}_uploads")
-    return sink.current(spark)
+    landed = LandedLines(AcademicTables.load(spark, folder).table(table), table, out)
+    stream = upload_stream(spark, *(source or landing_source(folder)), max_files_per_trigger)
+    run_to_end(stream, landed.add, f"{out}/checkpoint", f"stream_{table}_uploads")
+    return landed.table_after()
+
+
+def stream_academic_warnings(
+    spark: SparkSession, folder: str, out: str | None = None,
+    source: tuple[str, str] | None = None, max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """The academic warning list, kept current as grade uploads stream in.
+
+    A batch judges only the students it has lines of, by all their grades, and
+    adds their rows of the list, or one without a term for a student who isn't
+    on it.  So students enter and leave the list with the batch that changes
+    their grades.  Arguments are as in :func:`stream_keyed_uploads`.
+    """
+    out = out or new_output_folder(spark, "stream_academic_warnings")
+    db = AcademicTables.load(spark, folder)
+    landed = LandedLines(db.grades, "grades", out)
+    path = f"{out}/warnings"
+    schema = academic_warning_all_departments(db).schema
+    if added(spark, path, schema).filter(F.col(BATCH) == -1).isEmpty():
+        add_batch(academic_warning_all_departments(db), path, -1)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        landed.add(batch, batch_id)
+        students = landed.touched(batch_id, ["idstudent"])
+        now = academic_warning_all_departments(replace(db, grades=landed.table_after(batch_id, students)))
+        add_batch(students.join(now, "idstudent", "left").select(*schema.fieldNames()), path, batch_id)
+
+    stream = upload_stream(spark, *(source or landing_source(folder)), max_files_per_trigger)
+    run_to_end(stream, sink, f"{out}/checkpoint", "stream_academic_warnings")
+    return current_warnings(added(spark, path, schema))
+
+
+def current_warnings(entries: DataFrame) -> DataFrame:
+    """The list after all its entries: of each student the rows of the newest batch, if they have a term."""
+    newest = entries.groupBy("idstudent").agg(F.max(BATCH).alias(BATCH))
+    return entries.join(newest, ["idstudent", BATCH], "left_semi").filter("term IS NOT NULL").drop(BATCH).distinct()
 
 
 def _term_counts(grades: DataFrame, sign: int = 1) -> DataFrame:
@@ -178,11 +167,8 @@ def _term_counts(grades: DataFrame, sign: int = 1) -> DataFrame:
     )
 
 
-_COUNTS_SCHEMA = T.StructType([
-    T.StructField("term", T.IntegerType()),
-    T.StructField("grade_rows", T.LongType()),
-    T.StructField("failed_rows", T.LongType()),
-])
+def _sums(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("term").agg(F.sum("grade_rows").alias("grade_rows"), F.sum("failed_rows").alias("failed_rows"))
 
 
 def stream_failure_counts(
@@ -191,42 +177,24 @@ def stream_failure_counts(
 ) -> DataFrame:
     """Per-term grade and failure counts, kept current as grade uploads stream in.
 
-    Each batch adjusts the counts by the rows it replaced (subtracted) and the
-    rows that replaced them (added); only the keys the batch touches are read.
+    Each batch adds the difference it makes: the rows it replaced count
+    negative, those that replaced them positive.  Only the keys of the batch
+    are looked up.
     """
     out = out or new_output_folder(spark, "stream_failure_counts")
-    counts_path = f"{out}/counts"
-    counts_schema = _COUNTS_SCHEMA
-    stored = scan_table(spark, folder, "grades", TABLES["grades"].schema)
-    key = list(TABLES["grades"].key)
-
-    def on_commit(previous: DataFrame, current: DataFrame, batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        below = V.latest_version_below(spark, counts_path, counts_schema, version)
-        if below == 0:
-            base = _term_counts(stored)
-        else:
-            base = V.read_version(spark, counts_path, counts_schema, below)
-        touched = U.valid_table_lines(batch, "grades").select(*key).distinct()
-        old = previous.join(touched, key, "left_semi")
-        new = current.join(touched, key, "left_semi")
-        delta = _term_counts(old, -1).unionByName(_term_counts(new, 1))
-        counts = (
-            base.unionByName(delta)
-            .groupBy("term")
-            .agg(F.sum("grade_rows").alias("grade_rows"), F.sum("failed_rows").alias("failed_rows"))
-            .filter(F.col("grade_rows") > 0)
-            .select(F.col("term").cast("int"), F.col("grade_rows").cast("long"),
-                    F.col("failed_rows").cast("long"))
-        )
-        V.commit_version(counts, counts_path, version)
-
-    path, base_path = source or landing_source(folder)
-    stream = upload_stream(spark, path, base_path, max_files_per_trigger)
-    sink = KeyedUploadSink("grades", stored, f"{out}/table", f"{out}/quarantine", on_commit)
+    landed = LandedLines(AcademicTables.load(spark, folder).grades, "grades", out)
+    schema = _term_counts(landed.stored).schema
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        landed.add(batch, batch_id)
+        keys = landed.touched(batch_id, landed.key)
+        before, after = landed.table_after(batch_id - 1, keys), landed.table_after(batch_id, keys)
+        add_batch(_sums(_term_counts(before, -1).unionByName(_term_counts(after))), f"{out}/counts", batch_id)
+
+    stream = upload_stream(spark, *(source or landing_source(folder)), max_files_per_trigger)
     run_to_end(stream, sink, f"{out}/checkpoint", "stream_failure_counts")
-    latest = V.latest_version(spark, counts_path, counts_schema)
-    counts = _term_counts(stored) if latest == 0 else V.read_version(spark, counts_path, counts_schema, latest)
+    changes = added(spark, f"{out}/counts", schema).distinct()  # a replayed batch adds its rows again
+    counts = _sums(_term_counts(landed.stored).unionByName(changes.drop(BATCH))).filter("grade_rows > 0")
     return counts.select(
         "term", "grade_rows", "failed_rows",
         rate_percent(F.col("failed_rows"), F.col("grade_rows")).alias("failure_rate"),
@@ -252,32 +220,18 @@ def stream_upload_volume_hourly(
     its state lives in the checkpoint and survives restarts.
     """
     out = out or new_output_folder(spark, "stream_upload_volume")
-    table_path = f"{out}/per_file"
-    schema = _VOLUME_SCHEMA
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
         target = F.coalesce(U.target_of(F.col("file_name")), F.lit("other"))
-        counts = (
-            batch.filter(U.is_data_line(F.col("line_no"), F.col("line")))
-            .groupBy(target.alias("target_table"),
-                     F.date_trunc("hour", F.col("received_at")).alias("hour_start"), "file_name")
-            .agg(F.count(F.lit(1)).alias("data_lines"))
-        )
-        below = V.latest_version_below(spark, table_path, schema, version)
-        if below:
-            counts = V.read_version(spark, table_path, schema, below).unionByName(counts)
-        merged = counts.groupBy("target_table", "hour_start", "file_name").agg(
-            F.sum("data_lines").cast("long").alias("data_lines")
-        )
-        V.commit_version(merged, table_path, version)
-
-    path, base_path = source or landing_source(folder)
-    stream = upload_stream(spark, path, base_path, max_files_per_trigger).dropDuplicates(
-        ["file_name", "line_no"]
-    )
-    run_to_end(stream, sink, f"{out}/checkpoint", "stream_upload_volume_hourly")
-    per_file = V.read_current(spark, table_path, schema)
+        hour = F.date_trunc("hour", F.col("received_at"))
+        lines = batch.filter(U.is_data_line(F.col("line_no"), F.col("line")))
+        counts = lines.groupBy(target.alias("target_table"), hour.alias("hour_start"), "file_name").agg(F.count(F.lit(1)).alias("data_lines"))
+        add_batch(counts, f"{out}/per_file", batch_id)
+
+    stream = upload_stream(spark, *(source or landing_source(folder)), max_files_per_trigger)
+    run_to_end(stream.dropDuplicates(["file_name", "line_no"]), sink, f"{out}/checkpoint", "stream_upload_volume_hourly")
+    per_batch = added(spark, f"{out}/per_file", _VOLUME_SCHEMA).distinct()
+    per_file = per_batch.groupBy("target_table", "hour_start", "file_name").agg(F.sum("data_lines").alias("data_lines"))
     return per_file.groupBy("target_table", "hour_start").agg(
         F.sum("data_lines").cast("long").alias("data_lines"),
         F.count(F.lit(1)).alias("files"),

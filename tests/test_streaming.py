@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow as pa
@@ -9,9 +10,12 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from registrar import jobs
+from registrar.plans import reference_sql
+from registrar.schema import TABLES, UPLOAD_LINES
 from registrar.streaming import uploads as S
 from tests import upload_reference as ref
 from tests.compare import assert_same_rows, spark_rows
+from tests.imported import imported_database
 
 
 def _landing(folder: str, dest: str, parts: int) -> list[str]:
@@ -33,6 +37,15 @@ def _publish(paths):
         os.rename(p + ".tmp", p)
 
 
+def _forget_last_commit(out: str) -> None:
+    """Make the next start replay the last committed batch."""
+    commits = os.path.join(out, "checkpoint", "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+
+
 def test_stream_grades_restart_and_replay(spark, odd_dir, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
@@ -42,12 +55,7 @@ def test_stream_grades_restart_and_replay(spark, odd_dir, tmp_path):
     _publish(paths[:2])
     S.stream_keyed_uploads(spark, odd_dir, "grades", out, source, max_files_per_trigger=1)
     _publish(paths[2:])
-    # Forget the last committed batch so that the restart replays it.
-    commit_dir = os.path.join(out, "checkpoint", "commits")
-    last = max(int(n) for n in os.listdir(commit_dir) if n.isdigit())
-    for name in (str(last), f".{last}.crc"):
-        if os.path.exists(os.path.join(commit_dir, name)):
-            os.remove(os.path.join(commit_dir, name))
+    _forget_last_commit(out)
     final = S.stream_keyed_uploads(spark, odd_dir, "grades", out, source, max_files_per_trigger=1)
     assert_same_rows(spark_rows(final), ref.imported(odd_dir, "grades"), "streamed grades")
 
@@ -88,11 +96,54 @@ def test_stream_volume_survives_restart_and_replay(spark, odd_dir, tmp_path):
     _publish(paths[:1])
     S.stream_upload_volume_hourly(spark, odd_dir, out, source, max_files_per_trigger=1)
     _publish(paths[1:])
-    commit_dir = os.path.join(out, "checkpoint", "commits")
-    last = max(int(n) for n in os.listdir(commit_dir) if n.isdigit())
-    for name in (str(last), f".{last}.crc"):
-        if os.path.exists(os.path.join(commit_dir, name)):
-            os.remove(os.path.join(commit_dir, name))
+    _forget_last_commit(out)
     final = S.stream_upload_volume_hourly(spark, odd_dir, out, source, max_files_per_trigger=1)
     batch = jobs.stream_upload_volume_hourly(spark, odd_dir)
     assert_same_rows(spark_rows(final), spark_rows(batch), "volume after restart")
+
+
+def test_stream_warnings_follow_the_grades(spark, odd_dir, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    paths = _landing(odd_dir, str(landing), 3)
+    out = str(tmp_path / "warnings")
+    source = (str(landing / "*.parquet"), str(landing))
+    _publish(paths[:2])
+    S.stream_academic_warnings(spark, odd_dir, out, source, max_files_per_trigger=1)
+    _forget_last_commit(out)
+    _publish(paths[2:])
+    final = S.stream_academic_warnings(spark, odd_dir, out, source, max_files_per_trigger=1)
+    # Only grades are imported; the other tables stay as stored.
+    con = imported_database(odd_dir)
+    for table in ("departments", "classes", "students", "subjects"):
+        con.execute(f"CREATE OR REPLACE TABLE {table} AS SELECT * FROM read_parquet('{odd_dir}/{table}.parquet')")
+    expected = con.execute(reference_sql("academic_warning_all_departments")).fetchall()
+    assert expected
+    assert_same_rows(spark_rows(final), expected, "streamed warnings")
+
+
+def test_students_enter_and_leave_the_warning_list(spark, tmp_path):
+    """Made-up grades: three falling terms, then a correction, then a worse one."""
+    folder, landing = tmp_path / "tables", tmp_path / "landing"
+    folder.mkdir()
+    landing.mkdir()
+    rows = {
+        "departments": [("D", "Toán")], "classes": [("C", "C1", "D")], "subjects": [(s, s, 3) for s in "XYZ"],
+        "students": [(s, s, None, None, "C") for s in ("21", "22")],
+        "grades": [(s, x, t, g) for s in ("21", "22") for x, t, g in (("X", 1, 9.0), ("Y", 2, 7.5), ("Z", 3, 5.0))],
+    }
+    for table, values in rows.items():
+        spark.createDataFrame(values, TABLES[table].schema).coalesce(1).write.parquet(str(folder / f"{table}.parquet"))
+
+    def land(day: int, line: str) -> list[tuple]:
+        lines = [(f"grades_{day}.csv", n, dt.datetime(2024, 1, day), text) for n, text in ((1, "header"), (2, line))]
+        spark.createDataFrame(lines, UPLOAD_LINES).coalesce(1).write.parquet(str(landing / f"day{day}"))
+        listed = S.stream_academic_warnings(spark, str(folder), str(tmp_path / "out"), (str(landing / "*"), str(landing)))
+        return sorted((r.idstudent, r.term, r.gpa_per_term) for r in listed.collect())
+
+    of = lambda student, last: [(student, 1, 4.0), (student, 2, 3.0), (student, 3, last)]
+    assert land(3, "21,Z,3,8.8") == of("22", 1.0)
+    assert land(5, "21,Z,3,5.9") == of("21", 2.0) + of("22", 1.0)
+    assert land(4, "21,Z,3,9.0") == of("21", 2.0) + of("22", 1.0)  # older than the line before
+    entries = spark.read.parquet(str(tmp_path / "out" / "warnings"))
+    assert {r.idstudent for r in entries.filter("batch >= 0").collect()} == {"21"}

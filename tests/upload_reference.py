@@ -23,8 +23,8 @@ COLUMNS = {
 KEYS = {"departments": 1, "classes": 1, "students": 1, "subjects": 1, "grades": 2}
 INTS = {"term", "credit"}
 FLOATS = {"grade"}
-INT_RE = re.compile(r"^\s*[+-]?[0-9]+\s*$")
-DEC_RE = re.compile(r"^\s*[+-]?[0-9]+(\.[0-9]+)?\s*$")
+INT_RE = re.compile(r"^ *[+-]?[0-9]+ *\Z")
+DEC_RE = re.compile(r"^ *[+-]?[0-9]+(\.[0-9]+)? *\Z")
 
 
 def read_table(folder: str, name: str) -> list[dict]:
