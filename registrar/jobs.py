@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from registrar.functions import grading as G
 from registrar.plans import admin as A
-from registrar.plans import analytics, calibration, charts, models
+from registrar.plans import analytics, audit, calibration, charts, models
 from registrar.plans import browse as B
 from registrar.plans import changes as C
 from registrar.plans import gpa as P
@@ -27,7 +27,7 @@ from registrar.operators.keyed import upsert
 from registrar.schema import TABLES
 from registrar.plans.term_end import STANDING_REPORTS, summarize_term_end
 from registrar.sources import database as D
-from registrar.sources.uploads import rejected_lines
+from registrar.sources import uploads as U
 from registrar.streaming import uploads as S
 from registrar.sources.tables import AcademicTables, new_output_folder, write_and_reload, write_table
 
@@ -355,7 +355,7 @@ def apply_grade_changes(spark: SparkSession, folder: str) -> DataFrame:
     db = _db(spark, folder)
     out = new_output_folder(spark, "apply_grade_changes")
     parsed = I.parsed_once(db.uploads(), "grades")
-    write_table(rejected_lines(parsed), f"{out}/quarantine")
+    write_table(U.rejected_lines(parsed), f"{out}/quarantine")
     return write_and_reload(C.apply_grade_changes(db, parsed, db.deletions()), f"{out}/grades")
 
 
@@ -363,7 +363,7 @@ def apply_student_changes(spark: SparkSession, folder: str) -> DataFrame:
     db = _db(spark, folder)
     out = new_output_folder(spark, "apply_student_changes")
     parsed = I.parsed_once(db.uploads(), "students")
-    write_table(rejected_lines(parsed), f"{out}/quarantine")
+    write_table(U.rejected_lines(parsed), f"{out}/quarantine")
     return write_and_reload(C.apply_student_changes(db, parsed, db.deletions()), f"{out}/students")
 
 
@@ -392,6 +392,16 @@ def retake_history(spark: SparkSession, folder: str) -> DataFrame:
     return H.retake_history(db.grades, db.uploads())
 
 
+def grade_change_audit_by_user(spark: SparkSession, folder: str) -> DataFrame:
+    db = _db(spark, folder)
+    return audit.grade_change_audit(db, U.parse_table_lines(db.uploads(), "grades"))
+
+
+def grades_as_of_month_end(spark: SparkSession, folder: str) -> DataFrame:
+    db = _db(spark, folder)
+    return audit.grades_as_of_month_end(db, I.parsed_once(db.uploads(), "grades"))
+
+
 # Catalog and maintenance ---------------------------------------------------------------
 
 def create_academic_schema(spark: SparkSession, folder: str,
