@@ -44,6 +44,11 @@ def fold_accents(text: str | None) -> str | None:
     return _collapse(bare.lower())
 
 
+@pandas_udf(T.StringType())
+def _one_form_udf(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda text: _collapse(unicodedata.normalize("NFC", text)), na_action="ignore")
+
+
 @pandas_udf(T.StringType())
 def _fold_case_nfc_udf(texts: pd.Series) -> pd.Series:
     return texts.map(fold_case_nfc, na_action="ignore")
@@ -54,6 +59,11 @@ def _fold_accents_udf(texts: pd.Series) -> pd.Series:
     return texts.map(fold_accents, na_action="ignore")
 
 
+def one_form(col: Column) -> Column:
+    """Text in Unicode form NFC, without outer spaces and with single ones inside."""
+    return _one_form_udf(col)
+
+
 def folded_name(col: Column) -> Column:
     return _fold_case_nfc_udf(col)
 

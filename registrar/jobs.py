@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from registrar.functions import grading as G
 from registrar.plans import admin as A
-from registrar.plans import analytics, audit, calibration, charts, models
+from registrar.plans import analytics, audit, calibration, charts, models, planning, prerequisites, repairs
 from registrar.plans import browse as B
 from registrar.plans import changes as C
 from registrar.plans import gpa as P
@@ -402,6 +402,50 @@ def grades_as_of_month_end(spark: SparkSession, folder: str) -> DataFrame:
     return audit.grades_as_of_month_end(db, I.parsed_once(db.uploads(), "grades"))
 
 
+# Prerequisites and planning ----------------------------------------------------------------
+
+def failures_blocking_progress(spark: SparkSession, folder: str) -> DataFrame:
+    db = _db(spark, folder)
+    return prerequisites.failures_blocking_progress(db.grades, db.landing("prerequisites"))
+
+
+def subject_prerequisite_violations(spark: SparkSession, folder: str) -> DataFrame:
+    db = _db(spark, folder)
+    return prerequisites.subject_prerequisite_violations(db.grades, db.uploads(), db.landing("prerequisites"))
+
+
+def subject_failure_carryover(spark: SparkSession, folder: str) -> DataFrame:
+    db = _db(spark, folder)
+    return prerequisites.subject_failure_carryover(db.grades, db.uploads())
+
+
+def forecast_subject_demand(spark: SparkSession, folder: str, semester: int = 52) -> DataFrame:
+    return planning.forecast_subject_demand(_db(spark, folder).grades, semester)
+
+
+# Repairs ------------------------------------------------------------------------------------
+
+def repair_upload_ids(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Report grade lines with unknown ids; write those that can be mended to ``<out>/upload_lines.parquet``."""
+    db = _db(spark, folder)
+    out = out or new_output_folder(spark, "repair_upload_ids")
+    report = write_and_reload(repairs.repair_upload_ids(db, db.uploads()), f"{out}/report")
+    write_table(repairs.repaired_lines(report), f"{out}/upload_lines.parquet")
+    return report.drop("received_at", "raw_term", "raw_grade")
+
+
+def normalize_stored_text(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the tables that hold text to ``<out>/<table>.parquet`` in one form; return what changed."""
+    db = _db(spark, folder)
+    out = out or new_output_folder(spark, "normalize_stored_text")
+    rewritten = {}
+    for table in repairs.TEXT_COLUMNS:
+        both = write_and_reload(repairs.normalized_text(db.table(table), table), f"{out}/compared/{table}")
+        write_table(both.select(*TABLES[table].columns), f"{out}/{table}.parquet")
+        rewritten[table] = both
+    return repairs.changed_cells(rewritten)
+
+
 # Catalog and maintenance ---------------------------------------------------------------
 
 def create_academic_schema(spark: SparkSession, folder: str,

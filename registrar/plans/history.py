@@ -97,14 +97,16 @@ def versions(stored: DataFrame, uploads: DataFrame, table: str) -> DataFrame:
     )
 
 
-def retake_history(stored: DataFrame, uploads: DataFrame) -> DataFrame:
-    """Keys attempted in two or more distinct terms: first and last attempt and the change."""
+def attempts(stored: DataFrame, uploads: DataFrame) -> DataFrame:
+    """The different terms in which each key was graded, each with the grade of its newest entry."""
     entries = key_entries(stored, uploads, "grades").filter(F.col("term").isNotNull())
     order = F.struct(*[F.col(c) for c in _ORDER])
-    attempts = entries.groupBy("idstudent", "idsubject", "term").agg(
-        F.max_by("grade", order).alias("grade")
-    )
-    per_key = attempts.groupBy("idstudent", "idsubject").agg(
+    return entries.groupBy("idstudent", "idsubject", "term").agg(F.max_by("grade", order).alias("grade"))
+
+
+def retake_history(stored: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Keys attempted in two or more distinct terms: first and last attempt and the change."""
+    per_key = attempts(stored, uploads).groupBy("idstudent", "idsubject").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.min("term").alias("first_term"),
         F.min_by("grade", "term").alias("first_grade"),

@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 
 TABLE_NAMES = (
     "departments", "classes", "students", "subjects", "grades",
-    "upload_lines", "deletions", "legacy_grades",
+    "upload_lines", "deletions", "legacy_grades", "prerequisites",
 )
 
 
