@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from registrar.llm.common import broadcast_if_small, text_of
+from registrar.llm.common import broadcast_if_small, text_of, unused
 from registrar.llm.encoding import blocks
 from registrar.llm.hashing import buffer_of, hash_spans, mix, word_spans
 from registrar.llm.similarity import band_hashes, bands_for, link_counts, signatures, similar_items
@@ -116,9 +116,10 @@ def keep_one_of_each(docs: DataFrame, **options) -> DataFrame:
     named = join_similar(docs, count_links=False, **options).select("root", "key", "doc_id")
     named = write_and_reload(named, new_output_folder(docs.sparkSession, "classes"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key"))["key"]
-    keys = write_and_reload(named.groupBy("root").agg(first.alias("_key")).select("_key"), new_output_folder(docs.sparkSession, "kept"))
-    keyed = docs.withColumn("_key", F.xxhash64(F.col(options.get("id_col", "doc_id")).cast("long"), text_of(options.get("text_col", "text"))))
-    kept = keyed.join(broadcast_if_small(keys), "_key", "left_semi")
+    own = unused(docs, "key")
+    keys = write_and_reload(named.groupBy("root").agg(first.alias(own)).select(own), new_output_folder(docs.sparkSession, "kept"))
+    keyed = docs.withColumn(own, F.xxhash64(F.col(options.get("id_col", "doc_id")).cast("long"), text_of(options.get("text_col", "text"))))
+    kept = keyed.join(broadcast_if_small(keys), own, "left_semi")
     if not named.groupBy("key").count().filter("count > 1").isEmpty():
-        kept = kept.dropDuplicates(["_key"])  # rows that repeat a whole document
-    return kept.drop("_key")
+        kept = kept.dropDuplicates([own])  # rows that repeat a whole document
+    return kept.drop(own)

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from registrar.llm.common import WORDS, broadcast_if_small, let, text_of
+from registrar.llm.common import WORDS, broadcast_if_small, let, text_of, unused
 from registrar.llm.encoding import blocks
 from registrar.llm.hashing import mix
 from registrar.llm.similarity import band_hashes, bands_for, signatures, similar_items
@@ -104,10 +104,11 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, n: int = 6, re
     removed = extra.groupBy("key").agg(F.collect_set("line_no").alias("removed"))
 
     lines = F.split(F.col(text_col), "\n")
-    places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_removed"))
+    own, gone = unused(docs, "key"), unused(docs, "removed")
+    places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(gone))
     kept = let(lines, lambda own: F.array_join(F.transform(places, lambda i: F.get(own, i)), "\n"))
-    marked = docs.withColumn("_key", key).join(removed.select(F.col("key").alias("_key"), F.col("removed").alias("_removed")), "_key", "left")
+    marked = docs.withColumn(own, key).join(removed.select(F.col("key").alias(own), F.col("removed").alias(gone)), own, "left")
     return marked.withColumns({
-        "n_lines": F.when(F.col(text_col).isNull(), 0).otherwise(F.size(lines)), "n_removed": F.coalesce(F.size("_removed"), F.lit(0)),
-        text_col: F.when(F.col("_removed").isNull(), F.col(text_col)).otherwise(kept),
-    }).drop("_key", "_removed")
+        "n_lines": F.when(F.col(text_col).isNull(), 0).otherwise(F.size(lines)), "n_removed": F.coalesce(F.size(gone), F.lit(0)),
+        text_col: F.when(F.col(gone).isNull(), F.col(text_col)).otherwise(kept),
+    }).drop(own, gone)

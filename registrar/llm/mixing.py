@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from registrar.llm.common import WORDS, broadcast_if_small, text_of
+from registrar.llm.common import WORDS, broadcast_if_small, text_of, unused
 from registrar.llm.hashing import mix
 from registrar.sources.tables import new_output_folder, write_and_reload
 
@@ -23,6 +23,16 @@ def land(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return options[np.lexsort((many, off))[0]].astype(float)
 
 
+def make_up(chosen: np.ndarray, sizes: np.ndarray, over: float) -> np.ndarray:
+    """Change a few choices, those of the longest documents first, while that brings ``over`` tokens too many nearer to 0."""
+    chosen = chosen.copy()
+    for i in np.argsort(-sizes, kind="stable").tolist():
+        change = sizes[i] if chosen[i] == 0 else -sizes[i]
+        if abs(over + change) < abs(over):
+            chosen[i], over = 1 - chosen[i], over + change
+    return chosen
+
+
 def fly(chances: np.ndarray, sizes: np.ndarray, seed: np.ndarray) -> np.ndarray:
     """Move inclusion chances to 0 or 1 while the expected documents and tokens stay the same.
 
@@ -109,13 +119,19 @@ def mix_sources(docs: DataFrame, total: float = 1.5, weights: tuple[float, ...]
 
     def settle(last: bool):
         def of_block(block: pd.DataFrame) -> pd.DataFrame:
-            # The longest first, so that those left open at the end are short.
+            # The longest first: short ones then balance what long ones leave.
             block = block.sort_values(["size", "seed"], ascending=False, kind="stable").reset_index(drop=True)
             sizes = block["size"].to_numpy(float)
-            chances = fly(block["chance"].to_numpy(float).clip(0, 1), sizes, block["seed"].to_numpy(np.int64))
-            still = np.flatnonzero((chances > 0) & (chances < 1))
-            if last and len(still):
-                chances[still] = land(chances[still], sizes[still])
+            before = block["chance"].to_numpy(float).clip(0, 1)
+            chances = fly(before, sizes, block["seed"].to_numpy(np.int64))
+            still = (chances > 0) & (chances < 1)
+            if last and still.any():
+                # A long document may be open to the end; others make up for rounding it.
+                landed = land(chances[still], sizes[still])
+                over = float((landed - chances[still]) @ sizes[still])
+                chances[still] = landed
+                drawn = (before > 0) & (before < 1) & ~still
+                chances[drawn] = make_up(chances[drawn], sizes[drawn], over)
             return block.assign(chance=chances)
         return of_block
 
@@ -142,11 +158,11 @@ def mix_sources(docs: DataFrame, total: float = 1.5, weights: tuple[float, ...]
 def take_mix(docs: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` as often as ``mix_sources`` takes them; those taken twice come twice."""
     spark = docs.sparkSession
-    drawn = mix_sources(docs, **options)
-    copies = write_and_reload(drawn.groupBy(F.col("seed").alias("_key")).agg(
-        F.sum("copies").alias("_copies"), F.count(F.lit(1)).alias("_rows")), new_output_folder(spark, "mix_copies"))
-    keyed = docs.withColumn("_key", F.xxhash64(F.col(options.get("id_col", "doc_id")), text_of(options.get("text_col", "text"))))
-    if not copies.filter("_rows > 1").isEmpty():
-        keyed = keyed.dropDuplicates(["_key"])  # their copies are summed
-    taken = keyed.join(copies.filter("_copies > 0").drop("_rows"), "_key")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)
+    key, copies, copy = (unused(docs, name) for name in ("key", "copies", "copy"))
+    drawn = mix_sources(docs, **options).groupBy(F.col("seed").alias(key)).agg(F.sum("copies").alias(copies), F.count(F.lit(1)).alias("n"))
+    drawn = write_and_reload(drawn, new_output_folder(spark, "mix_copies"))
+    keyed = docs.withColumn(key, F.xxhash64(F.col(options.get("id_col", "doc_id")), text_of(options.get("text_col", "text"))))
+    if not drawn.filter("n > 1").isEmpty():
+        keyed = keyed.dropDuplicates([key])  # their copies are summed
+    taken = keyed.join(drawn.filter(F.col(copies) > 0).drop("n"), key)
+    return taken.withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(copies)))).select(docs.columns)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from itertools import pairwise
+from itertools import chain, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -116,6 +116,8 @@ def similar_items(bands: DataFrame, texts_of: Callable[[DataFrame], DataFrame],
     leaders = bands.groupBy("band").agg(F.min("item").alias("leader"), F.max("item").alias("last"))
     leaders = write_and_reload(leaders.filter("leader <> last").select("band", "leader"), new_output_folder(spark, "bands"))
     shared = write_and_reload(bands.join(broadcast_if_small(leaders), "band").distinct(), new_output_folder(spark, "bands"))
+    texts = write_and_reload(texts_of(shared.select("item").distinct()), new_output_folder(spark, "texts"))
+    texts_of = lambda rows: texts.join(broadcast_if_small(rows), "item")
     first = shared.filter("item <> leader").groupBy("item", "leader").agg(F.count(F.lit(1)).alias("n")).groupBy("item").agg(
         F.max_by("leader", F.struct("n", "leader")).alias("b")).withColumnRenamed("item", "a")
     found = components(compared(first, texts_of, shingles, similarity))
@@ -128,7 +130,7 @@ def similar_items(bands: DataFrame, texts_of: Callable[[DataFrame], DataFrame],
     more = compared_in_tiles(rooted, texts_of, shingles, similarity)
     if more.isEmpty():
         return found
-    joined = components(more.select(F.col("x").alias("a"), F.col("y").alias("b")))
+    joined = components(more)
     items = found.unionByName(joined.select("item", F.col("item").alias("root"))).distinct()
     joined = joined.select(F.col("item").alias("root"), F.col("root").alias("least"))
     found = items.join(broadcast_if_small(joined), "root", "left").select("item", F.coalesce("least", "root").alias("root"))
@@ -139,8 +141,13 @@ def distinct_shingles(texts: pa.Array, shingles: Callable[[pa.Array], tuple[np.n
     """The sorted set of shingles of each text."""
     for block in blocks(texts):
         hashes, counts = shingles(block)
-        ends = np.cumsum(counts)
-        yield from (np.unique(hashes[a:b]) for a, b in zip((ends - counts).tolist(), ends.tolist(), strict=True))
+        at = np.append(0, np.cumsum(counts)).tolist()
+        for a, b in pairwise(at):
+            hashes[a:b].sort()
+        new = np.append(True, hashes[1:] != hashes[:-1])
+        new[at[:-1]] = True
+        hashes, at = hashes[new], np.append(0, np.cumsum(new))[at].tolist()
+        yield from (hashes[a:b] for a, b in pairwise(at))
 
 
 def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
@@ -182,28 +189,59 @@ def in_tiles(rows: DataFrame, group: str, texts_of: Callable[[DataFrame], DataFr
     return placed.join(texts.select("item", "text"), "item").repartition("tile").sortWithinPartitions("tile")
 
 
-def alike(texts: pa.Array, shingles: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], similarity: float) -> np.ndarray:
-    """Which texts are at least this similar to which, as a square matrix."""
-    sets = list(distinct_shingles(texts, shingles))
+def alike(sets: list[np.ndarray], similarity: float) -> np.ndarray:
+    """Which sets are at least this similar to which, as a square matrix."""
     sizes, common = np.array([len(x) for x in sets]), shared_counts(sets)
     return common >= similarity * (sizes[:, None] + sizes - common) - 1e-9
 
 
+def spanning_forest(linked: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int]]]:
+    """The component of each node, named by its first node, and links that just connect the components."""
+    component = np.full(len(linked), -1)
+    forest = []
+    for first in range(len(linked)):
+        if component[first] < 0:
+            component[first], todo = first, [first]
+            while todo:
+                node = todo.pop()
+                near = np.flatnonzero(linked[node] & (component < 0)).tolist()
+                component[near] = first
+                forest += [(node, other) for other in near]
+                todo += near
+    return component, forest
+
+
+def joining_links(linked: np.ndarray, roots: np.ndarray, part: np.ndarray, alone: bool) -> list[tuple[int, int]]:
+    """Pairs of roots that a tile joins, fewer than it has roots.
+
+    A tile of two parts leaves out what the tile of either part joins.
+    """
+    names, node = np.unique(roots, return_inverse=True)
+    own, other = np.nonzero(linked & (node[:, None] != node))
+    if not len(own):
+        return []
+    same = part[own] == part[other]
+    inside = np.zeros((len(names), len(names)), bool)
+    inside[node[own[same]], node[other[same]]] = True
+    component, forest = spanning_forest(inside)
+    if not alone:
+        across = np.zeros_like(inside)
+        across[component[node[own]], component[node[other]]] = True
+        np.fill_diagonal(across, False)
+        _, forest = spanning_forest(across)
+    return [(int(names[a]), int(names[b])) for a, b in forest]
+
+
 def compared_in_tiles(rooted: DataFrame, texts_of: Callable[[DataFrame], DataFrame],
                       shingles: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], similarity: float) -> DataFrame:
-    """One link ``a, b`` for every two roots ``x, y`` with similar items in a band, from ``band, item, root``."""
+    """Links ``a, b`` between roots that join all those with similar items in a band, from ``band, item, root``."""
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in runs_of(batches, "tile"):
-            root, item = rows["root"].to_numpy(), rows["item"].to_numpy()
-            a, b = np.nonzero(alike(rows["text"], shingles, similarity) & (root[:, None] != root) & (item[:, None] < item))
-            if len(a):
-                x, y = np.minimum(root[a], root[b]), np.maximum(root[a], root[b])
-                _, one = np.unique(np.stack([x, y]), axis=1, return_index=True)
-                yield pa.RecordBatch.from_arrays([pa.array(v[one]) for v in (item[a], item[b], x, y)], ["a", "b", "x", "y"])
+        for rows, sets in tiles_of(batches, shingles):
+            links = joining_links(alike(sets, similarity), rows["root"].to_numpy(), rows["part"].to_numpy(), rows["alone"][0].as_py())
+            if links:
+                yield pa.RecordBatch.from_arrays([pa.array(v, pa.int64()) for v in zip(*links, strict=True)], ["a", "b"])
 
-    links = in_tiles(rooted, "band", texts_of).mapInArrow(check, "a long, b long, x long, y long").groupBy("x", "y").agg(
-        F.min(F.struct("a", "b")).alias("link"))
-    return write_and_reload(links.select("link.*", "x", "y"), new_output_folder(rooted.sparkSession, "links"))
+    return write_and_reload(in_tiles(rooted, "band", texts_of).mapInArrow(check, "a long, b long").distinct(), new_output_folder(rooted.sparkSession, "links"))
 
 
 def link_counts(items: DataFrame, texts_of: Callable[[DataFrame], DataFrame],
@@ -219,9 +257,9 @@ def link_counts(items: DataFrame, texts_of: Callable[[DataFrame], DataFrame],
     grouped = write_and_reload(items.select("item", "root", "copies").join(broadcast_if_small(sizes), "root"), new_output_folder(items.sparkSession, "groups"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in runs_of(batches, "tile"):
+        for rows, sets in tiles_of(batches, shingles):
             part, alone = rows["part"].to_numpy(), rows["alone"][0].as_py()
-            linked = alike(rows["text"], shingles, similarity) & ((part[:, None] == part) == alone)
+            linked = alike(sets, similarity) & ((part[:, None] == part) == alone)
             np.fill_diagonal(linked, False)
             yield pa.RecordBatch.from_arrays([rows["item"], pa.array(linked @ rows["copies"].to_numpy())], ["item", "links"])
 
@@ -230,17 +268,22 @@ def link_counts(items: DataFrame, texts_of: Callable[[DataFrame], DataFrame],
     return counted.unionByName(grouped.filter("n = 2").select("item", (F.col("all") - F.col("copies")).alias("links")))
 
 
-def runs_of(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Rows with the same value of ``column``, from batches in its order."""
+def tiles_of(batches: Iterator[pa.RecordBatch], shingles: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]],
+             ) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    """The rows of each ``tile`` with the sets of shingles of their texts, from batches in order of tiles."""
     rest = None
-    for batch in batches:
-        rows = pa.concat_batches([rest, batch]) if rest is not None else batch
-        values = rows[column].to_numpy()
+    for batch in chain(batches, [None]):  # the last tile ends with the input
+        rows = batch if rest is None else rest if batch is None else pa.concat_batches([rest, batch])
+        if rows is None or not len(rows):
+            continue
+        values = rows["tile"].to_numpy()
         cuts = [0, *(np.flatnonzero(values[1:] != values[:-1]) + 1).tolist()]
-        yield from (rows.slice(a, b - a) for a, b in pairwise(cuts))
+        if batch is None:
+            cuts.append(len(rows))
+        sets = distinct_shingles(rows["text"].slice(0, cuts[-1]), shingles)
+        for a, b in pairwise(cuts):
+            yield rows.slice(a, b - a), list(islice(sets, b - a))
         rest = rows.slice(cuts[-1])
-    if rest is not None and len(rest):
-        yield rest
 
 
 def compared(pairs: DataFrame, texts_of: Callable[[DataFrame], DataFrame],

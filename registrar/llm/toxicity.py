@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from registrar.llm.common import text_of
+from registrar.llm.encoding import blocks
 from registrar.sources.tables import new_output_folder, write_and_reload
 
 #: Letters of other scripts that look like Latin ones, and digits and signs written in place of letters.
@@ -77,9 +78,14 @@ class Scorer:
             if start == 0 or not folded[start - 1].isalnum():
                 best[start] = max(weight, best.get(start, weight))
         for start, weight in best.items():
-            before = WORD.findall(folded[max(0, start - 40) : start])
+            end = start
+            while end and not folded[end - 1].isalnum():
+                end -= 1
+            first = end
+            while first and folded[first - 1].isalnum():
+                first -= 1
             word = WORD.match(folded, start)
-            yield f"{before[-1] if before else ''} {word[0] if word else ''}", weight
+            yield f"{folded[first:end]} {word[0] if word else ''}", weight
 
     def measure(self, text: str) -> tuple[float, float]:
         """The weight of all hits outside exceptions, and that weight for each hundred words, both as logarithms."""
@@ -174,7 +180,7 @@ def _calibrated(sample: DataFrame, lexicon: Lexicon) -> Lexicon:
 
     harmless = sample.mapInArrow(phrases, "phrase string, toxic int").groupBy("phrase").agg(
         F.sum("toxic").alias("bad"), F.count(F.lit(1)).alias("n")).filter((F.col("bad") == 0) & (F.col("n") >= 3))
-    exact = Lexicon(lexicon.weights, frozenset(r["phrase"] for r in harmless.orderBy(F.desc("n"), "phrase").limit(20_000).collect()))
+    exact = Lexicon(lexicon.weights, frozenset(r["phrase"] for r in harmless.collect()))
 
     def measures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = Scorer(exact)
@@ -213,7 +219,7 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon, threshold: float = 0.7, te
     def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scorer = Scorer(lexicon)
         for batch in texts:
-            yield pa.array([scorer.score(text) for text in batch.to_pylist()], pa.float64())
+            yield pa.array([scorer.score(text) for block in blocks(batch) for text in block.to_pylist()], pa.float64())
 
     scored = F.arrow_udf(score, "double")
     return docs.withColumn("score", scored(text_of(text_col))).withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.conftest import data_dir
 
 
 def test_stages_hand_on_documents(spark, docs, rows, tmp_path):
+    docs = docs.withColumns({name: F.lit("own") for name in ("score", "predicted", "n_lines", "_key", "document")})
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([(i, 1, 0) for i in range(20)], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
     kept = docs
@@ -15,6 +18,7 @@ def test_stages_hand_on_documents(spark, docs, rows, tmp_path):
         assert after.dtypes == kept.dtypes, name
         kept = after.checkpoint()
         assert not kept.isEmpty()
+        assert kept.filter("score <> 'own' OR n_lines <> 'own' OR _key <> 'own'").isEmpty(), name
     assert corpus_pipeline.run(spark, str(tmp_path)).count() > 0
 
 

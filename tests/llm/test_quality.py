@@ -139,3 +139,17 @@ def test_mix_of_odd_rows(docs, rows):
     taken = take_mix(docs)
     assert taken.columns == docs.columns
     assert sum(len(WORD.findall(r.text or "")) for r in taken.collect()) == words
+
+
+def test_mix_makes_up_for_a_document_of_half_its_source(spark):
+    draw = random.Random(4)
+    rows = [(i, "word " * draw.randint(1, 120), "ab"[i % 2]) for i in range(600)] + [(600, "word " * 20_000, "a")]
+    got = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    for source in "ab":
+        own = [r for r in got if r.source == source]
+        assert abs(sum(r.copies * r.size for r in own) - own[0].target) <= 20
+
+
+def test_phrases_reach_back_over_long_words():
+    scorer = Scorer(Lexicon({"zorgl": 4.0}, frozenset({"m" * 60 + " zorgle"}), (-3.0, 1.0, 1.0)))
+    assert scorer.measure("m" * 60 + " " * 50 + "zorgle") == (0, 0)

@@ -14,7 +14,7 @@ import pytest
 from registrar.llm import similarity
 from registrar.llm.jaccard_join import join_similar, keep_one_of_each
 from registrar.llm.line_dedup import character_shingles, drop_repeated_lines
-from registrar.llm.similarity import components
+from registrar.llm.similarity import components, joining_links
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -23,6 +23,17 @@ def grams(words, n: int) -> frozenset:
     return frozenset(tuple(words[i : i + n]) for i in range(max(1, len(words) - n + 1)))
 
 
+def merged(items, links) -> dict:
+    """The least item that links connect each one to."""
+    group = {x: {x} for x in items}
+    for a, b in links:
+        if group[a] is not group[b]:
+            group[a] |= group[b]
+            for x in group[b]:
+                group[x] = group[a]
+    return {x: min(g) for x, g in group.items()}
+
+
 def groups(items: list, sets: dict, similarity: float) -> tuple[dict, Counter]:
     """The least item that each is connected to, and the number of its links."""
     root, links = {x: x for x in items}, Counter()
@@ -153,8 +164,26 @@ def test_tiles_of_a_crowded_band_find_all_links(spark, monkeypatch):
     sets = [grams(t, 6) for t in texts]
     expected = {(a, b) for a, b in combinations(range(120), 2) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
     assert 0 < len(expected) < 120 * 119 / 2
-    assert sorted((r.a, r.b) for r in got.collect()) == sorted(expected)
+    links = got.collect()
+    assert merged(range(120), [(r.a, r.b) for r in links]) == merged(range(120), expected)
     halves = similarity.compared_in_tiles(rows.withColumn("root", rows["item"] % 2), lambda some: some.join(stored, "item"),
                                           partial(character_shingles, n=6), 0.8).collect()
-    assert [(r.x, r.y) for r in halves] == [(0, 1)]
-    assert (halves[0].a, halves[0].b) in expected
+    assert {tuple(sorted(r)) for r in halves} == {(0, 1)}
+
+
+def test_tiles_return_fewer_links_than_roots():
+    """A tile's links join the same roots as all its pairs do, without a pair to spare."""
+    draw = np.random.default_rng(9)
+    for trial in range(200):
+        n = int(draw.integers(2, 40))
+        linked = np.triu(draw.random((n, n)) < draw.choice([0.02, 0.1, 0.6]), 1)
+        linked |= linked.T
+        roots, part = draw.integers(0, n, n) * 7, draw.integers(0, 2, n)
+        joined = lambda links: merged(roots.tolist(), links)
+
+        pairs = [(int(roots[a]), int(roots[b])) for a, b in np.argwhere(linked)]
+        inside = [(int(roots[a]), int(roots[b])) for a, b in np.argwhere(linked) if part[a] == part[b]]
+        own = joining_links(linked & (part[:, None] == part), roots, part, True)
+        across = joining_links(linked, roots, part, False)
+        assert joined(own) == joined(inside) and joined(own + across) == joined(pairs)
+        assert len(own) < len(set(roots.tolist())) and len(across) < len(set(roots.tolist()))
