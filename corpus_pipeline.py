@@ -19,15 +19,22 @@ from registrar.llm.toxicity import learn_lexicon, score_toxicity, training_rows
 from registrar.sources.tables import new_output_folder, write_and_reload
 
 
+def _apart(docs: DataFrame) -> DataFrame:
+    """Id and text, and all columns as one, so that a stage's own columns replace none."""
+    return docs.select("doc_id", "text", F.struct("*").alias("document"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a lexicon learned from the labels doesn't predict to be toxic."""
     lexicon = learn_lexicon(training_rows(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels")))
-    return score_toxicity(docs, lexicon).filter("predicted = 0").select(docs.columns)
+    return score_toxicity(_apart(docs), lexicon).filter("predicted = 0").select("document.*")
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines that came before, exactly or nearly."""
-    return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    kept = drop_repeated_lines(_apart(docs))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return kept.select(*[new.get(c, F.col("document")[c]).alias(c) for c in docs.columns])
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
