@@ -23,9 +23,10 @@ from registrar.plans import history as H
 from registrar.plans import imports as I
 from registrar.plans import quality as Q
 from registrar.plans import reports as R
-from registrar.operators.keyed import upsert
+from registrar.operators.keyed import keys_to_meet, upsert
 from registrar.schema import TABLES
-from registrar.plans.term_end import STANDING_REPORTS, summarize_term_end
+from registrar.plans.completeness import missing_grade_entries as missing_entries
+from registrar.plans.term_end import STANDING_REPORTS, changed_entries, summarize_term_end
 from registrar.sources import database as D
 from registrar.sources import uploads as U
 from registrar.streaming import uploads as S
@@ -300,6 +301,15 @@ def upload_quarantine(spark: SparkSession, folder: str, database: str | None = N
     return D.save_table(report, _database(spark, database), "upload_quarantine")
 
 
+def report_changes_after_import(spark: SparkSession, folder: str) -> DataFrame:
+    """Who enters or leaves the scholarship and warning lists because of the uploads."""
+    db = _db(spark, folder)
+    out = new_output_folder(spark, "report_changes_after_import")
+    uploads = db.uploads()
+    imported = {t: write_and_reload(I.merge_uploads(db.table(t), uploads, t), f"{out}/{t}") for t in TABLES}
+    return changed_entries(db, AcademicTables(**imported))
+
+
 def end_of_term_run(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
     """Import all uploads into a database, run and store the standing reports there, and sum them up.
 
@@ -367,6 +377,26 @@ def apply_student_changes(spark: SparkSession, folder: str) -> DataFrame:
     return write_and_reload(C.apply_student_changes(db, parsed, db.deletions()), f"{out}/students")
 
 
+def erase_deleted_students(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the tables that hold student data to ``<out>/<table>.parquet`` without that of deleted students.
+
+    Returns the rows removed from each table per erased student.
+    """
+    db = _db(spark, folder)
+    out = out or new_output_folder(spark, "erase_deleted_students")
+    left = C.apply_student_changes(db, U.parse_table_lines(db.uploads(), "students"), db.deletions())
+    erased = write_and_reload(C.erased_students(db.deletions(), left), f"{out}/erased")
+    ids = keys_to_meet(erased)
+    tables = {"students": db.students, "grades": db.grades, "legacy_grades": db.legacy_grades(), "upload_lines": C.line_student(db.uploads())}
+    report = erased
+    for (name, rows), count in zip(tables.items(), ("student_rows", "grade_rows", "legacy_rows", "upload_rows"), strict=True):
+        kept = rows.join(ids, "idstudent", "left_anti")
+        write_table(kept.drop("idstudent") if name == "upload_lines" else kept.select(*rows.columns), f"{out}/{name}.parquet")
+        removed = rows.join(ids, "idstudent", "left_semi").groupBy("idstudent").agg(F.count(F.lit(1)).alias(count))
+        report = report.join(removed, "idstudent", "left").fillna(0, [count])
+    return report
+
+
 # History ---------------------------------------------------------------------------
 
 def superseded_grade_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -402,6 +432,11 @@ def grades_as_of_month_end(spark: SparkSession, folder: str) -> DataFrame:
     return audit.grades_as_of_month_end(db, I.parsed_once(db.uploads(), "grades"))
 
 
+def missing_grade_entries(spark: SparkSession, folder: str, share: float = 0.8) -> DataFrame:
+    db = _db(spark, folder)
+    return missing_entries(db.students, db.grades, share)
+
+
 # Prerequisites and planning ----------------------------------------------------------------
 
 def failures_blocking_progress(spark: SparkSession, folder: str) -> DataFrame:

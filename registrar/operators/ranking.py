@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from registrar.sources.tables import workspace
+from registrar.operators.keyed import BROADCAST_ROWS, keys_to_meet
+from registrar.sources.tables import new_output_folder, workspace, write_and_reload
 
 
 def top_k_per_group(
@@ -31,18 +32,15 @@ def top_k_per_group(
 def extreme_rows(df: DataFrame, group: Sequence[str], value: str, side: str = "max") -> DataFrame:
     """Rows equal to their group's maximum (or minimum) non-NULL ``value``.
 
-    The extreme is a partial aggregation, joined back on (group, value); a
-    skewed group never lands in one task, and ties are all kept.
+    The extremes are a partial aggregation, written and, while they are few,
+    broadcast; so the rows are not shuffled by a skewed group.  Ties are all kept.
     """
     if side not in ("max", "min"):
         raise ValueError("side must be 'max' or 'min'")
     agg = F.max(value) if side == "max" else F.min(value)
     best = df.groupBy(*group).agg(agg.alias(value)).filter(F.col(value).isNotNull())
-    return df.join(best, [*group, value], "left_semi")
-
-
-# Small sides are broadcast only below this many rows, checked before the hint.
-BROADCAST_ROWS = 1_000_000
+    best = write_and_reload(best, new_output_folder(df.sparkSession, "extremes"))
+    return df.join(keys_to_meet(best), [*group, value], "left_semi")
 
 
 def group_mean(df: DataFrame, group: Sequence[str], value: str, alias: str,

@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from registrar.functions.fields import field_at, quoted_fields
 from registrar.operators.keyed import delete_keys
 from registrar.plans.imports import merge_lines
 from registrar.schema import TABLES
+from registrar.sources import uploads as U
 from registrar.sources.tables import AcademicTables
 
 
@@ -84,3 +86,15 @@ def apply_student_changes(db: AcademicTables, parsed: DataFrame, deletions: Data
         .agg(F.max("requested_at").alias("deleted_at"))
     )
     return _survivors(merged, [(times, ["idstudent"])]).select(*spec.columns)
+
+
+def erased_students(deletions: DataFrame, left: DataFrame) -> DataFrame:
+    """The different ids that requests delete from the students and that ``left``, the resulting table, doesn't hold."""
+    asked = requests_for(deletions, "students").select(F.col("first_key").alias("idstudent")).distinct()
+    return asked.join(left.select("idstudent"), "idstudent", "left_anti")
+
+
+def line_student(uploads: DataFrame) -> DataFrame:
+    """Landing rows with the ``idstudent`` that a data line of a student or grade file is about, else null."""
+    about = F.col("file_name").rlike("^(students|grades)_") & U.is_data_line(F.col("line_no"), F.col("line"))
+    return uploads.withColumn("idstudent", F.when(about, field_at(quoted_fields(F.col("line")), 0)))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from registrar import jobs
 from tests import upload_reference as ref
 from tests.compare import assert_same_rows, spark_rows
@@ -125,3 +127,29 @@ def test_retakes_superseded_conflicts(spark, odd_dir):
         for g, ps in groups.items() if len({(p["term"], p["grade"]) for p in ps}) >= 2
     ]
     assert_same_rows(spark_rows(jobs.conflicting_upload_rows(spark, odd_dir)), conflicts, "conflicts")
+
+
+def test_deleted_students_are_erased(spark, odd_dir, tmp_path):
+    left = {r[0] for r in _replay(odd_dir, "students")}
+    erased = {first for first, _, _ in _deletion_times(odd_dir, "students")} - left
+    tables = {name: ref.read_table(odd_dir, name) for name in ("students", "grades", "legacy_grades", "upload_lines")}
+
+    def student(name, row):
+        if name != "upload_lines":
+            return row["idstudent"]
+        about = row["file_name"].startswith(("students_", "grades_")) and ref.data_line(row)
+        return ref.parse(row, "students")["idstudent"] if about else None
+
+    removed = {name: Counter(student(name, r) for r in rows) for name, rows in tables.items()}
+    expected = [(i, *(removed[name][i] for name in tables)) for i in erased]
+    out = str(tmp_path / "out")
+    assert_same_rows(spark_rows(jobs.erase_deleted_students(spark, odd_dir, out)), expected, "erased")
+    for name, rows in tables.items():
+        got = spark.read.parquet(f"{out}/{name}.parquet")
+        kept = [tuple(ref.to_utc(v) for v in r.values()) for r in rows if student(name, r) not in erased]
+        assert_same_rows(spark_rows(got.select(*rows[0])), kept, name)
+
+    # A second run finds nothing left to erase.
+    for name in ("departments", "classes", "subjects", "deletions"):
+        spark.read.parquet(f"{odd_dir}/{name}.parquet").write.parquet(f"{out}/{name}.parquet")
+    assert_same_rows(spark_rows(jobs.erase_deleted_students(spark, out)), [(i, 0, 0, 0, 0) for i in erased], "second run")

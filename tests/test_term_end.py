@@ -16,6 +16,7 @@ from registrar.sources.database import save_table
 from registrar.sources.tables import AcademicTables
 from tests import upload_reference as ref
 from tests.compare import assert_same_rows, spark_rows
+from tests.conftest import duck
 from tests.imported import imported_database
 
 
@@ -113,3 +114,29 @@ def test_saved_reports_are_replaced(spark, sf_dir, database):
     assert spark.table(f"{database}.failed_students").count() == 0
     one = spark_rows(jobs.save_student_gpa(spark, sf_dir, database=database))
     assert_same_rows(spark_rows(jobs.save_student_gpa(spark, sf_dir, database=database)), one, "gpa")
+
+
+def test_changes_of_the_lists(spark, odd_dir):
+    before, after = duck(odd_dir), imported_database(odd_dir)
+
+    def lists(con):
+        paid = con.execute(reference_sql("scholarship_all_departments")).df()
+        warned = con.execute(reference_sql("academic_warning_all_departments")).fetchall()
+        return {("scholarship", s, int(t)) for s, t in zip(paid.idstudent, paid.term, strict=True)} | {("academic_warning", r[0], None) for r in warned}
+
+    grades = [{r[:2]: r[2:] for r in con.execute("SELECT idstudent, idsubject, term, grade FROM grades").fetchall()} for con in (before, after)]
+    moved = defaultdict(int)
+    for key, now in grades[1].items():
+        moved[key[0]] += key not in grades[0] or grades[0][key] != now
+    old, new = lists(before), lists(after)
+    expected = [(*e, "left" if e in old else "entered", moved[e[1]]) for e in old ^ new]
+    assert expected
+    assert_same_rows(spark_rows(jobs.report_changes_after_import(spark, odd_dir)), expected, "changed entries")
+
+
+def test_rebuilt_database_holds_the_imports(spark, odd_dir, database):
+    counts = {r.table_name: r.row_count for r in jobs.rebuild_database(spark, odd_dir, database).collect()}
+    for table in TABLES:
+        expected = ref.imported(odd_dir, table)
+        assert counts[table] == len(expected)
+        assert_same_rows(spark_rows(spark.table(f"{database}.{table}")), expected, table)
