@@ -137,10 +137,10 @@ def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     given = texts.select("key", "text").join(following.select(F.col("key").alias("taker"), F.col("next_key").alias("key"), "cut"), "key")
     given = given.dropDuplicates(["taker"]) if _repeats(sizes) else given
     given = given.select(F.col("taker").alias("key"), "cut", F.expr("left(text, cut)").alias("beginning"), stretch_digests(F.col("text")).alias("c"))
-    joined = texts.select("key", "text").join(given, "key")
+    joined = texts.join(given, "key")
     edited = F.concat(F.expr("left(text, length(text) - cut)"), F.col("beginning"))
-    rows = joined.select("key", "c", F.length("text").cast("long").alias("n_chars"), stretch_digests(F.col("text")).alias("a"), edited.alias("edited"))
-    rows = rows.select("key", "n_chars", "a", "c", stretch_digests(F.col("edited")).alias("b"), F.sha2("edited", 256).alias("edited_sha256"))
+    rows = joined.select("doc_id", "c", F.length("text").cast("long").alias("n_chars"), stretch_digests(F.col("text")).alias("a"), edited.alias("edited"))
+    rows = rows.select("doc_id", "n_chars", "a", "c", stretch_digests(F.col("edited")).alias("b"), F.sha2("edited", 256).alias("edited_sha256"))
     tables = rows.select("*", table_of(F.col("a")).alias("ta"), table_of(F.col("b")).alias("tb"), table_of(F.col("c")).alias("tc"))
 
     def like(other: str) -> Column:
@@ -148,11 +148,9 @@ def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         different = F.coalesce(difference(F.col("ta"), F.col(f"t{other}")), F.size(F.array_except(a, b)) + F.size(F.array_except(b, a)))
         return likeness(F.size(a), F.size(b), different)
 
-    result = write_and_reload(tables.select(
-        "key", "n_chars", "edited_sha256", as_string(F.col("ta")).alias("fingerprint"), as_string(F.col("tb")).alias("edited_fingerprint"),
+    return write_and_reload(tables.select(
+        "doc_id", "n_chars", "edited_sha256", as_string(F.col("ta")).alias("fingerprint"), as_string(F.col("tb")).alias("edited_fingerprint"),
         like("b").alias("near_edited"), like("c").alias("near_next")), new_output_folder(spark, "fingerprints"))
-    named = sizes.select("doc_id", "key")
-    return named.join(result.dropDuplicates(["key"]) if _repeats(sizes) else result, "key").drop("key")
 
 
 def _repeats(sizes: DataFrame) -> bool:
