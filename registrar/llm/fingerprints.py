@@ -133,11 +133,13 @@ def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     texts = texts.withColumn("key", F.xxhash64("doc_id", "text"))
     sizes = write_and_reload(texts.select("doc_id", "key", F.length("text").alias("n_chars")), new_output_folder(spark, "sizes"))
     cut = F.floor(F.col("n_chars") / 3).cast("int")
-    following = next_in_order(sizes.select("doc_id", "key").distinct()).join(sizes.select("key", cut.alias("cut")).distinct(), "key")
-    given = texts.select("key", "text").join(following.select(F.col("key").alias("taker"), F.col("next_key").alias("key"), "cut"), "key")
-    given = given.dropDuplicates(["taker"]) if _repeats(sizes) else given
-    given = given.select(F.col("taker").alias("key"), "cut", F.expr("left(text, cut)").alias("beginning"), stretch_digests(F.col("text")).alias("c"))
-    joined = texts.join(given, "key")
+    following = next_in_order(sizes.select("doc_id", "key").distinct()).join(sizes.select("key", "doc_id", cut.alias("cut")), "key")
+    # Both joins take the same columns of the texts, so that Spark shuffles them once.
+    once = texts.select("key", "text")
+    once = once.dropDuplicates(["key"]) if _repeats(sizes) else once
+    given = once.join(following.select("doc_id", F.col("key").alias("taker"), F.col("next_key").alias("key"), "cut"), "key")
+    given = given.select("doc_id", F.col("taker").alias("key"), "cut", F.expr("left(text, cut)").alias("beginning"), stretch_digests(F.col("text")).alias("c"))
+    joined = once.join(given, "key")
     edited = F.concat(F.expr("left(text, length(text) - cut)"), F.col("beginning"))
     rows = joined.select("doc_id", "c", F.length("text").cast("long").alias("n_chars"), stretch_digests(F.col("text")).alias("a"), edited.alias("edited"))
     rows = rows.select("doc_id", "n_chars", "a", "c", stretch_digests(F.col("edited")).alias("b"), F.sha2("edited", 256).alias("edited_sha256"))
@@ -148,9 +150,9 @@ def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         different = F.coalesce(difference(F.col("ta"), F.col(f"t{other}")), F.size(F.array_except(a, b)) + F.size(F.array_except(b, a)))
         return likeness(F.size(a), F.size(b), different)
 
-    return write_and_reload(tables.select(
+    return tables.select(
         "doc_id", "n_chars", "edited_sha256", as_string(F.col("ta")).alias("fingerprint"), as_string(F.col("tb")).alias("edited_fingerprint"),
-        like("b").alias("near_edited"), like("c").alias("near_next")), new_output_folder(spark, "fingerprints"))
+        like("b").alias("near_edited"), like("c").alias("near_next"))
 
 
 def _repeats(sizes: DataFrame) -> bool:
