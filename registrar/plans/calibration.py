@@ -13,8 +13,8 @@ with n and R the row count and residual sum of a student or subject.  It is
 solved by Jacobi-preconditioned conjugate gradients.  The grade rows are
 hash-partitioned and sorted by student once and checkpointed, so each
 matrix-vector product is a per-student window plus a partial aggregation by
-subject: no shuffle of the grade rows per iteration, and no pairs of a
-student's subjects are ever formed.  The subject-space vectors are small
+subject, without pairs of a student's subjects.  An iteration still moves the
+grade rows by student.  The subject-space vectors are small
 DataFrames, broadcast to the rows while their size stays under a checked
 bound and joined by shuffle beyond it.  The system matrix has all eigenvalues
 at least 1, so a residual norm below ``tol`` bounds the error of every b_j by
