@@ -6,14 +6,16 @@ import gzip
 import hashlib
 import random
 import re
+from collections import Counter
 from itertools import chain, pairwise
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import EqualTo, GreaterThan
 from tests.llm.conftest import prose
 
-from registrar.llm.fingerprints import fingerprint_edits
+from registrar.llm.fingerprints import differing_stretches, fingerprint_edits, fingerprints, keys_of, peeled
 from registrar.llm.warc import WarcReader, read_warc, write_warc
 
 
@@ -113,3 +115,33 @@ def test_edited_texts_of_any_length_stay_alike(spark):
     got = fingerprint_edits(spark.createDataFrame(rows, "doc_id long, text string")).filter("doc_id % 2 = 1").collect()
     assert len(got) == len(texts)
     assert all(r.near_edited > 0.4 for r in got)
+
+
+def test_two_fingerprints_give_back_what_differs(docs, rows):
+    got = fingerprint_edits(docs.filter("doc_id is not null")).distinct()
+    found = differing_stretches(got, "fingerprint", "edited_fingerprint", "doc_id").collect()
+    n_found = Counter(r.pair for r in found)
+    assert len({(r.pair, r.digest) for r in found}) == len(found)
+    assert {r.in_first for r in found} == {True, False}
+    for r in got.collect():
+        assert (n_found[r.doc_id] == 0) == (r.near_edited == 1.0)
+    again = differing_stretches(got, "fingerprint", "fingerprint", "doc_id")
+    assert again.isEmpty()
+    assert differing_stretches(got.limit(0), "fingerprint", "edited_fingerprint", "doc_id").isEmpty()
+
+
+def test_tables_grow_until_all_keys_come_back():
+    draw = np.random.default_rng(3)
+    sizes = [0, 1, 2, 3, 40, 41, 5000, *[12] * 400]
+    a = [draw.integers(-(2**63), 2**63 - 1, n) for n in sizes]
+    b = [np.concatenate([own[: len(own) // 2], draw.integers(-(2**63), 2**63 - 1, n)]) for own, n in zip(a, reversed(sizes), strict=True)]
+    sides = [(keys_of(np.concatenate(x)), np.repeat(np.arange(len(x)), [len(y) for y in x])) for x in (a, b)]
+    start = np.full(len(sizes), 8)
+    width, (keys, text) = peeled(sides, start)
+    assert (start == 8).all() and width.max() > 1000
+    left = [set() for _ in sizes]
+    for key, i in zip(keys.tolist(), text.tolist(), strict=True):
+        assert key not in left[i]
+        left[i].add(key)
+    assert left == [set(keys_of(x).tolist()) ^ set(keys_of(y).tolist()) for x, y in zip(a, b, strict=True)]
+    assert len(fingerprints(sides[0], len(sizes))[1]) == len(sizes)
