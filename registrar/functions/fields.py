@@ -100,3 +100,29 @@ def to_int(text: Column) -> Column:
 def to_float(text: Column) -> Column:
     """FLOAT for a decimal with optional '.' fraction, else NULL."""
     return _typed(text, DECIMAL_PATTERN, "float")
+
+
+def shortest_decimal(value: Column) -> Column:
+    """The shortest decimal that reads back as the same FLOAT, without exponent and with a decimal place.
+
+    NULL for NULL, NaN and infinities.
+    """
+    wide = value.cast("double")
+    # Nine significant digits tell any two FLOATs apart.
+    tries = [F.format_string(f"%.{digits}e", wide) for digits in range(9)]
+    shortest = F.coalesce(*[F.when(text.cast("float") == value, text) for text in tries])
+    # A transform computes the text once, however often the body uses it.
+    plain = F.get(F.transform(F.array(shortest), _without_exponent), F.lit(0))
+    return F.when(F.abs(wide) < float("inf"), plain)
+
+
+def _without_exponent(number: Column) -> Column:
+    """``-1.5e+03`` as ``-1500.0``."""
+    sign = F.when(number.startswith("-"), "-").otherwise("")
+    digits = F.regexp_replace(F.substring_index(number, "e", 1), "[-.]", "")
+    point = F.substring_index(number, "e", -1).cast("int") + 1
+    # Zeros on either side give the point a digit before and after it.
+    whole = F.greatest(point, F.lit(1))
+    padded = F.concat(F.repeat(F.lit("0"), F.greatest(1 - point, F.lit(0))), digits, F.repeat(F.lit("0"), F.greatest(whole + 1 - F.length(digits), F.lit(0))))
+    fraction = F.regexp_replace(F.substring(padded, whole + 1, F.length(padded)), "(?<=.)0+$", "")
+    return F.concat(sign, F.left(padded, whole), F.lit("."), fraction)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from registrar.functions import grading as G
 from registrar.plans import admin as A
-from registrar.plans import analytics, audit, calibration, charts, models, planning, prerequisites, repairs
+from registrar.plans import analytics, audit, calibration, charts, exports, models, planning, prerequisites, repairs
 from registrar.plans import browse as B
 from registrar.plans import changes as C
 from registrar.plans import gpa as P
@@ -481,6 +481,15 @@ def normalize_stored_text(spark: SparkSession, folder: str, out: str | None = No
     return repairs.changed_cells(rewritten)
 
 
+def export_database_csv(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Save all five tables as CSV files that the import reads back; return each stored row's line.
+
+    A database rebuilt from older uploads lacks every later change; one rebuilt from these files doesn't.
+    """
+    db = _db(spark, folder)
+    return exports.export_tables({table: db.table(table) for table in TABLES}, out or new_output_folder(spark, "export_database_csv"))
+
+
 # Catalog and maintenance ---------------------------------------------------------------
 
 def create_academic_schema(spark: SparkSession, folder: str,

@@ -9,7 +9,7 @@ the same on a batch DataFrame and on a stream.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from registrar.functions import fields as FX
@@ -19,6 +19,15 @@ from registrar.schema import TABLES, UPLOAD_LINES
 LINE_ORDER = ("received_at", "file_name", "line_no")
 
 
+def read_exported_files(spark: SparkSession, path: str) -> DataFrame:
+    """Exported CSV files at ``path`` as rows of the landing table, received when they were written."""
+    files = spark.read.text(path).select("file_name", "value", F.col("_metadata.file_modification_time").alias("received_at"),
+                                         F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("id"))
+    # A file has a bounded number of lines.
+    number = F.row_number().over(Window.partitionBy("file_name").orderBy("block", "id"))
+    return files.select("file_name", number.alias("line_no"), "received_at", F.col("value").alias("line"))
+
+
 def target_of(file_name: Column) -> Column:
     """The stored table a file feeds, or NULL for files that carry no data."""
     prefix = F.substring_index(file_name, "_", 1)
