@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registrar.sources.tables import new_output_folder, write_and_reload
@@ -21,6 +21,23 @@ _PACKED = "_latest"
 #: Keys are broadcast only up to this many rows, checked before the hint.
 BROADCAST_ROWS = 1_000_000
 
+#: Rows that one task sorts or groups at a time.
+ROWS_PER_TASK = 500_000
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Partitions for ``rows`` rows: the session's number, or more where a task would get too many."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), rows // ROWS_PER_TASK + 1)
+
+
+def dealt_out(df: DataFrame, rows: int, *key: str) -> DataFrame:
+    """``df``, of about ``rows`` rows, dealt out by ``key`` so that a task's share doesn't grow with the table.
+
+    Joins and groups by ``key`` that follow need no further shuffle.  A small
+    table is left as it is.
+    """
+    return df.repartition(tasks_for(df.sparkSession, rows), *key) if rows > ROWS_PER_TASK else df
+
 
 def latest_per_key(
     df: DataFrame, key: Sequence[str], order: Sequence[str], values: Sequence[str]

@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from registrar.functions import grading as G
+from registrar.operators.keyed import dealt_out
 from registrar.operators.ranking import rank_within_groups
 from registrar.plans.reports import term_gpa_rows
 from registrar.sources.tables import AcademicTables
 
 
 def _with_credit(db: AcademicTables, grades: DataFrame | None = None) -> DataFrame:
-    grades = db.grades if grades is None else grades
+    # Every report here looks at a student's grades together.
+    grades = dealt_out(db.grades if grades is None else grades, db.grades.count(), "idstudent")
     return grades.join(db.subjects.select("idsubject", "credit"), "idsubject", "left")
 
 
