@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from registrar.functions import grading as G
+from registrar.operators.keyed import dealt_out
 from registrar.operators.ranking import extreme_rows, group_mean, top_k_per_group
 from registrar.sources.tables import AcademicTables
 
@@ -73,13 +74,13 @@ def scholarship_all_departments(
 def _subject_rows(db: AcademicTables, subject: str | None) -> DataFrame:
     """grades ⋈ students ⋈ subjects, optionally for one subject name."""
     subjects = db.subjects.select("idsubject", "namesubject")
+    students = db.students.select("idstudent", "namestudent")
+    grades = db.grades.select("idstudent", "idsubject", "grade")
     if subject is not None:
-        subjects = subjects.filter(F.col("namesubject") == F.lit(subject))
-    return (
-        db.grades.select("idstudent", "idsubject", "grade")
-        .join(subjects, "idsubject")
-        .join(db.students.select("idstudent", "namestudent"), "idstudent")
-    )
+        return grades.join(subjects.filter(F.col("namesubject") == F.lit(subject)), "idsubject").join(students, "idstudent")
+    # Subject names join last, so that they aren't shuffled with every grade.
+    known = grades.filter("idstudent IS NOT NULL AND idsubject IS NOT NULL")
+    return dealt_out(known, db.grades.count(), "idstudent").join(students, "idstudent").join(subjects, "idsubject")
 
 
 def _classified(rows: DataFrame, subjects: DataFrame) -> DataFrame:

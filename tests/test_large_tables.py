@@ -7,6 +7,7 @@ import pytest
 
 from registrar.operators import keyed
 from registrar.plans.gpa import department_term_summary
+from registrar.plans.reports import classify_students_all_subjects
 from registrar.sources.tables import AcademicTables
 
 
@@ -26,5 +27,10 @@ def dealt(db) -> str:
 
 
 def test_grades_are_dealt_out_by_their_number(db):
-    for report in (department_term_summary,):
+    for report in (department_term_summary, classify_students_all_subjects):
         assert dealt(db) in plan(report(db)), report.__name__
+
+
+def test_subject_names_are_not_shuffled_with_grades(db):
+    exchanged = plan(classify_students_all_subjects(db)).split("REPARTITION_BY_NUM")[1].split("FileScan")[0]
+    assert "namesubject" not in exchanged
