@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +12,9 @@ from pyspark.sql import functions as F
 from registrar.operators.keyed import BROADCAST_ROWS, keys_to_meet
 from registrar.sources.tables import new_output_folder, workspace, write_and_reload
 
+#: Rows per key are counted by so many hashes.
+KEY_HASHES = 100_000
+
 
 def top_k_per_group(
     df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int, rank_col: str | None = None
@@ -103,23 +108,55 @@ def rank_within_groups(
 
 def collapse_repeats(
     df: DataFrame, key: Sequence[str], order: Sequence[str], values: Sequence[str],
-    time_col: str, partitions: int | None = None,
+    time_col: str, partitions: int | None = None, most: int = 1_000_000,
 ) -> DataFrame:
     """Versions of each key: rows whose ``values`` differ from the previous row's.
 
     Rows of a key are taken in ``order``; a row equal to its predecessor in
     every value (NULL equal to NULL) is merged into it.  Output: the input
     columns plus ``version`` (1-based), ``valid_to`` (``time_col`` of the next
-    version) and ``is_current``.
+    version) and ``is_current``.  Rows without a key have no version.
 
-    Safe when one key holds a large share of the rows: rows are
-    range-partitioned by (key, order), so a big key spans many partitions;
-    comparisons across a partition boundary and version offsets come from
-    small per-(partition, key) summaries.
+    Rows are shuffled once, by key.  Only where a key may hold more than
+    ``most`` rows are they spread over several tasks: rows are counted by a hash
+    of the key, which takes next to no shuffle, and those of crowded hashes go
+    through :func:`_collapse_long`.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     key, order, values = list(key), list(order), list(values)
+    df = df.dropna(subset=key)
+    hashed = F.pmod(F.hash(*key), F.lit(KEY_HASHES))
+    crowded = [r[0] for r in df.groupBy(hashed).count().filter(F.col("count") > most).collect()]
+    if not crowded:
+        return _collapse_short(df, key, order, values, time_col, n)
+    short = _collapse_short(df.filter(~hashed.isin(crowded)), key, order, values, time_col, n)
+    return short.unionByName(_collapse_long(df.filter(hashed.isin(crowded)), key, order, values, time_col, n))
+
+
+def _collapse_short(df: DataFrame, key: list[str], order: list[str], values: list[str], time_col: str, n: int) -> DataFrame:
+    """Versions of keys whose rows fit one task each."""
+    history = Window.partitionBy(*key).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    packed = F.struct(*[F.col(c) for c in values])
+    with_prev = df.repartition(n, *key).withColumn("_prev", F.lag(packed).over(history))
+    equal = reduce(and_, [F.col(c).eqNullSafe(F.col("_prev")[c]) for c in values], F.lit(True))
+    changed = with_prev.filter(F.col("_prev").isNull() | ~equal)
+    return changed.select(
+        *df.columns,
+        F.row_number().over(history).alias("version"),
+        F.lead(time_col).over(history).alias("valid_to"),
+        F.lead(F.lit(1)).over(history).isNull().alias("is_current"),
+    )
+
+
+def _collapse_long(df: DataFrame, key: list[str], order: list[str], values: list[str], time_col: str, n: int) -> DataFrame:
+    """Versions of keys with any number of rows.
+
+    Rows are range-partitioned by (key, order), so a big key spans many
+    partitions; comparisons across a partition boundary and version offsets
+    come from small per-(partition, key) summaries.
+    """
+    spark = df.sparkSession
     workspace(spark)
     spread = (
         df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in key + order])

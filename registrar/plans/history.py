@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from registrar.operators.keyed import tasks_for
 from registrar.operators.ranking import collapse_repeats
 from registrar.schema import TABLES
 from registrar.sources import uploads as U
@@ -84,13 +85,13 @@ def versions(stored: DataFrame, uploads: DataFrame, table: str) -> DataFrame:
     """SCD type-2 history: one row per change of a key's non-key values.
 
     Consecutive entries with equal values (NULL equal to NULL) merge into the
-    earlier one.  The ordering work is range-partitioned, so a key with a
-    very long history is spread over many tasks.
+    earlier one.  A key with a very long history is spread over many tasks.
     """
     spec = TABLES[table]
     key, values = list(spec.key), spec.value_columns
     entries = key_entries(stored, uploads, table)
-    history = collapse_repeats(entries, key, _ORDER, values, "received_at")
+    tasks = tasks_for(stored.sparkSession, stored.count() + uploads.count())
+    history = collapse_repeats(entries, key, _ORDER, values, "received_at", tasks)
     return history.select(
         *key, "version", *values,
         F.col("received_at").alias("valid_from"), "valid_to", "is_current",

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
 
 import pytest
 
 from registrar.operators import keyed
+from registrar.operators.ranking import collapse_repeats
 from registrar.plans.gpa import department_term_summary
+from registrar.plans.history import versions
 from registrar.plans.reports import classify_students_all_subjects
 from registrar.sources.tables import AcademicTables
 
@@ -34,3 +37,16 @@ def test_grades_are_dealt_out_by_their_number(db):
 def test_subject_names_are_not_shuffled_with_grades(db):
     exchanged = plan(classify_students_all_subjects(db)).split("REPARTITION_BY_NUM")[1].split("FileScan")[0]
     assert "namesubject" not in exchanged
+
+
+def test_history_shuffles_entries_once(db):
+    windows = plan(versions(db.grades, db.landing("upload_lines"), "grades"))
+    assert windows.count("REPARTITION_BY_NUM") == 1 and "_part" not in windows
+
+
+def test_long_histories_equal_short_ones(spark):
+    rows = [("long", i, float(i), i // 3 % 2) for i in range(900)] + [(f"k{j}", i, float(i), i % 2) for j in range(20) for i in range(4)]
+    df = spark.createDataFrame([*rows, (None, 1, 1.0, 1)], "k string, o int, t double, v int")
+    collapsed = partial(collapse_repeats, df, ["k"], ["o"], ["v"], "t", 8)
+    short, spread = (sorted(map(tuple, collapsed(most=most).collect())) for most in (1_000_000, 100))
+    assert short == spread and len(short) == 300 + 80
