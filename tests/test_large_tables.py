@@ -10,6 +10,7 @@ from registrar.operators import keyed
 from registrar.operators.ranking import collapse_repeats
 from registrar.plans.gpa import department_term_summary
 from registrar.plans.history import versions
+from registrar.plans.models import student_clusters
 from registrar.plans.reports import classify_students_all_subjects
 from registrar.sources.tables import AcademicTables
 
@@ -34,6 +35,12 @@ def test_grades_are_dealt_out_by_their_number(db):
         assert dealt(db) in plan(report(db)), report.__name__
 
 
+def test_clusters_have_every_graded_student_once(db):
+    rows = student_clusters(db, 3).select("idstudent").collect()
+    expected = db.grades.filter("grade BETWEEN 0 AND 10").select("idstudent").distinct().count()
+    assert len(rows) == len(set(rows)) == expected
+
+
 def test_subject_names_are_not_shuffled_with_grades(db):
     exchanged = plan(classify_students_all_subjects(db)).split("REPARTITION_BY_NUM")[1].split("FileScan")[0]
     assert "namesubject" not in exchanged
