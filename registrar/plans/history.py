@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from registrar.operators.keyed import tasks_for
+from registrar.operators.keyed import dealt_out, tasks_for
 from registrar.operators.ranking import collapse_repeats
 from registrar.schema import TABLES
 from registrar.sources import uploads as U
@@ -101,6 +101,7 @@ def versions(stored: DataFrame, uploads: DataFrame, table: str) -> DataFrame:
 def attempts(stored: DataFrame, uploads: DataFrame) -> DataFrame:
     """The different terms in which each key was graded, each with the grade of its newest entry."""
     entries = key_entries(stored, uploads, "grades").filter(F.col("term").isNotNull())
+    entries = dealt_out(entries, stored.count() + uploads.count(), "idstudent")
     order = F.struct(*[F.col(c) for c in _ORDER])
     return entries.groupBy("idstudent", "idsubject", "term").agg(F.max_by("grade", order).alias("grade"))
 

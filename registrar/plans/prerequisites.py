@@ -71,11 +71,11 @@ def subject_failure_carryover(grades: DataFrame, uploads: DataFrame) -> DataFram
     Only first attempts count, and only with a grade.  Pairs are made within
     each student's record and counted before they are shuffled.
     """
-    first = _records(grades, uploads).select("idstudent", F.filter("attempts", lambda a: ~F.exists(
-        "attempts", lambda b: (b["idsubject"] == a["idsubject"]) & (b["term"] < a["term"])) & a["grade"].isNotNull()).alias("firsts"))
-    one = first.select("firsts", F.explode("firsts").alias("a"))
-    pairs = one.select("a", F.explode(F.filter("firsts", lambda b: b["term"] > F.col("a.term"))).alias("b"))
-    bad = pairs.select(F.col("a.idsubject").alias("first_subject"), F.col("b.idsubject").alias("second_subject"), failed("a.grade").alias("x"), failed("b.grade").alias("y"))
+    first = attempts(grades, uploads).groupBy("idstudent", "idsubject").agg(F.min("term").alias("term"), F.min_by("grade", "term").alias("grade"))
+    records = first.filter("grade IS NOT NULL").groupBy("idstudent").agg(F.collect_list(F.struct("idsubject", "term", failed("grade").alias("failed"))).alias("firsts"))
+    one = records.select("firsts", F.inline("firsts").alias("first_subject", "first_term", "x"))
+    pairs = one.select("first_subject", "first_term", "x", F.inline("firsts").alias("second_subject", "second_term", "y"))
+    bad = pairs.filter("first_term < second_term")
     counts = bad.groupBy("first_subject", "second_subject").agg(
         F.count(F.lit(1)).alias("students"), F.count_if("x").alias("failed_first"), F.count_if("y").alias("failed_second"),
         F.count_if(F.col("x") & F.col("y")).alias("failed_both"))

@@ -11,6 +11,7 @@ from registrar.operators.ranking import collapse_repeats
 from registrar.plans.gpa import department_term_summary
 from registrar.plans.history import versions
 from registrar.plans.models import student_clusters
+from registrar.plans.prerequisites import subject_failure_carryover
 from registrar.plans.reports import classify_students_all_subjects
 from registrar.sources.tables import AcademicTables
 
@@ -57,3 +58,7 @@ def test_long_histories_equal_short_ones(spark):
     collapsed = partial(collapse_repeats, df, ["k"], ["o"], ["v"], "t", 8)
     short, spread = (sorted(map(tuple, collapsed(most=most).collect())) for most in (1_000_000, 100))
     assert short == spread and len(short) == 300 + 80
+
+
+def test_pairs_of_subjects_need_no_functions_per_row(db):
+    assert "filter(firsts" not in plan(subject_failure_carryover(db.grades, db.landing("upload_lines")))
