@@ -113,7 +113,12 @@ def shortest_decimal(value: Column) -> Column:
     shortest = F.coalesce(*[F.when(text.cast("float") == value, text) for text in tries])
     # A transform computes the text once, however often the body uses it.
     plain = F.get(F.transform(F.array(shortest), _without_exponent), F.lit(0))
-    return F.when(F.abs(wide) < float("inf"), plain)
+    # Different decimals of up to six digits are different FLOATs, so one decimal place that reads back is the shortest.
+    tenths = F.round(wide * 10).cast("long")
+    size = F.abs(tenths)
+    short = F.concat(F.when(tenths < 0, "-").otherwise(""), F.floor(size / 10).cast("string"), F.lit("."), (size % 10).cast("string"))
+    has_short = size.between(1, 999_999) & ((tenths / 10).cast("float") == value)
+    return F.when(has_short, short).when(F.abs(wide) < float("inf"), plain)
 
 
 def _without_exponent(number: Column) -> Column:

@@ -5,7 +5,9 @@ from __future__ import annotations
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
+from registrar.functions.fields import shortest_decimal
 from registrar.operators import keyed
 from registrar.operators.ranking import collapse_repeats
 from registrar.plans.gpa import department_term_summary
@@ -62,3 +64,9 @@ def test_long_histories_equal_short_ones(spark):
 
 def test_pairs_of_subjects_need_no_functions_per_row(db):
     assert "filter(firsts" not in plan(subject_failure_carryover(db.grades, db.landing("upload_lines")))
+
+
+def test_one_decimal_place_reads_back(spark):
+    values = [7.3, 0.1, -0.5, 10.0, 0.0, -0.0, 99999.9, 100000.1, 0.05, 8.25, 16777216.0, 1e-7]
+    df = spark.createDataFrame([(v,) for v in values], "v float").select(shortest_decimal(F.col("v")).alias("t"))
+    assert [r.t for r in df.collect()] == ["7.3", "0.1", "-0.5", "10.0", "0.0", "-0.0", "99999.9", "100000.1", "0.05", "8.25", "16777216.0", "0.0000001"]
