@@ -58,11 +58,11 @@ def scholarship_all_departments(
     db: AcademicTables, min_credits: int = G.SCHOLARSHIP_CREDITS
 ) -> DataFrame:
     """The scholarship list of every department and every (non-NULL) term at once."""
+    # The warning list shuffles the same rows, so a job that makes both lists shuffles them once.
     credits = (
-        db.grades.filter(F.col("term").isNotNull() & G.passed("grade"))
-        .join(db.subjects.select("idsubject", "credit"), "idsubject")
+        _credited(db.grades.filter(F.col("term").isNotNull()), db.subjects, db.grades.count())
         .groupBy("idstudent", "term")
-        .agg(F.sum("credit").alias("total_credit"))
+        .agg(F.sum(F.when(G.passed("grade"), F.col("credit"))).alias("total_credit"))
         .filter(F.col("total_credit") >= F.lit(min_credits))
     )
     return credits.join(_department_students(db, None), "idstudent").select(
@@ -285,9 +285,18 @@ def failure_rate_pivot(
     return rows.groupBy("nameclass").agg(*cells)
 
 
-def term_gpa_rows(grades: DataFrame, subjects: DataFrame) -> DataFrame:
-    """Credit-weighted 4-point GPA per (idstudent, term), grades left-joined to subjects."""
+def _credited(grades: DataFrame, subjects: DataFrame, size: int) -> DataFrame:
+    """Grades with their subject's credit, NULL if unknown, dealt out by student."""
     rows = grades.join(subjects.select("idsubject", "credit"), "idsubject", "left")
+    return dealt_out(rows.select("idstudent", "term", "grade", "credit"), size, "idstudent")
+
+
+def term_gpa_rows(grades: DataFrame, subjects: DataFrame, size: int | None = None) -> DataFrame:
+    """Credit-weighted 4-point GPA per (idstudent, term), grades left-joined to subjects.
+
+    ``size`` is about the number of grades, where counting them takes long.
+    """
+    rows = _credited(grades, subjects, grades.count() if size is None else size)
     return rows.groupBy("idstudent", "term").agg(
         F.count(F.lit(1)).alias("subjects"),
         F.sum("credit").alias("credits"),
@@ -321,14 +330,14 @@ def _flag_falls(term_gpas: DataFrame, terms: str) -> DataFrame:
     return spread.filter(flagged).select("idstudent", "term", "gpa", falls.alias("decreasing_terms"))
 
 
-def _academic_warning(db: AcademicTables, department: str | None, terms: str) -> DataFrame:
+def _academic_warning(db: AcademicTables, department: str | None, terms: str, size: int | None = None) -> DataFrame:
     people = _department_students(db, department).select(
         "idstudent", "namestudent", "nameclass", "namedepartment"
     )
     grades = db.grades.filter(F.col("term").isNotNull())
     if department is not None:
         grades = grades.join(people.select("idstudent"), "idstudent", "left_semi")
-    per_term = term_gpa_rows(grades, db.subjects).select("idstudent", "term", "gpa")
+    per_term = term_gpa_rows(grades, db.subjects, size).select("idstudent", "term", "gpa")
     history = _flag_falls(per_term, terms).join(people, "idstudent")
     return history.select(
         "idstudent", "namestudent", "nameclass", "namedepartment", "term",
@@ -348,9 +357,9 @@ def academic_warning(
     return _academic_warning(db, department, terms)
 
 
-def academic_warning_all_departments(db: AcademicTables) -> DataFrame:
-    """The academic warning list over every student with a known department."""
-    return _academic_warning(db, None, "first")
+def academic_warning_all_departments(db: AcademicTables, size: int | None = None) -> DataFrame:
+    """The academic warning list over every student with a known department; ``size`` as in :func:`term_gpa_rows`."""
+    return _academic_warning(db, None, "first", db.grades.count() if size is None else size)
 
 
 def failing_grades(db: AcademicTables) -> DataFrame:

@@ -14,7 +14,7 @@ from registrar.plans.gpa import department_term_summary
 from registrar.plans.history import versions
 from registrar.plans.models import student_clusters
 from registrar.plans.prerequisites import subject_failure_carryover
-from registrar.plans.reports import classify_students_all_subjects
+from registrar.plans.reports import academic_warning_all_departments, classify_students_all_subjects, scholarship_all_departments
 from registrar.sources.tables import AcademicTables
 
 
@@ -34,7 +34,7 @@ def dealt(db) -> str:
 
 
 def test_grades_are_dealt_out_by_their_number(db):
-    for report in (department_term_summary, classify_students_all_subjects):
+    for report in (department_term_summary, classify_students_all_subjects, academic_warning_all_departments, scholarship_all_departments):
         assert dealt(db) in plan(report(db)), report.__name__
 
 
@@ -49,6 +49,13 @@ def test_subject_names_are_not_shuffled_with_grades(db):
     assert "namesubject" not in exchanged
 
 
+def test_both_lists_shuffle_the_same_grades(spark, db):
+    both = scholarship_all_departments(db).select("idstudent").union(academic_warning_all_departments(db).select("idstudent"))
+    both.collect()
+    text = plan(both)
+    assert "ReusedExchange" in text[:text.index("Initial Plan")]
+
+
 def test_history_shuffles_entries_once(db):
     windows = plan(versions(db.grades, db.landing("upload_lines"), "grades"))
     assert windows.count("REPARTITION_BY_NUM") == 1 and "_part" not in windows
