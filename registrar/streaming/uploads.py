@@ -139,14 +139,15 @@ def stream_academic_warnings(
     db = AcademicTables.load(spark, folder)
     landed = LandedLines(db.grades, "grades", out)
     path = f"{out}/warnings"
-    schema = academic_warning_all_departments(db).schema
+    size = db.grades.count()
+    schema = academic_warning_all_departments(db, size).schema
     if added(spark, path, schema).filter(F.col(BATCH) == -1).isEmpty():
-        add_batch(academic_warning_all_departments(db), path, -1)
+        add_batch(academic_warning_all_departments(db, size), path, -1)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         landed.add(batch, batch_id)
         students = landed.touched(batch_id, ["idstudent"])
-        now = academic_warning_all_departments(replace(db, grades=landed.table_after(batch_id, students)))
+        now = academic_warning_all_departments(replace(db, grades=landed.table_after(batch_id, students)), size)
         add_batch(students.join(now, "idstudent", "left").select(*schema.fieldNames()), path, batch_id)
 
     stream = upload_stream(spark, *(source or landing_source(folder)), max_files_per_trigger)
