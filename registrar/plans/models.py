@@ -37,10 +37,12 @@ def student_clusters(db: AcademicTables, k: int = 6, seed: int = 7) -> DataFrame
     graded = db.grades.filter(F.col("grade").between(0, 10)).select(
         "idstudent", "grade", subject_area(F.col("idsubject")).alias("area")
     )
-    wide = dealt_out(graded, db.grades.count(), "idstudent").filter("idstudent IS NOT NULL").groupBy("idstudent").agg(
-        F.count(F.lit(1)).alias("graded"), F.avg("grade").alias("mean_grade"),
-        *[F.avg(F.when(F.col("area") == a, F.col("grade"))).alias(a) for a in areas],
+    graded = dealt_out(graded, db.grades.count(), "idstudent")
+    per_area = graded.groupBy("idstudent").pivot("area", areas).agg(F.avg("grade"))
+    overall = graded.groupBy("idstudent").agg(
+        F.count(F.lit(1)).alias("graded"), F.avg("grade").alias("mean_grade")
     )
+    wide = overall.join(per_area, "idstudent")
     filled = wide.select(
         "idstudent", "graded", "mean_grade",
         *[F.coalesce(F.col(f"`{a}`"), F.col("mean_grade")).alias(f"area_{a}") for a in areas],
