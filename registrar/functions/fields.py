@@ -114,10 +114,9 @@ def shortest_decimal(value: Column) -> Column:
     # A transform computes the text once, however often the body uses it.
     plain = F.get(F.transform(F.array(shortest), _without_exponent), F.lit(0))
     # Different decimals of up to six digits are different FLOATs, so one decimal place that reads back is the shortest.
-    tenths = F.round(wide * 10).cast("long")
-    size = F.abs(tenths)
-    short = F.concat(F.when(tenths < 0, "-").otherwise(""), F.floor(size / 10).cast("string"), F.lit("."), (size % 10).cast("string"))
-    has_short = size.between(1, 999_999) & ((tenths / 10).cast("float") == value)
+    tenths = F.round(F.abs(wide) * 10).try_cast("long")
+    short = F.concat(F.when(wide < 0, "-").otherwise(""), F.floor(tenths / 10).cast("string"), F.lit("."), (tenths % 10).cast("string"))
+    has_short = tenths.between(1, 999_999) & ((tenths / 10).cast("float") == F.abs(value))
     return F.when(has_short, short).when(F.abs(wide) < float("inf"), plain)
 
 
