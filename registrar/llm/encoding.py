@@ -130,6 +130,18 @@ def blocks(texts: pa.Array) -> Iterator[pa.Array]:
         start = stop
 
 
+def in_blocks(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches``, about a block of bytes of the text ``column`` at a time.
+
+    The ids of a whole batch, and what is made from them, take several times the room of its texts.
+    """
+    for batch in batches:
+        start = 0
+        for texts in blocks(batch[column]):
+            yield batch.slice(start, len(texts))
+            start += len(texts)
+
+
 def encode_joined(words: list[str], encode: Callable[[list[str]], list[list[int]]], begins: np.ndarray,
                   together: int = 200) -> list[list[int]]:
     """Ids of words that start with a space, many to a call.

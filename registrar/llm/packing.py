@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from registrar.llm.common import text_of
-from registrar.llm.encoding import memo_of
+from registrar.llm.encoding import in_blocks, memo_of
 from registrar.sources.tables import new_output_folder, write_and_reload
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, place long"
@@ -180,7 +180,7 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 2048
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo, part = memo_of(tokenizer_file, definition), TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64)
-        for batch in batches:
+        for batch in in_blocks(batches, "text"):
             ids, counts = memo.ids(batch["text"])
             ends = np.cumsum(counts)
             data = memoryview(np.insert(ids, ends, end_id).astype("<u4").tobytes())

@@ -24,7 +24,7 @@ from pyspark.sql.datasource import (
 from pyspark.sql.types import StructType
 
 from registrar.llm.common import register, text_of
-from registrar.llm.encoding import memo_of
+from registrar.llm.encoding import in_blocks, memo_of
 from registrar.llm.storage import locate, read_bytes, write_bytes
 
 MAGIC = b"TOKENS01"
@@ -227,7 +227,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo = memo_of(tokenizer_file, definition)
-        for batch in batches:
+        for batch in in_blocks(batches, "text"):
             ids, counts = memo.ids(batch["text"])
             ends = np.cumsum(counts)
             data = np.insert(ids, ends, end_id).astype("<u4").tobytes()

@@ -7,12 +7,15 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from registrar.llm.encoding import in_blocks
+from registrar.llm.hashing import BLOCK
 from registrar.llm.packing import complete_bins, pack
 from registrar.llm.token_counts import count_tokens
 from registrar.llm.token_files import EliasFano, read_token_files, write_token_files
@@ -98,6 +101,14 @@ def test_packing_places_every_token_once(docs, rows, tokenizer_dir, encode):
     assert len(sequences) <= -(-sum(r.length for r in got) // 2048) + 1
 
 
+def test_texts_are_encoded_a_block_at_a_time():
+    texts = [None, "", *["a word " * 10_000] * 30, "x" * 2 * BLOCK, "end"]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(len(texts))), "text": texts})
+    got = list(in_blocks([batch, batch.slice(0, 0), batch.slice(1, 3)], "text"))
+    assert [r for part in got for r in part.to_pylist()] == [*batch.to_pylist(), *batch.slice(1, 3).to_pylist()]
+    assert all(part.num_rows == 1 or sum(len(t or "") for t in part["text"].to_pylist()) <= BLOCK for part in got)
+
+
 def fewest_bins(sizes: tuple[int, ...], capacity: int) -> int:
     """The least number of bins, by trying every way to fill the first."""
     if not sizes:
