@@ -32,9 +32,11 @@ def quoted_fields(line: Column) -> Column:
     """Array of field values: split outside quotes, unquoted, empty ones NULL.
 
     Each field is cleaned once inside a single ``transform``, so later
-    references to single fields are cheap array lookups.
+    references to single fields are cheap array lookups.  Lines without a
+    quote, which are most, need no matching of quotes.
     """
-    return F.transform(split_quoted(line), lambda f: F.nullif(unquote(f), F.lit("")))
+    matched = F.transform(split_quoted(line), lambda f: F.nullif(unquote(f), F.lit("")))
+    return F.when(line.contains('"'), matched).otherwise(plain_fields(line))
 
 
 def plain_fields(line: Column) -> Column:

@@ -338,7 +338,8 @@ def _academic_warning(db: AcademicTables, department: str | None, terms: str, si
     if department is not None:
         grades = grades.join(people.select("idstudent"), "idstudent", "left_semi")
     per_term = term_gpa_rows(grades, db.subjects, size).select("idstudent", "term", "gpa")
-    history = _flag_falls(per_term, terms).join(people, "idstudent")
+    # Sorting reads its input twice; dealt out again, that is the few flagged rows and not every grade.
+    history = _flag_falls(per_term, terms).join(people, "idstudent").repartition("idstudent", "term")
     return history.select(
         "idstudent", "namestudent", "nameclass", "namedepartment", "term",
         F.col("gpa").alias("gpa_per_term"), "decreasing_terms",

@@ -56,6 +56,11 @@ def test_both_lists_shuffle_the_same_grades(spark, db):
     assert "ReusedExchange" in text[:text.index("Initial Plan")]
 
 
+def test_sorting_the_warning_list_does_not_judge_students_again(db):
+    sorted_rows = plan(academic_warning_all_departments(db)).split("rangepartitioning")[1]
+    assert "REPARTITION_BY_COL" in sorted_rows[:sorted_rows.index("Window")]
+
+
 def test_history_shuffles_entries_once(db):
     windows = plan(versions(db.grades, db.landing("upload_lines"), "grades"))
     assert windows.count("REPARTITION_BY_NUM") == 1 and "_part" not in windows
