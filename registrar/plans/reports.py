@@ -330,7 +330,9 @@ def _flag_falls(term_gpas: DataFrame, terms: str) -> DataFrame:
     return spread.filter(flagged).select("idstudent", "term", "gpa", falls.alias("decreasing_terms"))
 
 
-def _academic_warning(db: AcademicTables, department: str | None, terms: str, size: int | None = None) -> DataFrame:
+def _academic_warning(
+    db: AcademicTables, department: str | None, terms: str, size: int | None = None, ordered: bool = True
+) -> DataFrame:
     people = _department_students(db, department).select(
         "idstudent", "namestudent", "nameclass", "namedepartment"
     )
@@ -338,12 +340,12 @@ def _academic_warning(db: AcademicTables, department: str | None, terms: str, si
     if department is not None:
         grades = grades.join(people.select("idstudent"), "idstudent", "left_semi")
     per_term = term_gpa_rows(grades, db.subjects, size).select("idstudent", "term", "gpa")
-    # Sorting reads its input twice; dealt out again, that is the few flagged rows and not every grade.
-    history = _flag_falls(per_term, terms).join(people, "idstudent").repartition("idstudent", "term")
-    return history.select(
+    history = _flag_falls(per_term, terms).join(people, "idstudent").select(
         "idstudent", "namestudent", "nameclass", "namedepartment", "term",
         F.col("gpa").alias("gpa_per_term"), "decreasing_terms",
-    ).orderBy("idstudent", "term")
+    )
+    # Sorting reads its input twice; dealt out again, that is the few flagged rows and not every grade.
+    return history.repartition("idstudent", "term").orderBy("idstudent", "term") if ordered else history
 
 
 def academic_warning(
@@ -358,9 +360,12 @@ def academic_warning(
     return _academic_warning(db, department, terms)
 
 
-def academic_warning_all_departments(db: AcademicTables, size: int | None = None) -> DataFrame:
-    """The academic warning list over every student with a known department; ``size`` as in :func:`term_gpa_rows`."""
-    return _academic_warning(db, None, "first", db.grades.count() if size is None else size)
+def academic_warning_all_departments(db: AcademicTables, size: int | None = None, ordered: bool = True) -> DataFrame:
+    """The academic warning list over every student with a known department; ``size`` as in :func:`term_gpa_rows`.
+
+    Jobs that work on with the list take it as it comes, not ``ordered``: that saves two shuffles of it.
+    """
+    return _academic_warning(db, None, "first", db.grades.count() if size is None else size, ordered)
 
 
 def failing_grades(db: AcademicTables) -> DataFrame:

@@ -16,7 +16,7 @@ from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,7 +26,7 @@ from registrar.plans.imports import parsed_once
 from registrar.plans.reports import academic_warning_all_departments
 from registrar.schema import TABLES, UPLOAD_LINES
 from registrar.sources import uploads as U
-from registrar.sources.tables import AcademicTables, new_output_folder
+from registrar.sources.tables import AcademicTables, new_output_folder, write_and_reload
 
 BATCH = "batch"
 
@@ -83,8 +83,9 @@ class LandedLines:
         return added(self.stored.sparkSession, f"{self.out}/lines", self.schema)
 
     def touched(self, batch_id: int, columns: list[str]) -> DataFrame:
-        """The different values that the lines of a batch have in ``columns``."""
-        return keys_to_meet(self.lines().filter(F.col(BATCH) == batch_id).select(*columns).distinct())
+        """The different values that the lines of a batch have in ``columns``, written as they are met several times."""
+        values = self.lines().filter(F.col(BATCH) == batch_id).select(*columns).distinct()
+        return keys_to_meet(write_and_reload(values, new_output_folder(self.stored.sparkSession, "touched_keys")))
 
     def table_after(self, batch_id: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The table after a batch, or all of them; with ``only``, just the rows that match its columns."""
@@ -130,25 +131,28 @@ def stream_academic_warnings(
 ) -> DataFrame:
     """The academic warning list, kept current as grade uploads stream in.
 
-    A batch judges only the students it has lines of, by all their grades, and
-    adds their rows of the list, or one without a term for a student who isn't
-    on it.  So students enter and leave the list with the batch that changes
-    their grades.  Arguments are as in :func:`stream_keyed_uploads`.
+    A batch judges only the students it has lines of, by all their grades.  It
+    adds their rows of the list, and for each of them one without a term, which
+    takes a student off the list who has no other.  So students enter and leave
+    the list with the batch that changes their grades.  Arguments are as in
+    :func:`stream_keyed_uploads`.
     """
     out = out or new_output_folder(spark, "stream_academic_warnings")
     db = AcademicTables.load(spark, folder)
     landed = LandedLines(db.grades, "grades", out)
     path = f"{out}/warnings"
     size = db.grades.count()
-    schema = academic_warning_all_departments(db, size).schema
+    listed = academic_warning_all_departments(db, size, ordered=False)
+    schema = listed.schema
     if added(spark, path, schema).filter(F.col(BATCH) == -1).isEmpty():
-        add_batch(academic_warning_all_departments(db, size), path, -1)
+        add_batch(listed, path, -1)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         landed.add(batch, batch_id)
         students = landed.touched(batch_id, ["idstudent"])
-        now = academic_warning_all_departments(replace(db, grades=landed.table_after(batch_id, students)), size)
-        add_batch(students.join(now, "idstudent", "left").select(*schema.fieldNames()), path, batch_id)
+        judged = replace(db, students=db.students.join(students, "idstudent", "left_semi"), grades=landed.table_after(batch_id, students))
+        now = academic_warning_all_departments(judged, size, ordered=False)
+        add_batch(now.unionByName(students, allowMissingColumns=True), path, batch_id)
 
     stream = upload_stream(spark, *(source or landing_source(folder)), max_files_per_trigger)
     run_to_end(stream, sink, f"{out}/checkpoint", "stream_academic_warnings")
@@ -157,8 +161,8 @@ def stream_academic_warnings(
 
 def current_warnings(entries: DataFrame) -> DataFrame:
     """The list after all its entries: of each student the rows of the newest batch, if they have a term."""
-    newest = entries.groupBy("idstudent").agg(F.max(BATCH).alias(BATCH))
-    return entries.join(newest, ["idstudent", BATCH], "left_semi").filter("term IS NOT NULL").drop(BATCH).distinct()
+    newest = F.max(BATCH).over(Window.partitionBy("idstudent"))
+    return entries.withColumn("_newest", newest).filter(f"{BATCH} = _newest AND term IS NOT NULL").drop(BATCH, "_newest").distinct()
 
 
 def _term_counts(grades: DataFrame, sign: int = 1) -> DataFrame:

@@ -61,6 +61,12 @@ def test_sorting_the_warning_list_does_not_judge_students_again(db):
     assert "REPARTITION_BY_COL" in sorted_rows[:sorted_rows.index("Window")]
 
 
+def test_a_list_to_work_on_is_not_dealt_out_again(db):
+    ordered, loose = (academic_warning_all_departments(db, ordered=o) for o in (True, False))
+    assert "rangepartitioning" not in plan(loose) and "REPARTITION_BY_COL" not in plan(loose)
+    assert sorted(map(str, loose.collect())) == sorted(map(str, ordered.collect()))
+
+
 def test_history_shuffles_entries_once(db):
     windows = plan(versions(db.grades, db.landing("upload_lines"), "grades"))
     assert windows.count("REPARTITION_BY_NUM") == 1 and "_part" not in windows

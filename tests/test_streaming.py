@@ -147,3 +147,22 @@ def test_students_enter_and_leave_the_warning_list(spark, tmp_path):
     assert land(4, "21,Z,3,9.0") == of("21", 2.0) + of("22", 1.0)  # older than the line before
     entries = spark.read.parquet(str(tmp_path / "out" / "warnings"))
     assert {r.idstudent for r in entries.filter("batch >= 0").collect()} == {"21"}
+
+
+def test_current_warnings_shuffle_entries_once(spark):
+    """Made-up entries: 21 left the list, 22 came back, 23 was replayed and has no names, 24 was never touched."""
+    rows = [("21", "An", 1, -1), ("21", None, None, 0), ("22", "Hà", 1, -1), ("22", None, None, 0), ("22", "Hà", 2, 1), ("22", None, None, 1),
+            ("23", None, 3, 0), ("23", None, 3, 0), ("23", None, None, 0), ("24", "", 1, -1), ("24", "", 2, -1)]
+    current = S.current_warnings(spark.createDataFrame(rows, "idstudent string, namestudent string, term int, batch long"))
+    assert sorted(map(tuple, current.collect())) == [("22", "Hà", 2), ("23", None, 3), ("24", "", 1), ("24", "", 2)]
+    assert current._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange") == 1
+
+
+def test_touched_students_are_found_once(spark, tmp_path):
+    """Made-up lines: the students of a batch are read back, not worked out for each table that they meet."""
+    landed = S.LandedLines(spark.createDataFrame([], TABLES["grades"].schema), "grades", str(tmp_path))
+    lines = [("grades_1.csv", n, dt.datetime(2024, 1, 1), text) for n, text in enumerate(("header", "21,X,1,5", "21,Y,1,5", "22,X,1,5", ",X,1,5"), 1)]
+    landed.add(spark.createDataFrame(lines, UPLOAD_LINES), 0)
+    students = landed.touched(0, ["idstudent"])
+    assert sorted(r.idstudent for r in students.collect()) == ["21", "22"]
+    assert "Exchange" not in students._jdf.queryExecution().executedPlan().toString()
