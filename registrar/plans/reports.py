@@ -55,12 +55,12 @@ def scholarship(
 
 
 def scholarship_all_departments(
-    db: AcademicTables, min_credits: int = G.SCHOLARSHIP_CREDITS
+    db: AcademicTables, min_credits: int = G.SCHOLARSHIP_CREDITS, size: int | None = None
 ) -> DataFrame:
-    """The scholarship list of every department and every (non-NULL) term at once."""
+    """The scholarship list of every department and every (non-NULL) term at once; ``size`` as in :func:`term_gpa_rows`."""
     # The warning list shuffles the same rows, so a job that makes both lists shuffles them once.
     credits = (
-        _credited(db.grades.filter(F.col("term").isNotNull()), db.subjects, db.grades.count())
+        _credited(db.grades.filter(F.col("term").isNotNull()), db.subjects, db.grades.count() if size is None else size)
         .groupBy("idstudent", "term")
         .agg(F.sum(F.when(G.passed("grade"), F.col("credit"))).alias("total_credit"))
         .filter(F.col("total_credit") >= F.lit(min_credits))

@@ -33,20 +33,27 @@ def summarize_term_end(reports: dict[str, DataFrame]) -> DataFrame:
         F.sum("failure_rate").alias("failure_rate"), F.sum("warned_students").alias("warned_students"))
 
 
+def moved_entries(before: AcademicTables, after: AcademicTables) -> DataFrame:
+    """The entries of the scholarship and warning lists that only one of two states of the tables has."""
+    def entries(db: AcademicTables, state: str) -> DataFrame:
+        size = db.grades.count()
+        # A union keeps the columns of its first part; named anew, they don't hide that both lists shuffle the same grades.
+        student, term = (F.col(c).alias(c) for c in ("idstudent", "term"))
+        scholarships = R.scholarship_all_departments(db, size=size).select(F.lit("scholarship").alias("report"), student, term)
+        warned = R.academic_warning_all_departments(db, size).select(F.lit("academic_warning").alias("report"), "idstudent", F.lit(None).cast("int").alias("term"))
+        return scholarships.unionByName(warned.distinct()).withColumn("state", F.lit(state))
+
+    both = entries(before, "left").unionByName(entries(after, "entered"))
+    return both.groupBy("report", "idstudent", "term").agg(F.min("state").alias("change"), F.max("state").alias("other")).filter("change = other").drop("other")
+
+
 def changed_entries(before: AcademicTables, after: AcademicTables) -> DataFrame:
     """Who enters or leaves the scholarship and warning lists between two states of the tables.
 
     ``changed_grades`` counts the student's subjects whose term or grade
     differs; 0 means that something else, such as a subject's credit, moved them.
     """
-    def entries(db: AcademicTables, state: str) -> DataFrame:
-        scholarships = R.scholarship_all_departments(db).select(F.lit("scholarship").alias("report"), "idstudent", "term")
-        warned = R.academic_warning_all_departments(db).select(F.lit("academic_warning").alias("report"), "idstudent", F.lit(None).cast("int").alias("term"))
-        return scholarships.unionByName(warned.distinct()).withColumn("state", F.lit(state))
-
-    both = entries(before, "left").unionByName(entries(after, "entered"))
-    moved = both.groupBy("report", "idstudent", "term").agg(F.min("state").alias("change"), F.max("state").alias("other")).filter("change = other").drop("other")
-    moved = write_and_reload(moved, new_output_folder(before.grades.sparkSession, "changed_entries"))
+    moved = write_and_reload(moved_entries(before, after), new_output_folder(before.grades.sparkSession, "changed_entries"))
     students = keys_to_meet(moved.select("idstudent").distinct())
     grades = before.grades.unionByName(after.grades).join(students, "idstudent", "left_semi")
     value = F.struct("term", "grade")

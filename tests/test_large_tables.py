@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from dataclasses import replace
 from functools import partial
 
 import pytest
@@ -15,6 +17,7 @@ from registrar.plans.history import versions
 from registrar.plans.models import student_clusters
 from registrar.plans.prerequisites import subject_failure_carryover
 from registrar.plans.reports import academic_warning_all_departments, classify_students_all_subjects, scholarship_all_departments
+from registrar.plans.term_end import moved_entries
 from registrar.sources.tables import AcademicTables
 
 
@@ -56,6 +59,19 @@ def test_both_lists_shuffle_the_same_grades(spark, db):
     assert "ReusedExchange" in text[:text.index("Initial Plan")]
 
 
+def test_comparing_lists_shuffles_the_grades_of_each_state_once(spark, db):
+    """Made-up states: one without the grades of the first term, one in which students have no id or come twice."""
+    first = replace(db, grades=db.grades.filter("term > 1"))
+    odd = replace(db, students=db.students.unionByName(db.students.limit(50)), grades=db.grades.unionByName(spark.createDataFrame([(None, None, 1, 9.0), (None, "X", None, None)], db.grades.schema)))
+    for before, after in ((db, first), (first, odd)):
+        moved = moved_entries(before, after)
+        rows = {tuple(r) for r in moved.collect()}
+        shuffled = re.findall(r"^[ :+-]*Exchange .*REPARTITION_BY_NUM", plan(moved).split("Initial Plan")[0], re.M)
+        assert len(shuffled) == 2
+        lists = [{("scholarship", r.idstudent, r.term) for r in scholarship_all_departments(s).collect()} | {("academic_warning", r.idstudent, None) for r in academic_warning_all_departments(s).collect()} for s in (before, after)]
+        assert rows == {(*e, "left" if e in lists[0] else "entered") for e in lists[0] ^ lists[1]} and rows
+
+
 def test_sorting_the_warning_list_does_not_judge_students_again(db):
     sorted_rows = plan(academic_warning_all_departments(db)).split("rangepartitioning")[1]
     assert "REPARTITION_BY_COL" in sorted_rows[:sorted_rows.index("Window")]
