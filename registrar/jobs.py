end_of_term_run: sum up grades once for all three reports

Symptom: closing a term read and shuffled all imported grades for each report.
Evidence: on 6.9 million stored grades and 2.1 million uploaded lines, 66.9 million rows were read and 834 MB of shuffle written; the grades were scanned three times and counted twice more.
Fix: sums per student and term are written once, and the scholarship list, failure rates and warning list are made from them. Reports run on their own work as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1455 -> 1202 s, shuffle 9.12 -> 7.69 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 3.34 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 411 -> 453 MB; at 6 GB of input CPU 6390 -> 5040 s, shuffle 59.79 -> 49.34 GB, spill 21.56 -> 11.01 GB, read 26.37 -> 24.92 GB, longest task 38 -> 33 s, peak JVM execution memory of a task 1309 -> 1309 MB; with hot keys, at 1 GB of input CPU 1278 -> 1127 s, shuffle 9.12 -> 7.69 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 3.34 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 411 -> 453 MB.

@@ -329,7 +329,8 @@ def end_of_term_run(spark: SparkSession, folder: str, database: str | None = Non
         rejected.append(refused.select(F.lit(table).alias("target_table"), "*"))
     D.save_table(reduce(DataFrame.unionByName, rejected), database, "rejected_lines")
     imported = AcademicTables.in_database(spark, database)
-    reports = {name: D.save_table(report(imported), database, name) for name, report in STANDING_REPORTS.items()}
+    sums = write_and_reload(R.term_sums(imported), new_output_folder(spark, "term_sums"))
+    reports = {name: D.save_table(report(imported, sums=sums), database, name) for name, report in STANDING_REPORTS.items()}
     return summarize_term_end(reports)
 
 

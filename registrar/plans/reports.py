@@ -13,7 +13,7 @@ aggregations joined back rather than windows over a possibly hot group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from registrar.functions import grading as G
@@ -55,22 +55,27 @@ def scholarship(
 
 
 def scholarship_all_departments(
-    db: AcademicTables, min_credits: int = G.SCHOLARSHIP_CREDITS, size: int | None = None
+    db: AcademicTables, min_credits: int = G.SCHOLARSHIP_CREDITS, size: int | None = None, sums: DataFrame | None = None
 ) -> DataFrame:
-    """The scholarship list of every department and every (non-NULL) term at once; ``size`` as in :func:`term_gpa_rows`."""
-    # The warning list shuffles the same rows, so a job that makes both lists shuffles them once.
-    credits = (
-        _credited(db.grades.filter(F.col("term").isNotNull()), db.subjects, db.grades.count() if size is None else size)
-        .groupBy("idstudent", "term")
-        .agg(F.sum(F.when(G.passed("grade"), F.col("credit"))).alias("total_credit"))
-        .filter(F.col("total_credit") >= F.lit(min_credits))
-    )
+    """The scholarship list of every department and every (non-NULL) term at once.
+
+    ``size`` is as in :func:`term_gpa_rows`; ``sums`` are those of :func:`term_sums`, if a job has them.
+    """
+    if sums is None:
+        # The warning list shuffles the same rows, so a job that makes both lists shuffles them once.
+        rows = _credited(db.grades.filter(F.col("term").isNotNull()), db.subjects, db.grades.count() if size is None else size)
+        sums = rows.groupBy("idstudent", "term").agg(_passed_credits())
+    credits = sums.filter(F.col("term").isNotNull() & (F.col("total_credit") >= F.lit(min_credits))).select("idstudent", "term", "total_credit")
     return credits.join(_department_students(db, None), "idstudent").select(
         "idstudent", "namestudent", "nameclass", "iddepartment", "namedepartment",
         "term", "total_credit",
     )
 
 
+def _passed_credits() -> Column:
+    return F.sum(F.when(G.passed("grade"), F.col("credit"))).alias("total_credit")
+
+
 def _subject_rows(db: AcademicTables, subject: str | None) -> DataFrame:
     """grades ⋈ students ⋈ subjects, optionally for one subject name."""
     subjects = db.subjects.select("idsubject", "namesubject")
@@ -213,25 +218,33 @@ def failed_students(
 
 
 def _failure_rates(rows: DataFrame, group: list[str]) -> DataFrame:
-    failed_rows = F.count_if(G.failed("grade"))
+    """Failure rates of grade rows, or of sums of them."""
+    if "grade" in rows.columns:
+        failed_rows, total_rows = F.count_if(G.failed("grade")), F.count(F.lit(1))
+    else:
+        failed_rows, total_rows = F.sum("failed_rows"), F.sum("subjects")
     return (
         rows.groupBy(*group)
-        .agg(failed_rows.alias("failed_rows"), F.count(F.lit(1)).alias("total_rows"))
+        .agg(failed_rows.alias("failed_rows"), total_rows.alias("total_rows"))
         .filter(F.col("failed_rows") > 0)
         .withColumn("failure_rate", G.rate_percent(F.col("failed_rows"), F.col("total_rows")))
     )
 
 
-def _graded_people(db: AcademicTables, department: str | None) -> DataFrame:
+def _graded_people(db: AcademicTables, department: str | None, sums: DataFrame | None = None) -> DataFrame:
     people = _department_students(db, department).select(
         "idstudent", "nameclass", "namedepartment"
     )
-    return db.grades.select("idstudent", "term", "grade").join(people, "idstudent")
+    grades = db.grades.select("idstudent", "term", "grade") if sums is None else sums.select("idstudent", "term", "failed_rows", "subjects")
+    return grades.join(people, "idstudent")
 
 
-def failure_rates_all_departments(db: AcademicTables) -> DataFrame:
-    """Failure rate per department name and term; groups without a failure are left out."""
-    return _failure_rates(_graded_people(db, None), ["namedepartment", "term"]).select(
+def failure_rates_all_departments(db: AcademicTables, sums: DataFrame | None = None) -> DataFrame:
+    """Failure rate per department name and term; groups without a failure are left out.
+
+    ``sums`` are those of :func:`term_sums`, if a job has them.
+    """
+    return _failure_rates(_graded_people(db, None, sums), ["namedepartment", "term"]).select(
         "namedepartment", "term", "failed_rows", "total_rows", "failure_rate"
     )
 
@@ -291,19 +304,33 @@ def _credited(grades: DataFrame, subjects: DataFrame, size: int) -> DataFrame:
     return dealt_out(rows.select("idstudent", "term", "grade", "credit"), size, "idstudent")
 
 
-def term_gpa_rows(grades: DataFrame, subjects: DataFrame, size: int | None = None) -> DataFrame:
+def term_gpa_rows(grades: DataFrame, subjects: DataFrame, size: int | None = None, *more: Column) -> DataFrame:
     """Credit-weighted 4-point GPA per (idstudent, term), grades left-joined to subjects.
 
-    ``size`` is about the number of grades, where counting them takes long.
+    ``size`` is about the number of grades, where counting them takes long;
+    ``more`` are further sums over a student's grades and credits in a term.
     """
     rows = _credited(grades, subjects, grades.count() if size is None else size)
     return rows.groupBy("idstudent", "term").agg(
         F.count(F.lit(1)).alias("subjects"),
         F.sum("credit").alias("credits"),
         G.weighted_gpa(F.sum(G.weighted_points("grade", "credit")), F.sum("credit")).alias("gpa"),
+        *more,
     )
 
 
+def term_sums(db: AcademicTables) -> DataFrame:
+    """All that the reports over all departments need of a student's grades in a term.
+
+    A job that makes several of them writes these sums once, so that the grades are read and shuffled once.
+    """
+    # One credit per subject id: a repeated id must not repeat grades, which the failure rates count.
+    subjects = db.subjects.groupBy("idsubject").agg(F.sum("credit").alias("credit"))
+    known = db.grades.filter(F.col("idstudent").isNotNull())
+    sums = term_gpa_rows(known, subjects, db.grades.count(), _passed_credits(), F.count_if(G.failed("grade")).alias("failed_rows"))
+    return sums.drop("credits")
+
+
 def _flag_falls(term_gpas: DataFrame, terms: str) -> DataFrame:
     """Term rows of students whose three chosen terms' GPAs fall twice, ending below 2.5.
 
@@ -331,7 +358,8 @@ def _flag_falls(term_gpas: DataFrame, terms: str) -> DataFrame:
 
 
 def _academic_warning(
-    db: AcademicTables, department: str | None, terms: str, size: int | None = None, ordered: bool = True
+    db: AcademicTables, department: str | None, terms: str, size: int | None = None, ordered: bool = True,
+    sums: DataFrame | None = None,
 ) -> DataFrame:
     people = _department_students(db, department).select(
         "idstudent", "namestudent", "nameclass", "namedepartment"
@@ -339,7 +367,10 @@ def _academic_warning(
     grades = db.grades.filter(F.col("term").isNotNull())
     if department is not None:
         grades = grades.join(people.select("idstudent"), "idstudent", "left_semi")
-    per_term = term_gpa_rows(grades, db.subjects, size).select("idstudent", "term", "gpa")
+    if sums is None:
+        per_term = term_gpa_rows(grades, db.subjects, size).select("idstudent", "term", "gpa")
+    else:
+        per_term = dealt_out(sums.filter(F.col("term").isNotNull()).select("idstudent", "term", "gpa"), size, "idstudent")
     history = _flag_falls(per_term, terms).join(people, "idstudent").select(
         "idstudent", "namestudent", "nameclass", "namedepartment", "term",
         F.col("gpa").alias("gpa_per_term"), "decreasing_terms",
@@ -360,12 +391,17 @@ def academic_warning(
     return _academic_warning(db, department, terms)
 
 
-def academic_warning_all_departments(db: AcademicTables, size: int | None = None, ordered: bool = True) -> DataFrame:
+def academic_warning_all_departments(
+    db: AcademicTables, size: int | None = None, ordered: bool = True, sums: DataFrame | None = None
+) -> DataFrame:
     """The academic warning list over every student with a known department; ``size`` as in :func:`term_gpa_rows`.
 
     Jobs that work on with the list take it as it comes, not ``ordered``: that saves two shuffles of it.
+    ``sums`` are those of :func:`term_sums`, if a job has them.
     """
-    return _academic_warning(db, None, "first", db.grades.count() if size is None else size, ordered)
+    if size is None:
+        size = (db.grades if sums is None else sums).count()
+    return _academic_warning(db, None, "first", size, ordered, sums)
 
 
 def failing_grades(db: AcademicTables) -> DataFrame:

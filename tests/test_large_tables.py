@@ -16,9 +16,10 @@ from registrar.plans.gpa import department_term_summary
 from registrar.plans.history import versions
 from registrar.plans.models import student_clusters
 from registrar.plans.prerequisites import subject_failure_carryover
-from registrar.plans.reports import academic_warning_all_departments, classify_students_all_subjects, scholarship_all_departments
-from registrar.plans.term_end import moved_entries
-from registrar.sources.tables import AcademicTables
+from registrar.plans.reports import academic_warning_all_departments, classify_students_all_subjects, scholarship_all_departments, term_sums
+from registrar.plans.term_end import STANDING_REPORTS, moved_entries
+from registrar.sources.tables import AcademicTables, write_and_reload
+from tests.compare import assert_same_rows, spark_rows
 
 
 @pytest.fixture
@@ -72,6 +73,21 @@ def test_comparing_lists_shuffles_the_grades_of_each_state_once(spark, db):
         assert rows == {(*e, "left" if e in lists[0] else "entered") for e in lists[0] ^ lists[1]} and rows
 
 
+def test_reports_from_written_sums_do_not_read_grades(spark, db, tmp_path):
+    """Made-up oddities: subjects that come twice or lack a credit, and grades without a term, value or id."""
+    twice = db.subjects.limit(200).unionByName(spark.createDataFrame([("S0", "Toán", None)], db.subjects.schema))
+    student = db.students.first().idstudent
+    more = [(student, "S0", None, 2.0), (student, "S0", 1, None), (student, None, 1, 1.0), (None, "S0", 1, 1.0), (None, None, None, None)]
+    odd = replace(db, subjects=db.subjects.unionByName(twice), grades=db.grades.unionByName(spark.createDataFrame(more, db.grades.schema)))
+    sums = write_and_reload(term_sums(odd), str(tmp_path / "sums"))
+    for report in STANDING_REPORTS.values():
+        from_sums = report(odd, sums=sums)
+        assert "grades.parquet" not in plan(from_sums)
+        rows = spark_rows(from_sums)
+        assert rows
+        assert_same_rows(rows, spark_rows(report(odd)), report.__name__)
+
+
 def test_sorting_the_warning_list_does_not_judge_students_again(db):
     sorted_rows = plan(academic_warning_all_departments(db)).split("rangepartitioning")[1]
     assert "REPARTITION_BY_COL" in sorted_rows[:sorted_rows.index("Window")]
